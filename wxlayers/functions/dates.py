@@ -55,3 +55,15 @@ def date_format_class(c: Column | str) -> Column:
         .when((trimmed != raw) & exact(trimmed), F.lit("padded"))
         .otherwise(F.lit("other"))
     )
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ``, read from its wall-clock fields.
+
+    Differences of these values never depend on the session time zone, so a
+    daylight-saving change cannot add or remove an hour.
+    """
+    t = _as_col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("double")
+    tod = F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t).cast("double")
+    return days * 86400.0 + tod

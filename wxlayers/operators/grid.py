@@ -34,19 +34,16 @@ def _time_of_day(c: Column) -> Column:
     return F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
 
 
-def align_to_grid(
+def on_grid_rows(
     winners: DataFrame,
     keys: Sequence[str] = STATION_KEYS,
     time_col: str = "ts",
-    value_cols: Sequence[str] = MEASURES,
-    carry: Sequence[str] = ("batch_id", "source_row"),
 ) -> DataFrame:
-    """One row per station and grid day.
+    """The winning rows that sit on their series' daily grid.
 
-    Columns: keys, ``date``, ``day`` (0-based grid position), ``has_row``
-    (whether a winning row sits on that day), the raw value columns and the
-    ``carry`` columns of that row (NULL on missing days), ``grid_start`` and
-    ``grid_days`` (the number of grid days of the station).
+    Adds ``grid_start``, ``grid_days`` (number of grid days), ``_idx`` (the
+    row's 0-based grid day) and ``_next`` (the grid day of the next on-grid
+    row, or ``grid_days`` after the last one).
     """
     ts = F.col(time_col)
     whole = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(
@@ -68,9 +65,26 @@ def align_to_grid(
             "grid_days": (last_day + 1).cast("long"),
         }
     )
-    on_grid = on_grid.withColumn(
+    return on_grid.withColumn(
         "_next", F.coalesce(F.lead("_idx").over(ordered), F.col("grid_days"))
-    )
+    ).drop("_end")
+
+
+def align_to_grid(
+    winners: DataFrame,
+    keys: Sequence[str] = STATION_KEYS,
+    time_col: str = "ts",
+    value_cols: Sequence[str] = MEASURES,
+    carry: Sequence[str] = ("batch_id", "source_row"),
+) -> DataFrame:
+    """One row per station and grid day.
+
+    Columns: keys, ``date``, ``day`` (0-based grid position), ``has_row``
+    (whether a winning row sits on that day), the raw value columns and the
+    ``carry`` columns of that row (NULL on missing days), ``grid_start`` and
+    ``grid_days`` (the number of grid days of the station).
+    """
+    on_grid = on_grid_rows(winners, keys=keys, time_col=time_col)
     exploded = on_grid.select(
         *keys,
         "grid_start",
