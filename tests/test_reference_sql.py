@@ -1,0 +1,64 @@
+"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import math
+
+import duckdb
+import pytest
+
+from wxlayers.plans import bronze, layers, live, reference_sql, series, storage
+
+QUERIES = {
+    "latest_reading_per_day": series.latest_reading_per_day,
+    "silver_series": series.silver_view,
+    "gold_next_day": series.gold_view,
+    "monthly_station_climatology": series.monthly_station_climatology,
+    "persistence_baseline_error": series.persistence_baseline_error,
+    "gold_rows_per_station": series.gold_rows_per_station,
+    "batches_by_code_version": bronze.batches_by_code_version,
+    "bronze_exact_duplicates": bronze.bronze_exact_duplicates,
+    "lineage_consistency": bronze.lineage_consistency,
+    "live_dedup_messages": live.live_dedup_messages,
+    "live_daily_means": live.live_daily_means,
+    "live_late_arrivals": live.live_late_arrivals,
+    "station_name_registry": bronze.station_name_registry,
+    "changed_files": storage.changed_files,
+    "dataset_fingerprint": storage.dataset_fingerprint,
+}
+TABLES = ["bronze_readings", "stations", "live_observations", "layer_files", "inbox_files", "inbox_lines"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(x)) for x in row)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    tables_dir = str(data_root / folder)
+    df = QUERIES[name](spark, tables_dir)
+    cols = df.columns
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    rel = con.execute(reference_sql.REFERENCE_SQL[name])
+    names = [d[0] for d in rel.description]
+    assert names == cols
+    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)

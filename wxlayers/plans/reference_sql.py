@@ -1,0 +1,270 @@
+"""Reference SQL for DuckDB, stating what several queries return.
+
+Each constant is a complete query over the input tables registered as views
+under their names (``bronze_readings``, ``stations``, ``live_observations``,
+``layer_files``, ...).  Tests run them side by side with the Spark queries;
+they are specifications, written for clarity rather than speed.
+"""
+
+# Bronze rows with the parsed timestamp (ISO date or date-time, spaces
+# trimmed) and NaN shown as NULL.
+_PARSED = r"""
+parsed AS (
+  SELECT station_id, batch_id, source_row, ingested_at,
+         CASE WHEN regexp_full_match(trim(date), '\d{4}-\d{1,2}-\d{1,2}([ T]\d{2}:\d{2}:\d{2})?')
+              THEN TRY_CAST(trim(date) AS TIMESTAMP) END AS ts,
+         CASE WHEN isnan(meantemp) THEN NULL ELSE meantemp END AS meantemp,
+         CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+         CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
+         CASE WHEN isnan(meanpressure) THEN NULL ELSE meanpressure END AS meanpressure
+  FROM bronze_readings
+)"""
+
+_WINNERS = r"""
+winners AS (
+  SELECT *, count(*) OVER (PARTITION BY station_id, ts) AS rows_seen
+  FROM parsed WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY batch_id DESC, source_row DESC) = 1
+)"""
+
+_SILVER = r"""
+bounds AS (SELECT station_id, min(ts) AS lo, max(ts) AS hi FROM winners GROUP BY station_id),
+grid AS (
+  SELECT station_id, lo, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS date FROM bounds
+),
+aligned AS (
+  SELECT g.station_id, g.date,
+         datediff('day', g.lo, g.date) AS pos,
+         CASE WHEN w.meantemp BETWEEN -10 AND 60 THEN w.meantemp END AS meantemp,
+         CASE WHEN w.humidity BETWEEN 0 AND 100 THEN w.humidity END AS humidity,
+         CASE WHEN w.wind_speed BETWEEN 0 AND 180 THEN w.wind_speed END AS wind_speed,
+         CASE WHEN w.meanpressure BETWEEN 900 AND 1100 THEN w.meanpressure END AS meanpressure
+  FROM grid g LEFT JOIN winners w ON w.station_id = g.station_id AND w.ts = g.date
+),
+nb AS (
+  SELECT *,
+    lag(meantemp IGNORE NULLS) OVER w AS t_py, lag(CASE WHEN meantemp IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS t_px,
+    lead(meantemp IGNORE NULLS) OVER w AS t_ny, lead(CASE WHEN meantemp IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS t_nx,
+    lag(humidity IGNORE NULLS) OVER w AS h_py, lag(CASE WHEN humidity IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS h_px,
+    lead(humidity IGNORE NULLS) OVER w AS h_ny, lead(CASE WHEN humidity IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS h_nx,
+    lag(wind_speed IGNORE NULLS) OVER w AS w_py, lag(CASE WHEN wind_speed IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS w_px,
+    lead(wind_speed IGNORE NULLS) OVER w AS w_ny, lead(CASE WHEN wind_speed IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS w_nx,
+    lag(meanpressure IGNORE NULLS) OVER w AS p_py, lag(CASE WHEN meanpressure IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS p_px,
+    lead(meanpressure IGNORE NULLS) OVER w AS p_ny, lead(CASE WHEN meanpressure IS NOT NULL THEN pos END IGNORE NULLS) OVER w AS p_nx
+  FROM aligned WINDOW w AS (PARTITION BY station_id ORDER BY date)
+),
+filled AS (
+  SELECT station_id, date,
+    coalesce(meantemp, CASE WHEN t_py IS NOT NULL AND t_ny IS NOT NULL THEN (t_ny - t_py) / CAST(t_nx - t_px AS DOUBLE) * (CAST(pos AS DOUBLE) - CAST(t_px AS DOUBLE)) + t_py END, t_py, t_ny) AS meantemp,
+    coalesce(humidity, CASE WHEN h_py IS NOT NULL AND h_ny IS NOT NULL THEN (h_ny - h_py) / CAST(h_nx - h_px AS DOUBLE) * (CAST(pos AS DOUBLE) - CAST(h_px AS DOUBLE)) + h_py END, h_py, h_ny) AS humidity,
+    coalesce(wind_speed, CASE WHEN w_py IS NOT NULL AND w_ny IS NOT NULL THEN (w_ny - w_py) / CAST(w_nx - w_px AS DOUBLE) * (CAST(pos AS DOUBLE) - CAST(w_px AS DOUBLE)) + w_py END, w_py, w_ny) AS wind_speed,
+    coalesce(meanpressure, CASE WHEN p_py IS NOT NULL AND p_ny IS NOT NULL THEN (p_ny - p_py) / CAST(p_nx - p_px AS DOUBLE) * (CAST(pos AS DOUBLE) - CAST(p_px AS DOUBLE)) + p_py END, p_py, p_ny) AS meanpressure
+  FROM nb
+),
+silver AS (
+  SELECT * FROM filled WHERE station_id NOT IN (
+    SELECT station_id FROM filled
+    WHERE meantemp IS NULL OR humidity IS NULL OR wind_speed IS NULL OR meanpressure IS NULL)
+)"""
+
+_GOLD = r"""
+gold_wide AS (
+  SELECT station_id, date,
+    meantemp AS meantemp_today,
+    lag(meantemp, 1) OVER w AS meantemp_lag_1,
+    lag(meantemp, 7) OVER w AS meantemp_lag_7,
+    CASE WHEN count(meantemp) OVER w7 = 7 THEN avg(meantemp) OVER w7 END AS meantemp_roll_7,
+    humidity AS humidity_today,
+    lag(humidity, 1) OVER w AS humidity_lag_1,
+    CASE WHEN count(humidity) OVER w7 = 7 THEN avg(humidity) OVER w7 END AS humidity_roll_7,
+    meanpressure AS meanpressure_today,
+    lag(meanpressure, 1) OVER w AS meanpressure_lag_1,
+    CASE WHEN count(meanpressure) OVER w7 = 7 THEN avg(meanpressure) OVER w7 END AS meanpressure_roll_7,
+    lead(meantemp, 1) OVER w AS target,
+    wind_speed
+  FROM silver
+  WINDOW w AS (PARTITION BY station_id ORDER BY date),
+         w7 AS (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+gold AS (
+  SELECT station_id, date, meantemp_today, meantemp_lag_1, meantemp_lag_7, meantemp_roll_7,
+         humidity_today, humidity_lag_1, humidity_roll_7,
+         meanpressure_today, meanpressure_lag_1, meanpressure_roll_7, target
+  FROM gold_wide
+  WHERE meantemp_lag_7 IS NOT NULL AND meantemp_roll_7 IS NOT NULL AND humidity_roll_7 IS NOT NULL
+    AND meanpressure_roll_7 IS NOT NULL AND meantemp_lag_1 IS NOT NULL AND humidity_lag_1 IS NOT NULL
+    AND meanpressure_lag_1 IS NOT NULL AND target IS NOT NULL AND wind_speed IS NOT NULL
+    AND meantemp_today IS NOT NULL AND humidity_today IS NOT NULL AND meanpressure_today IS NOT NULL
+)"""
+
+LATEST_READING_PER_DAY_SQL = f"""
+WITH {_PARSED}, {_WINNERS}
+SELECT station_id, ts AS date, batch_id, source_row, meantemp, humidity, wind_speed, meanpressure,
+       CAST(rows_seen AS BIGINT) AS rows_seen
+FROM winners
+"""
+
+SILVER_SERIES_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER}
+SELECT station_id, date, meantemp, humidity, wind_speed, meanpressure FROM silver
+"""
+
+GOLD_NEXT_DAY_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER}, {_GOLD}
+SELECT * FROM gold
+"""
+
+MONTHLY_STATION_CLIMATOLOGY_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER}
+SELECT station_id, date_trunc('month', date) AS month, CAST(count(*) AS BIGINT) AS days,
+       avg(meantemp) AS meantemp_mean, min(meantemp) AS meantemp_min, max(meantemp) AS meantemp_max,
+       avg(humidity) AS humidity_mean, min(humidity) AS humidity_min, max(humidity) AS humidity_max,
+       avg(wind_speed) AS wind_speed_mean, min(wind_speed) AS wind_speed_min, max(wind_speed) AS wind_speed_max,
+       avg(meanpressure) AS meanpressure_mean, min(meanpressure) AS meanpressure_min, max(meanpressure) AS meanpressure_max
+FROM silver GROUP BY station_id, date_trunc('month', date)
+"""
+
+PERSISTENCE_BASELINE_ERROR_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER}, {_GOLD}
+SELECT station_id, CAST(count(*) AS BIGINT) AS rows,
+       avg(abs(target - meantemp_today)) AS mae_today,
+       avg(abs(target - meantemp_roll_7)) AS mae_roll_7,
+       sqrt(avg((target - meantemp_today) * (target - meantemp_today))) AS rmse_today
+FROM gold GROUP BY station_id
+"""
+
+GOLD_ROWS_PER_STATION_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER}, {_GOLD},
+s AS (SELECT station_id, count(*) AS silver_rows FROM silver GROUP BY station_id),
+g AS (SELECT station_id, count(*) AS gold_rows, min(date) AS first_gold_date FROM gold GROUP BY station_id)
+SELECT s.station_id, CAST(silver_rows AS BIGINT) AS silver_rows, CAST(coalesce(gold_rows, 0) AS BIGINT) AS gold_rows,
+       CAST(greatest(silver_rows - 8, 0) AS BIGINT) AS expected,
+       coalesce(gold_rows, 0) = greatest(silver_rows - 8, 0) AS holds, first_gold_date
+FROM s LEFT JOIN g USING (station_id)
+"""
+
+BATCHES_BY_CODE_VERSION_SQL = """
+SELECT git_commit_hash, CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM bronze_readings GROUP BY git_commit_hash
+"""
+
+BRONZE_EXACT_DUPLICATES_SQL = """
+SELECT batch_id, source_row, CAST(count(*) AS BIGINT) AS copies
+FROM bronze_readings
+GROUP BY ALL_COLUMNS_PLACEHOLDER
+HAVING count(*) > 1
+""".replace(
+    "ALL_COLUMNS_PLACEHOLDER",
+    "batch_id, source_row, station_id, date, meantemp, humidity, wind_speed, meanpressure, "
+    "source_path, source_sha, git_commit_hash, ingested_at",
+)
+
+LINEAGE_CONSISTENCY_SQL = """
+WITH g AS (
+  SELECT batch_id, count(*) AS rows, count(DISTINCT source_row) AS distinct_rows,
+    count(DISTINCT station_id) + max(CASE WHEN station_id IS NULL THEN 1 ELSE 0 END) AS n_station_id,
+    count(DISTINCT source_path) + max(CASE WHEN source_path IS NULL THEN 1 ELSE 0 END) AS n_source_path,
+    count(DISTINCT source_sha) + max(CASE WHEN source_sha IS NULL THEN 1 ELSE 0 END) AS n_source_sha,
+    count(DISTINCT git_commit_hash) + max(CASE WHEN git_commit_hash IS NULL THEN 1 ELSE 0 END) AS n_git_commit_hash,
+    count(DISTINCT ingested_at) + max(CASE WHEN ingested_at IS NULL THEN 1 ELSE 0 END) AS n_ingested_at
+  FROM bronze_readings GROUP BY batch_id
+)
+SELECT batch_id, CAST(rows AS BIGINT) AS rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(rows - distinct_rows AS BIGINT) AS repeated_rows,
+       CAST(n_station_id AS BIGINT) AS n_station_id, CAST(n_source_path AS BIGINT) AS n_source_path,
+       CAST(n_source_sha AS BIGINT) AS n_source_sha, CAST(n_git_commit_hash AS BIGINT) AS n_git_commit_hash,
+       CAST(n_ingested_at AS BIGINT) AS n_ingested_at,
+       n_station_id = 1 AND n_source_path = 1 AND n_source_sha = 1 AND n_git_commit_hash = 1 AND n_ingested_at = 1 AS consistent
+FROM g
+"""
+
+LIVE_DEDUP_MESSAGES_SQL = """
+SELECT msg_id, arg_min_null(station_id, received_at) AS station_id, arg_min_null(observed_at, received_at) AS observed_at,
+       min(received_at) AS received_at, arg_min_null(temp, received_at) AS temp, arg_min_null(humidity, received_at) AS humidity,
+       arg_min_null(wind_speed, received_at) AS wind_speed, arg_min_null(pressure, received_at) AS pressure,
+       arg_min_null(firmware, received_at) AS firmware, CAST(count(*) AS BIGINT) AS deliveries
+FROM live_observations GROUP BY msg_id
+"""
+
+LIVE_DAILY_MEANS_SQL = """
+WITH r AS (
+  SELECT msg_id, arg_min_null(station_id, received_at) AS station_id, arg_min_null(observed_at, received_at) AS observed_at,
+         arg_min_null(temp, received_at) AS temp, arg_min_null(humidity, received_at) AS humidity,
+         arg_min_null(wind_speed, received_at) AS wind_speed, arg_min_null(pressure, received_at) AS pressure
+  FROM live_observations GROUP BY msg_id
+)
+SELECT station_id, CAST(CAST(observed_at AS DATE) AS TIMESTAMP) AS date,
+       avg(CASE WHEN temp BETWEEN -10 AND 60 THEN temp END) AS meantemp,
+       avg(CASE WHEN humidity BETWEEN 0 AND 100 THEN humidity END) AS humidity,
+       avg(CASE WHEN wind_speed BETWEEN 0 AND 180 THEN wind_speed END) AS wind_speed,
+       avg(CASE WHEN pressure BETWEEN 900 AND 1100 THEN pressure END) AS meanpressure,
+       CAST(count(DISTINCT msg_id) AS BIGINT) AS readings
+FROM r GROUP BY station_id, CAST(observed_at AS DATE)
+"""
+
+LIVE_LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT msg_id, arg_min_null(station_id, received_at) AS station_id, arg_min_null(observed_at, received_at) AS observed_at,
+         min(received_at) AS received_at
+  FROM live_observations GROUP BY msg_id
+), d AS (
+  SELECT *, epoch(received_at) - epoch(observed_at) AS delay FROM r
+)
+SELECT station_id, CAST(observed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE delay > 3600) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE delay > 86400) AS BIGINT) AS very_late,
+       CAST(floor(max(delay)) AS BIGINT) AS max_delay_s
+FROM d GROUP BY station_id, CAST(observed_at AS DATE)
+"""
+
+STATION_NAME_REGISTRY_SQL = r"""
+SELECT station_id, station_code,
+       regexp_replace(regexp_replace(name, '[\s\p{Z}]+', ' ', 'g'), '^ | $', '', 'g') AS name_clean,
+       region,
+       name IS NULL OR name <> regexp_replace(regexp_replace(name, '[\s\p{Z}]+', ' ', 'g'), '^ | $', '', 'g') AS flag_name,
+       region IS NULL AS flag_region,
+       decommissioned_on IS NULL AS in_service
+FROM stations
+"""
+
+CHANGED_FILES_SQL = """
+WITH snaps AS (SELECT DISTINCT snapshot_at FROM layer_files ORDER BY snapshot_at DESC LIMIT 2),
+old_snap AS (SELECT min(snapshot_at) AS s FROM snaps), new_snap AS (SELECT max(snapshot_at) AS s FROM snaps),
+f AS (SELECT DISTINCT snapshot_at, path, size_bytes, md5 FROM layer_files),
+o AS (SELECT path, size_bytes, md5 FROM f WHERE snapshot_at = (SELECT s FROM old_snap)),
+n AS (SELECT path, size_bytes, md5 FROM f WHERE snapshot_at = (SELECT s FROM new_snap))
+SELECT coalesce(o.path, n.path) AS path,
+       CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed'
+            WHEN o.size_bytes = n.size_bytes AND coalesce(o.md5 = n.md5, false) THEN 'unchanged'
+            ELSE 'modified' END AS status,
+       o.size_bytes AS old_size_bytes, n.size_bytes AS new_size_bytes, o.md5 AS old_md5, n.md5 AS new_md5
+FROM o FULL OUTER JOIN n ON o.path = n.path
+"""
+
+DATASET_FINGERPRINT_SQL = """
+WITH f AS (SELECT DISTINCT snapshot_at, path, size_bytes, md5 FROM layer_files)
+SELECT snapshot_at, split_part(path, '/', 1) AS layer, CAST(count(*) AS BIGINT) AS files,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       md5(string_agg(path || chr(9) || coalesce(md5, '') || chr(10), '' ORDER BY path)) AS digest
+FROM f GROUP BY snapshot_at, split_part(path, '/', 1)
+"""
+
+REFERENCE_SQL = {
+    "latest_reading_per_day": LATEST_READING_PER_DAY_SQL,
+    "silver_series": SILVER_SERIES_SQL,
+    "gold_next_day": GOLD_NEXT_DAY_SQL,
+    "monthly_station_climatology": MONTHLY_STATION_CLIMATOLOGY_SQL,
+    "persistence_baseline_error": PERSISTENCE_BASELINE_ERROR_SQL,
+    "gold_rows_per_station": GOLD_ROWS_PER_STATION_SQL,
+    "batches_by_code_version": BATCHES_BY_CODE_VERSION_SQL,
+    "bronze_exact_duplicates": BRONZE_EXACT_DUPLICATES_SQL,
+    "lineage_consistency": LINEAGE_CONSISTENCY_SQL,
+    "live_dedup_messages": LIVE_DEDUP_MESSAGES_SQL,
+    "live_daily_means": LIVE_DAILY_MEANS_SQL,
+    "live_late_arrivals": LIVE_LATE_ARRIVALS_SQL,
+    "station_name_registry": STATION_NAME_REGISTRY_SQL,
+    "changed_files": CHANGED_FILES_SQL,
+    "dataset_fingerprint": DATASET_FINGERPRINT_SQL,
+}
