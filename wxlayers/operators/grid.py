@@ -44,27 +44,32 @@ def on_grid_rows(
     Adds ``grid_start``, ``grid_days`` (number of grid days), ``_idx`` (the
     row's 0-based grid day) and ``_next`` (the grid day of the next on-grid
     row, or ``grid_days`` after the last one).
+
+    Each series' first and last timestamps come from a grouped aggregate
+    joined back by key (one row per series, broadcast by adaptive execution
+    when small), so off-grid rows are filtered before any ordering and the
+    ordered window holds at most one row per grid day, however many sub-daily
+    timestamps a busy station sends.
     """
     ts = F.col(time_col)
-    whole = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    ordered = Window.partitionBy(*keys).orderBy(time_col)
+    bounds = winners.groupBy(*keys).agg(F.min(ts).alias("grid_start"), F.max(ts).alias("_end"))
+    start, end = F.col("grid_start"), F.col("_end")
     # Day offsets and times of day are taken from the wall-clock fields, so no
     # session time zone (and no daylight-saving shift) enters the grid.
-    bounded = winners.withColumns(
-        {"grid_start": F.min(ts).over(whole), "_end": F.max(ts).over(whole)}
-    )
-    start, end = F.col("grid_start"), F.col("_end")
     last_day = F.datediff(F.to_date(end), F.to_date(start)) - F.when(
         _time_of_day(end) < _time_of_day(start), 1
     ).otherwise(0)
-    on_grid = bounded.where(_time_of_day(ts) == _time_of_day(start)).withColumns(
-        {
-            "_idx": F.datediff(F.to_date(ts), F.to_date(start)).cast("long"),
-            "grid_days": (last_day + 1).cast("long"),
-        }
+    on_grid = (
+        winners.join(bounds, list(keys))
+        .where(_time_of_day(ts) == _time_of_day(start))
+        .withColumns(
+            {
+                "_idx": F.datediff(F.to_date(ts), F.to_date(start)).cast("long"),
+                "grid_days": (last_day + 1).cast("long"),
+            }
+        )
     )
+    ordered = Window.partitionBy(*keys).orderBy(time_col)
     return on_grid.withColumn(
         "_next", F.coalesce(F.lead("_idx").over(ordered), F.col("grid_days"))
     ).drop("_end")

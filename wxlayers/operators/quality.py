@@ -118,9 +118,14 @@ def contract_report(
     if contract.date_checks and "date" in present:
         order = list(order_cols) if order_cols else ["date"]
         w = Window.partitionBy(*unit).orderBy(*order)
+        by_date = Window.partitionBy(*unit).orderBy("date")
         prev = F.lag("date").over(w)
-        source = df.withColumns({"_prev_date": prev, "_pos": F.row_number().over(w)})
-        terms.append(("unique", "date", (F.count(F.lit(1)) - F.count_distinct("date")).cast("long")))
+        # Rows minus distinct dates: NULL dates plus repeats of the previous date in date order.
+        repeat = F.col("date").isNull() | (F.col("date") == F.lag("date").over(by_date))
+        source = df.withColumns({"_prev_date": prev, "_pos": F.row_number().over(w)}).withColumn(
+            "_repeat", repeat
+        )
+        terms.append(("unique", "date", _count_if(F.col("_repeat"))))
         terms.append(("increasing", "date", _count_if(F.col("date") < F.col("_prev_date"))))
         step = F.timestamp_add("DAY", F.lit(1), F.col("_prev_date"))
         terms.append(("continuity", "date", _count_if((F.col("_pos") > 1) & ~F.col("date").eqNullSafe(step))))

@@ -177,10 +177,12 @@ class LayerStore:
                 )
                 content = df.unionByName(carried)
             content = content.withColumn("bucket", self.bucket_of()).join(units, "bucket", "left_semi").drop("bucket")
+        # Range partitioning on (bucket, key) spreads the write over many tasks
+        # while each task covers a few contiguous buckets, so files stay few.
         (
             content.withColumn("bucket", self.bucket_of())
-            .repartition("bucket")
-            .sortWithinPartitions(*self.keys, "date")
+            .repartitionByRange("bucket", *self.keys)
+            .sortWithinPartitions("bucket", *self.keys, "date")
             .write.partitionBy("bucket")
             .mode("errorifexists")
             .parquet(out)
