@@ -23,6 +23,30 @@ QUERIES = {
     "station_name_registry": bronze.station_name_registry,
     "changed_files": storage.changed_files,
     "dataset_fingerprint": storage.dataset_fingerprint,
+    "contract_bronze_report": bronze.contract_bronze_report,
+    "batch_summary": bronze.batch_summary,
+    "date_format_census": bronze.date_format_census,
+    "resend_depth": bronze.resend_depth,
+    "duplicate_conflicts": series.duplicate_conflicts,
+    "late_corrections": series.late_corrections,
+    "calendar_gaps": series.calendar_gaps,
+    "masked_cell_counts": series.masked_cell_counts,
+    "daily_anomaly_scores": series.daily_anomaly_scores,
+    "regional_monthly_rollup": series.regional_monthly_rollup,
+    "regional_daily_top_stations": series.regional_daily_top_stations,
+    "silver_as_of": layers.silver_as_of,
+    "silver_series_day_truncated": series.silver_day_truncated_view,
+    "shared_source_digests": bronze.shared_source_digests,
+    "orphan_readings": bronze.orphan_readings,
+    "readings_outside_service": bronze.readings_outside_service,
+    "duplicate_file_content": storage.duplicate_file_content,
+    "live_firmware_health": live.live_firmware_health,
+    "live_daily_completeness": live.live_daily_completeness,
+    "live_range_alerts": live.live_range_alerts,
+    "live_latest_state": live.live_latest_state,
+    "live_hourly_sliding": live.live_hourly_sliding,
+    "live_station_sessions": live.live_station_sessions,
+    "layer_rebuild_decision": storage.layer_rebuild_decision,
 }
 TABLES = ["bronze_readings", "stations", "live_observations", "layer_files", "inbox_files", "inbox_lines"]
 

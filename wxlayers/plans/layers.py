@@ -291,7 +291,9 @@ def bronze_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return next_day_features(written_silver(read_table(spark, tables_dir, "bronze_readings")))
+    """Gold rows for model fitting, checkpointed once: each fit makes several passes."""
+    gold = next_day_features(written_silver(read_table(spark, tables_dir, "bronze_readings")))
+    return pipeline.checkpointed(gold)
 
 
 def next_day_temp_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ parsed AS (
          CASE WHEN isnan(meantemp) THEN NULL ELSE meantemp END AS meantemp,
          CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
          CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
-         CASE WHEN isnan(meanpressure) THEN NULL ELSE meanpressure END AS meanpressure
+         CASE WHEN isnan(meanpressure) THEN NULL ELSE meanpressure END AS meanpressure,
+         meantemp AS raw_meantemp, humidity AS raw_humidity, wind_speed AS raw_wind_speed,
+         meanpressure AS raw_meanpressure
   FROM bronze_readings
 )"""
 
@@ -251,6 +253,316 @@ SELECT snapshot_at, split_part(path, '/', 1) AS layer, CAST(count(*) AS BIGINT)
 FROM f GROUP BY snapshot_at, split_part(path, '/', 1)
 """
 
+
+_ALIGNED_RAW = r"""
+on_grid AS (
+  SELECT w.*, b.lo FROM winners w JOIN bounds b USING (station_id)
+  WHERE datediff('microsecond', b.lo, w.ts) % 86400000000 = 0
+)"""
+
+CONTRACT_BRONZE_REPORT_SQL = r"""
+WITH g AS (
+  SELECT batch_id,
+    count(*) FILTER (WHERE date IS NULL) AS d_null,
+    count(*) FILTER (WHERE meantemp IS NULL OR isnan(meantemp)) AS t_null,
+    count(*) FILTER (WHERE humidity IS NULL OR isnan(humidity)) AS h_null,
+    count(*) FILTER (WHERE wind_speed IS NULL OR isnan(wind_speed)) AS w_null,
+    count(*) FILTER (WHERE meanpressure IS NULL OR isnan(meanpressure)) AS p_null,
+    count(*) FILTER (WHERE station_id IS NULL) AS s_null,
+    count(*) FILTER (WHERE source_path IS NULL) AS sp_null,
+    count(*) FILTER (WHERE source_sha IS NULL) AS ss_null,
+    count(*) FILTER (WHERE ingested_at IS NULL) AS i_null,
+    count(*) FILTER (WHERE date IS NOT NULL AND NOT coalesce(
+        regexp_full_match(trim(date), '\d{4}-\d{1,2}-\d{1,2}([ T]\d{2}:\d{2}:\d{2})?')
+        AND TRY_CAST(trim(date) AS TIMESTAMP) IS NOT NULL, false)) AS d_bad
+  FROM bronze_readings GROUP BY batch_id
+),
+u AS (
+  SELECT batch_id, 'not_null' AS "check", 'date' AS column_name, d_null AS v FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'meantemp', t_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'humidity', h_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'wind_speed', w_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'meanpressure', p_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'station_id', s_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'source_path', sp_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'source_sha', ss_null FROM g
+  UNION ALL SELECT batch_id, 'not_null', 'ingested_at', i_null FROM g
+  UNION ALL SELECT batch_id, 'coercible', 'date', d_bad FROM g
+  UNION ALL SELECT batch_id, 'columns', '*', 0 FROM g
+)
+SELECT batch_id, "check", column_name, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM u
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH {_PARSED},
+cells AS (
+  SELECT batch_id,
+    (CASE WHEN meantemp BETWEEN -10 AND 60 THEN 0 ELSE 1 END) + (CASE WHEN humidity BETWEEN 0 AND 100 THEN 0 ELSE 1 END)
+    + (CASE WHEN wind_speed BETWEEN 0 AND 180 THEN 0 ELSE 1 END) + (CASE WHEN meanpressure BETWEEN 900 AND 1100 THEN 0 ELSE 1 END) AS bad
+  FROM parsed
+),
+g AS (
+  SELECT batch_id, min(station_id) AS station_id, count(*) AS rows, count(DISTINCT source_row) AS distinct_rows,
+         min(ts) AS first_date, max(ts) AS last_date, count(*) FILTER (WHERE ts IS NULL) AS bad_dates,
+         max(ingested_at) AS ingested_at
+  FROM parsed GROUP BY batch_id
+),
+c AS (SELECT batch_id, sum(bad) AS bad_cells FROM cells GROUP BY batch_id)
+SELECT g.batch_id, station_id, CAST(rows AS BIGINT) AS rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
+       first_date, last_date, CAST(bad_dates AS BIGINT) AS bad_dates, CAST(bad_cells AS BIGINT) AS bad_cells,
+       ingested_at, (epoch(ingested_at) - epoch(last_date)) / 3600.0 AS lag_hours
+FROM g JOIN c USING (batch_id)
+"""
+
+DATE_FORMAT_CENSUS_SQL = r"""
+WITH f AS (
+  SELECT station_id,
+    CASE WHEN date IS NULL THEN 'null'
+         WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') AND TRY_CAST(date AS TIMESTAMP) IS NOT NULL THEN 'iso_date'
+         WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND TRY_CAST(date AS TIMESTAMP) IS NOT NULL THEN 'iso_datetime'
+         WHEN trim(date) <> date AND (regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}') OR regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'))
+              AND TRY_CAST(trim(date) AS TIMESTAMP) IS NOT NULL THEN 'padded'
+         ELSE 'other' END AS format
+  FROM bronze_readings
+)
+SELECT station_id, format, CAST(count(*) AS BIGINT) AS rows FROM f GROUP BY station_id, format
+"""
+
+RESEND_DEPTH_SQL = f"""
+WITH {_PARSED},
+once AS (SELECT DISTINCT ON (batch_id, source_row) station_id, ts FROM parsed WHERE ts IS NOT NULL),
+per_ts AS (SELECT station_id, ts, count(*) AS c FROM once GROUP BY station_id, ts),
+per_station AS (SELECT station_id, count(*) AS timestamps, sum(c) AS rows, max(c) AS max_copies FROM per_ts GROUP BY station_id)
+SELECT station_id, CAST(timestamps AS BIGINT) AS timestamps, CAST(rows AS BIGINT) AS rows, CAST(max_copies AS BIGINT) AS max_copies,
+       rows / (SELECT sum(rows) FROM per_station) AS share
+FROM per_station
+"""
+
+DUPLICATE_CONFLICTS_SQL = f"""
+WITH {_PARSED},
+once AS (SELECT DISTINCT ON (batch_id, source_row) * FROM parsed WHERE ts IS NOT NULL),
+g AS (
+  SELECT station_id, ts, count(*) AS copies,
+         count(DISTINCT (raw_meantemp, raw_humidity, raw_wind_speed, raw_meanpressure)) AS versions,
+         count(DISTINCT batch_id) AS batches, max(batch_id) AS winning_batch_id,
+         min(meantemp) AS meantemp_min, max(meantemp) AS meantemp_max
+  FROM once GROUP BY station_id, ts
+)
+SELECT station_id, ts AS date, CAST(copies AS BIGINT) AS copies, CAST(versions AS BIGINT) AS versions,
+       CAST(batches AS BIGINT) AS batches, winning_batch_id, meantemp_min, meantemp_max
+FROM g WHERE copies >= 2 AND versions >= 2
+"""
+
+LATE_CORRECTIONS_SQL = f"""
+WITH {_PARSED},
+firsts AS (
+  SELECT * FROM parsed WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY ingested_at, batch_id, source_row) = 1
+),
+{_WINNERS}
+SELECT f.station_id, f.ts AS date, f.batch_id AS first_batch_id, w.batch_id AS winning_batch_id,
+       f.ingested_at AS first_ingested_at, w.ingested_at AS winning_ingested_at,
+       f.meantemp AS first_meantemp, w.meantemp AS winning_meantemp,
+       NOT (f.raw_meantemp IS NOT DISTINCT FROM w.raw_meantemp AND f.raw_humidity IS NOT DISTINCT FROM w.raw_humidity
+            AND f.raw_wind_speed IS NOT DISTINCT FROM w.raw_wind_speed
+            AND f.raw_meanpressure IS NOT DISTINCT FROM w.raw_meanpressure) AS changed
+FROM firsts f JOIN winners w ON f.station_id = w.station_id AND f.ts = w.ts
+WHERE f.batch_id <> w.batch_id
+"""
+
+CALENDAR_GAPS_SQL = f"""
+WITH {_PARSED}, {_WINNERS},
+bounds AS (SELECT station_id, min(ts) AS lo, max(ts) AS hi FROM winners GROUP BY station_id),
+grid AS (SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS date FROM bounds),
+missing AS (
+  SELECT g.station_id, g.date FROM grid g LEFT JOIN winners w ON w.station_id = g.station_id AND w.ts = g.date
+  WHERE w.ts IS NULL
+),
+runs AS (
+  SELECT station_id, date,
+         date - to_days(CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER)) AS run
+  FROM missing
+)
+SELECT station_id, min(date) AS gap_start, max(date) AS gap_end, CAST(count(*) AS BIGINT) AS days
+FROM runs GROUP BY station_id, run
+"""
+
+MASKED_CELL_COUNTS_SQL = f"""
+WITH {_PARSED}, {_WINNERS},
+bounds AS (SELECT station_id, min(ts) AS lo FROM winners GROUP BY station_id),
+{_ALIGNED_RAW},
+cells AS (
+  SELECT station_id, 'meantemp' AS measure, meantemp AS v, -10.0 AS lo_v, 60.0 AS hi_v FROM on_grid
+  UNION ALL SELECT station_id, 'humidity', humidity, 0.0, 100.0 FROM on_grid
+  UNION ALL SELECT station_id, 'wind_speed', wind_speed, 0.0, 180.0 FROM on_grid
+  UNION ALL SELECT station_id, 'meanpressure', meanpressure, 900.0, 1100.0 FROM on_grid
+)
+SELECT station_id, measure,
+       CAST(count(*) FILTER (WHERE v BETWEEN lo_v AND hi_v) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND NOT (v BETWEEN lo_v AND hi_v)) AS BIGINT) AS out_of_range
+FROM cells GROUP BY station_id, measure
+"""
+
+DAILY_ANOMALY_SCORES_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER},
+stats AS (SELECT station_id, month(date) AS m, avg(meantemp) AS mu, stddev_pop(meantemp) AS sigma FROM silver GROUP BY ALL)
+SELECT s.station_id, s.date, s.meantemp, mu, sigma, CASE WHEN sigma <> 0 THEN (s.meantemp - mu) / sigma END AS z
+FROM silver s JOIN stats t ON s.station_id = t.station_id AND month(s.date) = t.m
+"""
+
+REGIONAL_MONTHLY_ROLLUP_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER},
+j AS (SELECT s.*, st.region, date_trunc('month', s.date) AS month FROM silver s JOIN stations st USING (station_id))
+SELECT CASE grouping(region, month) WHEN 0 THEN 'region_month' WHEN 1 THEN 'region' ELSE 'all' END AS level,
+       region, month, CAST(count(*) AS BIGINT) AS station_days, CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+       avg(meantemp) AS mean_temp
+FROM j GROUP BY ROLLUP (region, month)
+"""
+
+REGIONAL_DAILY_TOP_STATIONS_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER},
+j AS (SELECT st.region, s.date, s.station_id, s.meantemp FROM silver s JOIN stations st USING (station_id) WHERE st.region IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY region, date ORDER BY meantemp DESC, station_id) AS rank FROM j)
+SELECT region, date, CAST(rank AS INTEGER) AS rank, station_id, meantemp FROM r WHERE rank <= 3
+"""
+
+SILVER_AS_OF_SQL = SILVER_SERIES_SQL.replace(
+    "  FROM bronze_readings\n)", "  FROM bronze_readings WHERE ingested_at <= TIMESTAMP '2024-01-01 00:00:00'\n)"
+)
+
+SILVER_SERIES_DAY_TRUNCATED_SQL = SILVER_SERIES_SQL.replace(
+    "THEN TRY_CAST(trim(date) AS TIMESTAMP) END AS ts",
+    "THEN date_trunc('day', TRY_CAST(trim(date) AS TIMESTAMP)) END AS ts",
+)
+
+SHARED_SOURCE_DIGESTS_SQL = """
+SELECT source_sha, CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, list_sort(list(DISTINCT batch_id)) AS batch_ids,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS stations
+FROM bronze_readings GROUP BY source_sha HAVING count(DISTINCT batch_id) > 1
+"""
+
+ORPHAN_READINGS_SQL = """
+SELECT 'bronze_readings' AS source_table, station_id, CAST(count(*) AS BIGINT) AS rows FROM bronze_readings
+WHERE station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL) GROUP BY station_id
+UNION ALL
+SELECT 'inbox_files', station_id, CAST(count(*) AS BIGINT) FROM inbox_files
+WHERE station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL) GROUP BY station_id
+UNION ALL
+SELECT 'live_observations', station_id, CAST(count(*) AS BIGINT) FROM live_observations
+WHERE station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL) GROUP BY station_id
+"""
+
+READINGS_OUTSIDE_SERVICE_SQL = f"""
+WITH {_PARSED}
+SELECT p.batch_id, p.source_row, p.station_id, p.ts AS date, s.commissioned_on, s.decommissioned_on,
+       CAST(CASE WHEN CAST(p.ts AS DATE) < s.commissioned_on THEN datediff('day', CAST(p.ts AS DATE), s.commissioned_on)
+                 ELSE datediff('day', s.decommissioned_on, CAST(p.ts AS DATE)) END AS BIGINT) AS days_outside
+FROM parsed p JOIN stations s USING (station_id)
+WHERE p.ts IS NOT NULL AND (CAST(p.ts AS DATE) < s.commissioned_on
+      OR (s.decommissioned_on IS NOT NULL AND CAST(p.ts AS DATE) > s.decommissioned_on))
+"""
+
+DUPLICATE_FILE_CONTENT_SQL = """
+WITH f AS (SELECT DISTINCT ON (snapshot_at, path) snapshot_at, path, size_bytes, md5 FROM layer_files)
+SELECT snapshot_at, md5, CAST(count(*) AS BIGINT) AS paths, list_sort(list(path)) AS path_list,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM f WHERE md5 IS NOT NULL GROUP BY snapshot_at, md5 HAVING count(*) >= 2
+"""
+
+_READINGS = """
+r AS (
+  SELECT msg_id, arg_min_null(station_id, received_at) AS station_id, arg_min_null(observed_at, received_at) AS observed_at,
+         min(received_at) AS received_at, arg_min_null(temp, received_at) AS temp, arg_min_null(humidity, received_at) AS humidity,
+         arg_min_null(wind_speed, received_at) AS wind_speed, arg_min_null(pressure, received_at) AS pressure,
+         arg_min_null(firmware, received_at) AS firmware, count(*) AS deliveries
+  FROM live_observations GROUP BY msg_id
+)"""
+
+LIVE_FIRMWARE_HEALTH_SQL = f"""
+WITH {_READINGS}
+SELECT firmware, CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+       CAST(sum((temp IS NULL)::INT + (humidity IS NULL)::INT + (wind_speed IS NULL)::INT + (pressure IS NULL)::INT) AS BIGINT) AS null_cells,
+       CAST(sum(coalesce((temp = -999)::INT, 0) + coalesce((humidity = -999)::INT, 0) + coalesce((wind_speed = -999)::INT, 0)
+                + coalesce((pressure = -999)::INT, 0)) AS BIGINT) AS sentinel_cells,
+       CAST(sum(deliveries) - count(*) AS BIGINT) AS redeliveries
+FROM r GROUP BY firmware
+"""
+
+LIVE_DAILY_COMPLETENESS_SQL = f"""
+WITH {_READINGS}
+SELECT station_id, CAST(observed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(DISTINCT (hour(observed_at) * 60 + minute(observed_at)) // 10) AS BIGINT) AS slots,
+       count(DISTINCT (hour(observed_at) * 60 + minute(observed_at)) // 10) / 144.0 AS completeness,
+       CAST(count(*) FILTER (WHERE temp IS NOT NULL AND humidity IS NOT NULL AND wind_speed IS NOT NULL AND pressure IS NOT NULL
+             AND temp <> -999 AND humidity <> -999 AND wind_speed <> -999 AND pressure <> -999) AS BIGINT) AS usable
+FROM r GROUP BY station_id, CAST(observed_at AS DATE)
+"""
+
+LIVE_RANGE_ALERTS_SQL = f"""
+WITH {_READINGS},
+c AS (
+  SELECT msg_id, 'temp' AS measure, station_id, observed_at, temp AS value, -10.0 AS lo, 60.0 AS hi FROM r
+  UNION ALL SELECT msg_id, 'humidity', station_id, observed_at, humidity, 0.0, 100.0 FROM r
+  UNION ALL SELECT msg_id, 'wind_speed', station_id, observed_at, wind_speed, 0.0, 180.0 FROM r
+  UNION ALL SELECT msg_id, 'pressure', station_id, observed_at, pressure, 900.0, 1100.0 FROM r
+)
+SELECT msg_id, measure, station_id, observed_at, value,
+       CASE WHEN value = -999 THEN 'sensor_failure' ELSE 'out_of_range' END AS kind
+FROM c WHERE value IS NOT NULL AND NOT (value BETWEEN lo AND hi)
+"""
+
+LIVE_LATEST_STATE_SQL = f"""
+WITH {_READINGS}
+SELECT station_id, msg_id, observed_at, received_at, temp, humidity, wind_speed, pressure, firmware
+FROM r QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, msg_id DESC) = 1
+"""
+
+LIVE_HOURLY_SLIDING_SQL = f"""
+WITH {_READINGS},
+w AS (
+  SELECT station_id, msg_id, temp,
+         date_trunc('hour', observed_at) - to_hours(k) AS window_start
+  FROM r, range(0, 6) AS t(k)
+)
+SELECT station_id, window_start, window_start + INTERVAL 6 HOUR AS window_end,
+       avg(CASE WHEN temp BETWEEN -10 AND 60 THEN temp END) AS mean_temp, CAST(count(DISTINCT msg_id) AS BIGINT) AS readings
+FROM w GROUP BY station_id, window_start
+"""
+
+LIVE_STATION_SESSIONS_SQL = f"""
+WITH {_READINGS},
+g AS (
+  SELECT station_id, msg_id, observed_at, epoch(observed_at) AS t,
+         epoch(observed_at) - lag(epoch(observed_at)) OVER (PARTITION BY station_id ORDER BY observed_at, msg_id) AS gap
+  FROM r
+),
+s AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY station_id ORDER BY observed_at, msg_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM g
+),
+agg AS (
+  SELECT station_id, sid, min(observed_at) AS session_start, max(observed_at) AS session_last,
+         count(DISTINCT msg_id) AS readings, min(t) AS t0, max(t) AS t1
+  FROM s GROUP BY station_id, sid
+)
+SELECT station_id, session_start, session_last, CAST(readings AS BIGINT) AS readings,
+       CAST(floor(lead(t0) OVER (PARTITION BY station_id ORDER BY sid) - t1) AS BIGINT) AS silence_after_s
+FROM agg
+"""
+
+LAYER_REBUILD_DECISION_SQL = f"""
+WITH c AS ({CHANGED_FILES_SQL}),
+k AS (
+  SELECT count(*) FILTER (WHERE starts_with(path, 'bronze/') AND status <> 'unchanged') AS s,
+         count(*) FILTER (WHERE starts_with(path, 'silver/') AND status <> 'unchanged') AS g
+  FROM c
+)
+SELECT 'silver' AS stage, CAST(s AS BIGINT) AS changed_inputs, s > 0 AS rebuild FROM k
+UNION ALL SELECT 'gold', CAST(g AS BIGINT), g > 0 OR s > 0 FROM k
+"""
+
 REFERENCE_SQL = {
     "latest_reading_per_day": LATEST_READING_PER_DAY_SQL,
     "silver_series": SILVER_SERIES_SQL,
@@ -267,4 +579,28 @@ REFERENCE_SQL = {
     "station_name_registry": STATION_NAME_REGISTRY_SQL,
     "changed_files": CHANGED_FILES_SQL,
     "dataset_fingerprint": DATASET_FINGERPRINT_SQL,
+    "contract_bronze_report": CONTRACT_BRONZE_REPORT_SQL,
+    "batch_summary": BATCH_SUMMARY_SQL,
+    "date_format_census": DATE_FORMAT_CENSUS_SQL,
+    "resend_depth": RESEND_DEPTH_SQL,
+    "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
+    "late_corrections": LATE_CORRECTIONS_SQL,
+    "calendar_gaps": CALENDAR_GAPS_SQL,
+    "masked_cell_counts": MASKED_CELL_COUNTS_SQL,
+    "daily_anomaly_scores": DAILY_ANOMALY_SCORES_SQL,
+    "regional_monthly_rollup": REGIONAL_MONTHLY_ROLLUP_SQL,
+    "regional_daily_top_stations": REGIONAL_DAILY_TOP_STATIONS_SQL,
+    "silver_as_of": SILVER_AS_OF_SQL,
+    "silver_series_day_truncated": SILVER_SERIES_DAY_TRUNCATED_SQL,
+    "shared_source_digests": SHARED_SOURCE_DIGESTS_SQL,
+    "orphan_readings": ORPHAN_READINGS_SQL,
+    "readings_outside_service": READINGS_OUTSIDE_SERVICE_SQL,
+    "duplicate_file_content": DUPLICATE_FILE_CONTENT_SQL,
+    "live_firmware_health": LIVE_FIRMWARE_HEALTH_SQL,
+    "live_daily_completeness": LIVE_DAILY_COMPLETENESS_SQL,
+    "live_range_alerts": LIVE_RANGE_ALERTS_SQL,
+    "live_latest_state": LIVE_LATEST_STATE_SQL,
+    "live_hourly_sliding": LIVE_HOURLY_SLIDING_SQL,
+    "live_station_sessions": LIVE_STATION_SESSIONS_SQL,
+    "layer_rebuild_decision": LAYER_REBUILD_DECISION_SQL,
 }

@@ -28,6 +28,11 @@ def silver_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.written_silver(_bronze(spark, tables_dir))
 
 
+def silver_day_truncated_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver built from timestamps truncated to their day, without storing it."""
+    return history.written_silver(_bronze(spark, tables_dir), truncate_to_day=True)
+
+
 def gold_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next-day gold table over ``silver_view``, without storing it."""
     return next_day_features(silver_view(spark, tables_dir))
