@@ -91,3 +91,35 @@ def duplicate_content(listing: DataFrame) -> DataFrame:
         F.sum("size_bytes").cast("long").alias("total_bytes"),
     )
     return g.where(F.col("paths") >= 2).select("snapshot_at", "md5", F.col("paths").cast("long"), "path_list", "total_bytes")
+
+
+def listing_of(spark, root: str, snapshot_at=None) -> DataFrame:
+    """A storage listing of every file under ``root``, in the ``layer_files`` layout.
+
+    Paths are relative to ``root``; ``md5`` is the MD5 of each file's bytes,
+    computed on the executors from a ``binaryFile`` scan (one file per row,
+    so a file is bounded by Spark's binary file size limit).  Hidden files
+    (names starting with ``_`` or ``.``) are left out, as Spark's readers do.
+    """
+    base = root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(base)
+        .select("path", "length", "modificationTime", F.md5("content").alias("md5"))
+    )
+    stamp = F.lit(snapshot_at).cast("timestamp_ntz") if snapshot_at is not None else F.localtimestamp()
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(base.split("://")[-1]) + "/", "")
+    return files.select(
+        stamp.alias("snapshot_at"),
+        rel.alias("path"),
+        F.col("length").alias("size_bytes"),
+        "md5",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    )
+
+
+def _escape_regex(text: str) -> str:
+    import re
+
+    return re.escape(text)
