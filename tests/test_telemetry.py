@@ -60,3 +60,32 @@ def test_alerts_once_per_reading_and_measure(spark):
     rows = [(1, 7, _m(0), _m(1), -999.0), (1, 7, _m(0), _m(9), -999.0), (2, 7, _m(1), _m(2), 61.0)]
     r = telemetry.range_alerts(telemetry.dedup_messages(_feed(spark, rows))).collect()
     assert sorted((x.msg_id, x.measure, x.kind) for x in r) == [(1, "temp", "sensor_failure"), (2, "temp", "out_of_range")]
+
+
+def test_streams_resume_after_restart(spark):
+    import tempfile
+
+    from wxlayers.streaming.telemetry_stream import run_view
+
+    rows = [
+        (1, 7, _m(0), _m(1), 10.0),
+        (2, 7, _m(10), _m(11), -999.0),
+        (1, 7, _m(0), _m(400), 10.0),   # late re-delivery in the second file
+        (3, 8, _m(20), _m(21), 70.0),
+    ]
+    feed = _feed(spark, rows)
+    landing = tempfile.mkdtemp(prefix="live-")
+    work = tempfile.mkdtemp(prefix="live-work-")
+    feed.where("received_at < timestamp_ntz'2025-10-02 02:00:00'").coalesce(1).write.parquet(f"{landing}/a")
+    for view in ("dedup", "daily_means", "latest_state", "alerts"):
+        run_view(spark, view, f"{landing}/*", work)
+    feed.where("received_at >= timestamp_ntz'2025-10-02 02:00:00'").coalesce(1).write.parquet(f"{landing}/b")
+    batch = {
+        "dedup": telemetry.dedup_messages(feed),
+        "daily_means": telemetry.daily_means(telemetry.dedup_messages(feed)),
+        "latest_state": telemetry.latest_state(telemetry.dedup_messages(feed)),
+        "alerts": telemetry.range_alerts(telemetry.dedup_messages(feed)),
+    }
+    for view, want in batch.items():
+        got = run_view(spark, view, f"{landing}/*", work)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect())), view

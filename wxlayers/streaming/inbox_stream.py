@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wxlayers.plans.pipeline import checkpointed
 from wxlayers.session import new_run_dir
 from wxlayers.sources import inbox
 from wxlayers.sources.layers import LayerStore
@@ -51,7 +52,6 @@ def ingest_micro_batch(
     ingested_at: _dt.datetime,
 ) -> None:
     """Validate one micro-batch of arrivals and publish the batches it newly wins."""
-    spark = arrivals.sparkSession
     files = arrivals.dropDuplicates(["file_id"])
     mine = lines.join(files.select("file_id"), "file_id", "left_semi")
     validation = inbox.validate_files(files, mine)
@@ -62,10 +62,10 @@ def ingest_micro_batch(
     )
     newer = winners.join(held, "batch_id", "left").where(
         F.col("_held").isNull() | (F.struct("received_at", "file_id") > F.col("_held"))
-    ).select("batch_id", "file_id", "received_at").collect()
-    if not newer:
+    ).select("batch_id", "file_id", "received_at")
+    chosen = checkpointed(newer)
+    if chosen.isEmpty():
         return
-    chosen = spark.createDataFrame(newer, APPLIED_SCHEMA)
     rows = inbox.bronze_rows(files, mine, chosen.select("file_id"), git_commit_hash, ingested_at)
     store.publish_bronze(rows, chosen.select("batch_id"))
     chosen.write.mode("append").parquet(f"{store.root}/streams/applied")
