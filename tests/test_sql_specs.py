@@ -1,11 +1,11 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with an SQL specification returns the same rows as DuckDB over the same tables."""
 
 import math
 
 import duckdb
 import pytest
 
-from wxlayers.plans import bronze, layers, live, reference_sql, series, storage
+from wxlayers.plans import bronze, layers, live, sql_specs, series, storage
 
 QUERIES = {
     "latest_reading_per_day": series.latest_reading_per_day,
@@ -71,7 +71,7 @@ def _key(row):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_sql_specs(spark, data_root, folder, name):
     tables_dir = str(data_root / folder)
     df = QUERIES[name](spark, tables_dir)
     cols = df.columns
@@ -79,7 +79,7 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    rel = con.execute(reference_sql.REFERENCE_SQL[name])
+    rel = con.execute(sql_specs.SQL_SPECS[name])
     names = [d[0] for d in rel.description]
     assert names == cols
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)

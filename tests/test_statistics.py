@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force computations."""
+"""Queries without an SQL specification, checked against brute-force computations."""
 
 import math
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxlayers.config import MEASURES, STATION_KEYS
+from wxlayers.config import STATION_KEYS
 from wxlayers.operators.features import next_day_features
 from wxlayers.operators.grid import silver_frame, silver_series_rows
 from wxlayers.operators.quality import (
@@ -207,5 +207,4 @@ __all__ = [
     "refresh",
     "run_audit",
     "silver_candidate",
-    "MEASURES",
 ]

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what several queries return.
+"""SQL specifications for DuckDB, stating what several queries return.
 
 Each constant is a complete query over the input tables registered as views
 under their names (``bronze_readings``, ``stations``, ``live_observations``,
@@ -563,7 +563,7 @@ SELECT 'silver' AS stage, CAST(s AS BIGINT) AS changed_inputs, s > 0 AS rebuild
 UNION ALL SELECT 'gold', CAST(g AS BIGINT), g > 0 OR s > 0 FROM k
 """
 
-REFERENCE_SQL = {
+SQL_SPECS = {
     "latest_reading_per_day": LATEST_READING_PER_DAY_SQL,
     "silver_series": SILVER_SERIES_SQL,
     "gold_next_day": GOLD_NEXT_DAY_SQL,

@@ -30,6 +30,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,16 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table, or an empty one with ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def new_version() -> str:
     """A version id that sorts in publishing order."""
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
@@ -74,12 +85,7 @@ class LayerStore:
         return f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception as exc:  # an unpublished store has no manifest yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-            raise
+        return read_or_empty(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
     def current_units(self, layer: str) -> DataFrame:
         """Current ``(unit, version)`` of every unit ever published for ``layer``."""

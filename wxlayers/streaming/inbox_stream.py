@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxlayers.plans.pipeline import checkpointed
 from wxlayers.session import new_run_dir
 from wxlayers.sources import inbox
-from wxlayers.sources.layers import LayerStore
+from wxlayers.sources.layers import LayerStore, read_or_empty
 from wxlayers.sources.tables import SCHEMAS, read_table
 
 APPLIED_SCHEMA = T.StructType(
@@ -35,13 +35,7 @@ APPLIED_SCHEMA = T.StructType(
 
 
 def _applied(store: LayerStore) -> DataFrame:
-    path = f"{store.root}/streams/applied"
-    try:
-        return store.spark.read.schema(APPLIED_SCHEMA).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return store.spark.createDataFrame([], APPLIED_SCHEMA)
-        raise
+    return read_or_empty(store.spark, f"{store.root}/streams/applied", APPLIED_SCHEMA)
 
 
 def ingest_micro_batch(
