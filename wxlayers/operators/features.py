@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from wxlayers.config import GOLD_VALUE_COLUMNS, STATION_KEYS
 
 
-def next_day_features(silver: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
-    """Lags, trailing 7-row means (NULL unless all 7 exist) and the next row's temperature.
+def next_day_wide(silver: DataFrame, keys: Sequence[str] = STATION_KEYS, carry: Sequence[str] = ()) -> DataFrame:
+    """Every silver row with its gold columns and ``gold_complete``, before any row is dropped.
 
-    Rows with a NULL in any feature, the target or ``wind_speed`` are dropped,
-    so a series of N rows yields ``max(N - 8, 0)`` rows: its first 7 and last go.
+    ``gold_complete`` is true exactly on the rows ``next_day_features`` keeps:
+    no feature, target or ``wind_speed`` is NULL.  ``carry`` columns pass through.
     """
     w = Window.partitionBy(*keys).orderBy("date")
     last7 = w.rowsBetween(-6, 0)
@@ -42,5 +42,19 @@ def next_day_features(silver: DataFrame, keys: Sequence[str] = STATION_KEYS) ->
         roll7("meanpressure").alias("meanpressure_roll_7"),
         F.lead("meantemp", 1).over(w).alias("target"),
         "wind_speed",
+        *carry,
     )
-    return wide.na.drop("any").select(*keys, "date", *GOLD_VALUE_COLUMNS)
+    complete = F.lit(True)
+    for c in (*keys, "date", *GOLD_VALUE_COLUMNS, "wind_speed"):
+        complete = complete & F.col(c).isNotNull()
+    return wide.withColumn("gold_complete", complete)
+
+
+def next_day_features(silver: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
+    """Lags, trailing 7-row means (NULL unless all 7 exist) and the next row's temperature.
+
+    Rows with a NULL in any feature, the target or ``wind_speed`` are dropped,
+    so a series of N rows yields ``max(N - 8, 0)`` rows: its first 7 and last go.
+    """
+    wide = next_day_wide(silver, keys=keys)
+    return wide.where("gold_complete").select(*keys, "date", *GOLD_VALUE_COLUMNS)

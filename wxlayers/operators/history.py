@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wxlayers.config import LIMITS, MEASURES, STATION_KEYS
 from wxlayers.functions.dates import epoch_seconds, parse_iso_timestamp
 from wxlayers.functions.measures import is_missing, nan_to_null, same_values
-from wxlayers.operators.features import next_day_features
+from wxlayers.operators.features import next_day_wide
 from wxlayers.operators.grid import (
     complete_series_flag,
     on_grid_rows,
@@ -155,53 +155,51 @@ def cell_provenance(bronze: DataFrame, keys: Sequence[str] = STATION_KEYS) -> Da
 
 
 def quality_scorecard(bronze: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
-    """Per station: how its raw rows survive parsing, de-duplication, the grid, silver and gold."""
+    """Per station: how its raw rows survive parsing, de-duplication, the grid, silver and gold.
+
+    Two passes over bronze: one grouped count per (station, timestamp, bronze
+    row) for the raw, bad-date and superseded counts, and the silver build
+    itself, whose grid, fill origins and gold completeness are summarised in
+    the same window pass that computes them.
+    """
     k = list(keys)
-    ts = F.col("ts")
-    raw = bronze.select(*k, "batch_id", "source_row", parse_iso_timestamp("date").alias("ts"))
-    raw_counts = raw.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(ts.isNull()).cast("long").alias("bad_dates")
-    )
-    # Rows per (timestamp, bronze row): the winner's copies are not superseded.
-    per_row = raw.where(ts.isNotNull()).groupBy(*k, "ts", "batch_id", "source_row").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    ts = parse_iso_timestamp("date")
+    per_row = bronze.groupBy(*k, ts.alias("ts"), "batch_id", "source_row").agg(F.count(F.lit(1)).alias("_n"))
     per_ts = per_row.groupBy(*k, "ts").agg(
         F.sum("_n").alias("_all"), F.max_by("_n", F.struct("batch_id", "source_row")).alias("_win")
     )
-    superseded = per_ts.groupBy(*k).agg(
-        F.sum(F.col("_all") - F.col("_win")).cast("long").alias("superseded"),
-        F.count(F.lit(1)).alias("_winners"),
+    raw = per_ts.groupBy(*k).agg(
+        F.sum("_all").cast("long").alias("raw_rows"),
+        F.sum(F.when(F.col("ts").isNull(), F.col("_all")).otherwise(0)).cast("long").alias("bad_dates"),
+        F.sum(F.when(F.col("ts").isNotNull(), F.col("_all") - F.col("_win")).otherwise(0)).cast("long").alias("superseded"),
+        F.count_if(F.col("ts").isNotNull()).cast("long").alias("_winners"),
     )
-    on = on_grid_rows(winning_rows(parse_dates(bronze), keys=keys, value_cols=()), keys=keys)
-    grid = on.groupBy(*k).agg(F.count(F.lit(1)).alias("_on"), F.max("grid_days").alias("_grid_days"))
     frame = silver_frame(bronze, keys=keys, with_origin=True)
-    frame = frame.withColumn("_ok", complete_series_flag(frame, keys=keys)).where("_ok").drop("_ok")
+    frame = frame.withColumn("_ok", complete_series_flag(frame, keys=keys))
     not_observed = sum((F.col(f"{m}__origin") != "observed").cast("long") for m in MEASURES)
-    silver_counts = frame.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("silver_rows"), F.sum(not_observed).cast("long").alias("filled_cells")
-    )
-    gold_counts = next_day_features(frame.select(*k, "date", *MEASURES), keys=keys).groupBy(*k).agg(
-        F.count(F.lit(1)).alias("gold_rows")
-    )
-    out = (
-        raw_counts.join(superseded, k, "left")
-        .join(grid, k, "left")
-        .join(silver_counts, k, "left")
-        .join(gold_counts, k, "left")
+    wide = next_day_wide(frame, keys=keys, carry=("has_row", "grid_days", "_ok", not_observed.alias("_filled")))
+    grid = wide.groupBy(*k).agg(
+        F.count_if("has_row").alias("_on"),
+        F.max("grid_days").alias("_grid_days"),
+        F.min("_ok").alias("written"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("_filled").alias("_filled"),
+        F.count_if("gold_complete").alias("_gold"),
     )
     zero = F.lit(0).cast("long")
+    written = F.coalesce(F.col("written"), F.lit(False))
+    out = raw.join(grid, k, "left")
     return out.select(
         *k,
-        F.col("raw_rows").cast("long"),
-        F.col("bad_dates").cast("long"),
-        F.coalesce(F.col("superseded"), zero).alias("superseded"),
+        "raw_rows",
+        "bad_dates",
+        "superseded",
         F.coalesce(F.col("_winners") - F.col("_on"), zero).cast("long").alias("off_grid"),
         F.coalesce(F.col("_grid_days") - F.col("_on"), zero).cast("long").alias("missing_days"),
-        F.coalesce(F.col("filled_cells"), zero).alias("filled_cells"),
-        F.coalesce(F.col("silver_rows"), zero).cast("long").alias("silver_rows"),
-        F.coalesce(F.col("gold_rows"), zero).cast("long").alias("gold_rows"),
-        F.col("silver_rows").isNotNull().alias("written"),
+        F.when(written, F.col("_filled")).otherwise(zero).cast("long").alias("filled_cells"),
+        F.when(written, F.col("_rows")).otherwise(zero).cast("long").alias("silver_rows"),
+        F.when(written, F.col("_gold")).otherwise(zero).cast("long").alias("gold_rows"),
+        written.alias("written"),
     )
 
 

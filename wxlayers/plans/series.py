@@ -90,8 +90,7 @@ def contract_gold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_rows_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per written station: silver rows, gold rows and whether gold = max(silver - 8, 0)."""
-    silver = silver_view(spark, tables_dir)
-    return climate.gold_size_law(silver, next_day_features(silver))
+    return climate.gold_size_law(silver_view(spark, tables_dir))
 
 
 def monthly_station_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
