@@ -83,51 +83,46 @@ def hourly_sliding(readings: DataFrame, length: str = "6 hours", slide: str = "1
 def station_sessions(readings: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Runs of a station's readings with no silence longer than ``max_silence_s`` seconds.
 
-    Sessions are found inside (station, day) slices, so a station sending a
-    large share of all telemetry still spreads over one task per day.  Day
-    boundaries are stitched through a per-(station, day) summary: the first
-    reading of a day continues the previous day's last session when the gap
-    is short enough, and a running count of session starts over the days
-    gives every session a station-wide number.  Sessions are then aggregated
-    by that number (map-side combined, so a session spanning many days is
-    not gathered in one task) and linked to the next session by an
-    equi-join on the number, not a window.
+    First, sessions are cut inside (station, day) slices, so a station
+    sending a large share of all telemetry still spreads over one task per
+    day, and each slice collapses to its local sessions.  Then the local
+    sessions of a station, a table far smaller than its readings, are
+    stitched in time order: one continues the previous when the silence
+    between them is short enough.  A high-rate station has few sessions, and
+    a station with many sessions sends few readings, so the stitching window
+    stays small either way.
     """
     t = epoch_seconds("observed_at")
-    rows = readings.select(
-        "station_id", "msg_id", "observed_at", t.alias("_t"), F.to_date("observed_at").alias("_day")
-    )
+    rows = readings.select("station_id", "msg_id", t.alias("_t"), F.to_date("observed_at").alias("_day"), "observed_at")
     in_day = Window.partitionBy("station_id", "_day").orderBy("_t", "msg_id")
-    rows = rows.withColumns({"_prev": F.lag("_t").over(in_day), "_rank": F.row_number().over(in_day)})
-    days = rows.groupBy("station_id", "_day").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    by_day = Window.partitionBy("station_id").orderBy("_day")
-    days = days.withColumn("_prev_last", F.lag("_last").over(by_day))
-    rows = rows.join(days.select("station_id", "_day", "_prev_last"), ["station_id", "_day"])
-    prev = F.when(F.col("_rank") == 1, F.col("_prev_last")).otherwise(F.col("_prev"))
-    rows = rows.withColumn("_start", (prev.isNull() | ((F.col("_t") - prev) > max_silence_s)).cast("int"))
-    starts = rows.groupBy("station_id", "_day").agg(F.sum("_start").alias("_n"))
-    offsets = starts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("station_id", "_day", "_offset")
-    rows = rows.join(offsets, ["station_id", "_day"]).withColumn(
-        "_sid", F.col("_offset") + F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    sessions = rows.groupBy("station_id", "_sid").agg(
+    gap = F.col("_t") - F.lag("_t").over(in_day)
+    rows = rows.withColumn("_cut", (gap.isNull() | (gap > max_silence_s)).cast("int"))
+    rows = rows.withColumn("_local", F.sum("_cut").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    local = rows.groupBy("station_id", "_day", "_local").agg(
         F.min("observed_at").alias("session_start"),
         F.max("observed_at").alias("session_last"),
         F.count_distinct("msg_id").alias("readings"),
         F.min("_t").alias("_t0"),
         F.max("_t").alias("_t1"),
     )
-    nxt = sessions.select("station_id", (F.col("_sid") - 1).alias("_sid"), F.col("_t0").alias("_next_t0"))
-    joined = sessions.join(nxt, ["station_id", "_sid"], "left")
-    return joined.select(
+    by_time = Window.partitionBy("station_id").orderBy("_t0")
+    silence = F.col("_t0") - F.lag("_t1").over(by_time)
+    local = local.withColumn("_new", (silence.isNull() | (silence > max_silence_s)).cast("int"))
+    local = local.withColumn("_sid", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = local.groupBy("station_id", "_sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_last").alias("session_last"),
+        F.sum("readings").alias("readings"),
+        F.min("_t0").alias("_t0"),
+        F.max("_t1").alias("_t1"),
+    )
+    by_sid = Window.partitionBy("station_id").orderBy("_sid")
+    return sessions.select(
         "station_id",
         "session_start",
         "session_last",
         F.col("readings").cast("long"),
-        F.floor(F.col("_next_t0") - F.col("_t1")).cast("long").alias("silence_after_s"),
+        F.floor(F.lead("_t0").over(by_sid) - F.col("_t1")).cast("long").alias("silence_after_s"),
     )
 
 
