@@ -80,9 +80,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbox_header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct header line: files, accepted files and stations sending it."""
     files, lines = _inbox(spark, tables_dir)
-    h = inbox.headers(files, lines).where(F.col("header").isNotNull())
-    v = inbox.validate_files(files, lines).select("file_id", "accepted", "station_id")
-    return h.join(v, "file_id").groupBy("header").agg(
+    v = inbox.validate_files(files, lines).where(F.col("header").isNotNull())
+    return v.groupBy("header").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("accepted").cast("long").alias("accepted"),
         F.count_distinct("station_id").cast("long").alias("stations"),
@@ -107,9 +106,11 @@ def inbox_identical_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def batch_resolution(files: DataFrame, lines: DataFrame, bronze: DataFrame) -> DataFrame:
+def batch_resolution(
+    files: DataFrame, lines: DataFrame, bronze: DataFrame, validation: DataFrame | None = None
+) -> DataFrame:
     """Per inbox batch id: files, accepted files, the applied file and the action."""
-    v = inbox.validate_files(files, lines)
+    v = inbox.validate_files(files, lines) if validation is None else validation
     g = v.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("accepted").cast("long").alias("accepted_files"),
@@ -142,8 +143,11 @@ def bronze_replace_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each replacing inbox batch changes in bronze: rows, digests and days."""
     files, lines = _inbox(spark, tables_dir)
     bronze = read_table(spark, tables_dir, "bronze_readings")
-    res = batch_resolution(files, lines, bronze).where(F.col("action") == "replace")
-    new = inbox.bronze_rows(files, lines, res.select("file_id"), None, _dt.datetime(1970, 1, 1))
+    # The resolution is one row per batch id: materialise it once for its three uses.
+    res = pipeline.checkpointed(batch_resolution(files, lines, bronze).where(F.col("action") == "replace"))
+    new = pipeline.checkpointed(
+        inbox.bronze_rows(files, lines, res.select("file_id"), None, _dt.datetime(1970, 1, 1))
+    )
     old = bronze.join(res.select("batch_id"), "batch_id", "left_semi").dropDuplicates(["batch_id", "source_row"])
 
     def per_date(df: DataFrame, side: str) -> DataFrame:
