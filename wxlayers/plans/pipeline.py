@@ -124,9 +124,12 @@ def ingest_inbox(
     """
     if ingested_at is None:
         ingested_at = _dt.datetime.now()
-    validation = checkpointed(inbox.validate_files(files, lines))
+    # Parse every line once; verdicts and bronze rows both read the parsed lines.
+    heads = checkpointed(inbox.headers(files, lines))
+    parsed = checkpointed(inbox.data_lines(files, lines, heads))
+    validation = checkpointed(inbox.validate_files(files, lines, heads, parsed))
     chosen = inbox.winning_files(validation)
-    rows = checkpointed(inbox.bronze_rows(files, lines, chosen, git_commit_hash, ingested_at))
+    rows = checkpointed(inbox.bronze_rows(files, lines, chosen, git_commit_hash, ingested_at, parsed))
     gate(bronze_report(rows), "inbox batches")
     published = chosen.join(validation.select("file_id", "station_id", "data_rows"), "file_id")
     store.publish_bronze(rows, chosen.select("batch_id"))
