@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     _manifest/                           which version of each unit is current
-    bronze/version=<v>/batch_id=<id>/    one folder per ingested batch
+    bronze/version=<v>/                  the batches one publish replaced
     silver/version=<v>/bucket=<b>/       silver rows of the series hashed to b
     gold/<name>/version=<v>/bucket=<b>/  one feature table per name
 
@@ -113,12 +113,14 @@ class LayerStore:
         """
         version = new_version()
         out = f"{self.layer_path('bronze')}/version={version}"
+        # One folder per publish, batches sorted by id: files stay few however
+        # many batches a publish replaces, and row-group statistics on
+        # batch_id let readers skip to a batch.
         (
             rows.select(*[c.name for c in BRONZE_SCHEMA.fields])
-            .repartition("batch_id")
+            .repartitionByRange("batch_id", "source_row")
             .sortWithinPartitions("batch_id", "source_row")
-            .write.partitionBy("batch_id")
-            .mode("errorifexists")
+            .write.mode("errorifexists")
             .parquet(out)
         )
         self._commit("bronze", batch_ids.select(F.col("batch_id").alias("unit")), version)
