@@ -129,29 +129,28 @@ class LayerStore:
     def bronze(self, with_position: bool = False) -> DataFrame:
         """The current bronze rows: stored batches plus base batches not replaced."""
         schema = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("version", T.StringType())])
-        current = self.current_units("bronze").select(
-            F.col("unit").alias("batch_id"), F.col("version")
-        )
-        parts: list[DataFrame] = []
-        path = self.layer_path("bronze")
-        if self._published("bronze"):
-            stored = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        base_cols = [c.name for c in BRONZE_SCHEMA.fields]
+        positions = ["_file", "_row"] if with_position else []
+        if not self._published("bronze"):
+            if self.bronze_base is None:
+                return self.spark.createDataFrame([], BRONZE_SCHEMA)
+            base = self.bronze_base
             if with_position:
-                stored = stored.withColumns(
-                    {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-                )
-            stored = stored.join(current, ["batch_id", "version"], "left_semi").drop("version")
-            parts.append(stored)
+                base = base.withColumns({"_file": F.lit(None).cast("string"), "_row": F.lit(None).cast("long")})
+            return base.select(*base_cols, *positions)
+        # The manifest is a small Parquet table (one row per publish and batch),
+        # so Spark sizes it from its files and broadcasts it under the threshold.
+        current = self.current_units("bronze").select(F.col("unit").alias("batch_id"), F.col("version"))
+        path = self.layer_path("bronze")
+        stored = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        if with_position:
+            stored = stored.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        out = stored.join(current, ["batch_id", "version"], "left_semi").select(*base_cols, *positions)
         if self.bronze_base is not None:
             base = self.bronze_base.join(current.select("batch_id"), "batch_id", "left_anti")
             if with_position:
                 base = base.withColumns({"_file": F.lit(None).cast("string"), "_row": F.lit(None).cast("long")})
-            parts.append(base.select(*[c.name for c in BRONZE_SCHEMA.fields], *(["_file", "_row"] if with_position else [])))
-        if not parts:
-            return self.spark.createDataFrame([], BRONZE_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(base.select(*base_cols, *positions))
         return out
 
     # -- bucketed tables (silver, gold) -------------------------------------
