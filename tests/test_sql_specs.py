@@ -47,6 +47,9 @@ QUERIES = {
     "live_hourly_sliding": live.live_hourly_sliding,
     "live_station_sessions": live.live_station_sessions,
     "layer_rebuild_decision": storage.layer_rebuild_decision,
+    "live_vs_bronze_reconciliation": live.live_vs_bronze_reconciliation,
+    "silver_cell_provenance": series.silver_cell_provenance,
+    "contract_silver_report": series.contract_silver_report,
 }
 TABLES = ["bronze_readings", "stations", "live_observations", "layer_files", "inbox_files", "inbox_lines"]
 
@@ -69,7 +72,7 @@ def _key(row):
     return tuple((x is None, "" if x is None else str(x)) for x in row)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql_specs(spark, data_root, folder, name):
     tables_dir = str(data_root / folder)

@@ -35,7 +35,7 @@ grid AS (
   SELECT station_id, lo, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS date FROM bounds
 ),
 aligned AS (
-  SELECT g.station_id, g.date,
+  SELECT g.station_id, g.date, w.batch_id, w.source_row,
          datediff('day', g.lo, g.date) AS pos,
          CASE WHEN w.meantemp BETWEEN -10 AND 60 THEN w.meantemp END AS meantemp,
          CASE WHEN w.humidity BETWEEN 0 AND 100 THEN w.humidity END AS humidity,
@@ -563,6 +563,87 @@ SELECT 'silver' AS stage, CAST(s AS BIGINT) AS changed_inputs, s > 0 AS rebuild
 UNION ALL SELECT 'gold', CAST(g AS BIGINT), g > 0 OR s > 0 FROM k
 """
 
+
+LIVE_VS_BRONZE_RECONCILIATION_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_READINGS},
+daily AS (
+  SELECT station_id, CAST(CAST(observed_at AS DATE) AS TIMESTAMP) AS date,
+         avg(CASE WHEN temp BETWEEN -10 AND 60 THEN temp END) AS meantemp,
+         avg(CASE WHEN humidity BETWEEN 0 AND 100 THEN humidity END) AS humidity,
+         avg(CASE WHEN wind_speed BETWEEN 0 AND 180 THEN wind_speed END) AS wind_speed,
+         avg(CASE WHEN pressure BETWEEN 900 AND 1100 THEN pressure END) AS meanpressure
+  FROM r GROUP BY station_id, CAST(observed_at AS DATE)
+)
+SELECT d.station_id, d.date,
+       CASE WHEN w.meantemp BETWEEN -10 AND 60 THEN d.meantemp - w.meantemp END AS diff_meantemp,
+       CASE WHEN w.humidity BETWEEN 0 AND 100 THEN d.humidity - w.humidity END AS diff_humidity,
+       CASE WHEN w.wind_speed BETWEEN 0 AND 180 THEN d.wind_speed - w.wind_speed END AS diff_wind_speed,
+       CASE WHEN w.meanpressure BETWEEN 900 AND 1100 THEN d.meanpressure - w.meanpressure END AS diff_meanpressure
+FROM daily d JOIN winners w ON d.station_id = w.station_id AND d.date = w.ts
+WHERE w.ts = date_trunc('day', w.ts)
+"""
+
+SILVER_CELL_PROVENANCE_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER},
+o AS (
+  SELECT n.station_id, n.date, n.batch_id, n.source_row,
+    CASE WHEN n.meantemp IS NOT NULL THEN 'observed' WHEN t_py IS NOT NULL AND t_ny IS NOT NULL THEN 'interpolated' ELSE 'edge' END AS o_t,
+    CASE WHEN n.humidity IS NOT NULL THEN 'observed' WHEN h_py IS NOT NULL AND h_ny IS NOT NULL THEN 'interpolated' ELSE 'edge' END AS o_h,
+    CASE WHEN n.wind_speed IS NOT NULL THEN 'observed' WHEN w_py IS NOT NULL AND w_ny IS NOT NULL THEN 'interpolated' ELSE 'edge' END AS o_w,
+    CASE WHEN n.meanpressure IS NOT NULL THEN 'observed' WHEN p_py IS NOT NULL AND p_ny IS NOT NULL THEN 'interpolated' ELSE 'edge' END AS o_p
+  FROM nb n
+),
+j AS (SELECT s.*, o.batch_id, o.source_row, o_t, o_h, o_w, o_p FROM silver s JOIN o USING (station_id, date)),
+u AS (
+  SELECT station_id, date, 'meantemp' AS measure, o_t AS origin, batch_id, source_row, meantemp AS value FROM j
+  UNION ALL SELECT station_id, date, 'humidity', o_h, batch_id, source_row, humidity FROM j
+  UNION ALL SELECT station_id, date, 'wind_speed', o_w, batch_id, source_row, wind_speed FROM j
+  UNION ALL SELECT station_id, date, 'meanpressure', o_p, batch_id, source_row, meanpressure FROM j
+)
+SELECT station_id, date, measure, origin,
+       CASE WHEN origin = 'observed' THEN batch_id END AS batch_id,
+       CASE WHEN origin = 'observed' THEN source_row END AS source_row, value
+FROM u
+"""
+
+CONTRACT_SILVER_REPORT_SQL = f"""
+WITH {_PARSED}, {_WINNERS}, {_SILVER},
+c AS (
+  SELECT *, lag(date) OVER (PARTITION BY station_id ORDER BY date) AS prev,
+         row_number() OVER (PARTITION BY station_id ORDER BY date) AS rn
+  FROM filled
+),
+g AS (
+  SELECT station_id,
+    count(*) FILTER (WHERE date IS NULL) AS d_null,
+    count(*) FILTER (WHERE meantemp IS NULL) AS t_null, count(*) FILTER (WHERE humidity IS NULL) AS h_null,
+    count(*) FILTER (WHERE wind_speed IS NULL) AS w_null, count(*) FILTER (WHERE meanpressure IS NULL) AS p_null,
+    count(*) FILTER (WHERE NOT (meantemp BETWEEN -10 AND 60)) AS t_rng,
+    count(*) FILTER (WHERE NOT (humidity BETWEEN 0 AND 100)) AS h_rng,
+    count(*) FILTER (WHERE NOT (wind_speed BETWEEN 0 AND 180)) AS w_rng,
+    count(*) FILTER (WHERE NOT (meanpressure BETWEEN 900 AND 1100)) AS p_rng,
+    count(*) - count(DISTINCT date) AS uniq,
+    count(*) FILTER (WHERE date < prev) AS incr,
+    count(*) FILTER (WHERE rn > 1 AND date IS DISTINCT FROM prev + INTERVAL 1 DAY) AS cont
+  FROM c GROUP BY station_id
+),
+u AS (
+  SELECT station_id, 'not_null' AS "check", 'date' AS column_name, d_null AS v FROM g
+  UNION ALL SELECT station_id, 'not_null', 'meantemp', t_null FROM g
+  UNION ALL SELECT station_id, 'not_null', 'humidity', h_null FROM g
+  UNION ALL SELECT station_id, 'not_null', 'wind_speed', w_null FROM g
+  UNION ALL SELECT station_id, 'not_null', 'meanpressure', p_null FROM g
+  UNION ALL SELECT station_id, 'range', 'meantemp', t_rng FROM g
+  UNION ALL SELECT station_id, 'range', 'humidity', h_rng FROM g
+  UNION ALL SELECT station_id, 'range', 'wind_speed', w_rng FROM g
+  UNION ALL SELECT station_id, 'range', 'meanpressure', p_rng FROM g
+  UNION ALL SELECT station_id, 'unique', 'date', uniq FROM g
+  UNION ALL SELECT station_id, 'increasing', 'date', incr FROM g
+  UNION ALL SELECT station_id, 'continuity', 'date', cont FROM g
+)
+SELECT station_id, "check", column_name, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM u
+"""
+
 SQL_SPECS = {
     "latest_reading_per_day": LATEST_READING_PER_DAY_SQL,
     "silver_series": SILVER_SERIES_SQL,
@@ -603,4 +684,7 @@ SQL_SPECS = {
     "live_hourly_sliding": LIVE_HOURLY_SLIDING_SQL,
     "live_station_sessions": LIVE_STATION_SESSIONS_SQL,
     "layer_rebuild_decision": LAYER_REBUILD_DECISION_SQL,
+    "live_vs_bronze_reconciliation": LIVE_VS_BRONZE_RECONCILIATION_SQL,
+    "silver_cell_provenance": SILVER_CELL_PROVENANCE_SQL,
+    "contract_silver_report": CONTRACT_SILVER_REPORT_SQL,
 }
