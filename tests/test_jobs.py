@@ -114,3 +114,13 @@ def test_identical_inbox_files_match_hashlib(spark, data_root):
             first[d] = (f.file_id, f.batch_id)
     got = {r.file_id: (r.first_file_id, r.same_batch, r.digest) for r in layers.inbox_identical_files(spark, tables).collect()}
     assert got == want
+
+
+def test_span_guard_stops_flagged_stations(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="guard-"), bronze_base=read_table(spark, tables, "bronze_readings"))
+    built = pipeline.build_silver(store, store.bronze(), max_span_days=3650)
+    flagged = {r.station_id for r in built.flagged.collect()}
+    written = {r.station_id for r in built.table.select("station_id").distinct().collect()}
+    assert flagged and not (flagged & written)
+    assert built.table.groupBy("station_id").count().agg(F.max("count")).first()[0] <= 3650

@@ -35,11 +35,15 @@ GOLD_NEXT_DAY = "gold/next_day_temp"
 
 @dataclass
 class SilverBuild:
-    """Result of a silver build: the stored table, the full report and rejected series."""
+    """Result of a silver build: the stored table, the full report and rejected series.
+
+    ``flagged`` lists the series the span guard stopped (None when it is off).
+    """
 
     table: DataFrame
     report: DataFrame
     rejected: DataFrame
+    flagged: DataFrame | None = None
 
 
 @dataclass
@@ -89,7 +93,12 @@ def build_silver(
     rejected = failing_units(report, keys)
     passing = candidate.join(rejected, list(keys), "left_anti")
     store.publish_table("silver", passing, touched_keys=touched_keys)
-    return SilverBuild(table=store.table("silver"), report=report, rejected=rejected)
+    flagged = None
+    if max_span_days is not None:
+        from wxlayers.operators.history import span_guard
+
+        flagged = span_guard(bronze, max_days=max_span_days, keys=keys)
+    return SilverBuild(table=store.table("silver"), report=report, rejected=rejected, flagged=flagged)
 
 
 def build_gold_next_day(
