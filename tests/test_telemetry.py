@@ -65,7 +65,7 @@ def test_alerts_once_per_reading_and_measure(spark):
 def test_streams_resume_after_restart(spark):
     import tempfile
 
-    from wxlayers.streaming.telemetry_stream import run_view
+    from wxlayers.streaming.telemetry_stream import compact_view, run_view
 
     rows = [
         (1, 7, _m(0), _m(1), 10.0),
@@ -79,6 +79,7 @@ def test_streams_resume_after_restart(spark):
     feed.where("received_at < timestamp_ntz'2025-10-02 02:00:00'").coalesce(1).write.parquet(f"{landing}/a")
     for view in ("dedup", "daily_means", "latest_state", "alerts"):
         run_view(spark, view, f"{landing}/*", work)
+        compact_view(spark, view, work)
     feed.where("received_at >= timestamp_ntz'2025-10-02 02:00:00'").coalesce(1).write.parquet(f"{landing}/b")
     batch = {
         "dedup": telemetry.dedup_messages(feed),

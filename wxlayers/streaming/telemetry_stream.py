@@ -21,7 +21,7 @@ from wxlayers.config import LIVE_MEASURES
 from wxlayers.operators import telemetry
 from wxlayers.session import new_run_dir
 from wxlayers.sources.tables import SCHEMAS
-from wxlayers.streaming.changelog import append_changes, current
+from wxlayers.streaming.changelog import append_changes, compact, current
 
 LIVE_SCHEMA = SCHEMAS["live_observations"]
 
@@ -127,6 +127,12 @@ def run_view(
     return current(spark, out, keys, T.StructType(list(schema.fields))).select(*cols)
 
 
+def compact_view(spark: SparkSession, view: str, work_dir: str) -> int | None:
+    """Compact the changelog of one telemetry view so its reads stay bounded."""
+    _, keys, schema = VIEWS[view]
+    return compact(spark, f"{work_dir}/{view}/changes", keys, T.StructType(list(schema.fields)))
+
+
 def _run(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
     return run_view(
         spark, view, tables_dir, new_run_dir(spark, f"live-{view}"), name_glob="live_observations.parquet"
