@@ -50,6 +50,7 @@ QUERIES = {
     "live_vs_bronze_reconciliation": live.live_vs_bronze_reconciliation,
     "silver_cell_provenance": series.silver_cell_provenance,
     "contract_silver_report": series.contract_silver_report,
+    "gold_feature_drift": series.gold_feature_drift,
 }
 TABLES = ["bronze_readings", "stations", "live_observations", "layer_files", "inbox_files", "inbox_lines"]
 
