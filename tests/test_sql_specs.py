@@ -55,6 +55,18 @@ QUERIES = {
 TABLES = ["bronze_readings", "stations", "live_observations", "layer_files", "inbox_files", "inbox_lines"]
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+    "VARCHAR[]": "array<string>",
+}
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -83,7 +95,10 @@ def test_query_matches_sql_specs(spark, data_root, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    rel = con.execute(sql_specs.SQL_SPECS[name])
+    spec = sql_specs.SQL_SPECS[name]
+    types = [DUCK_TO_SPARK.get(str(t), str(t)) for t in con.sql(spec).types]
+    assert types == [f.dataType.simpleString() for f in df.schema.fields]
+    rel = con.execute(spec)
     names = [d[0] for d in rel.description]
     assert names == cols
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
