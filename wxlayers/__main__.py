@@ -1,6 +1,6 @@
 """Run the layer jobs against a store of your own.
 
-    spark-submit -m wxlayers refresh --tables /data/in --root s3://bucket/layers
+    spark-submit --py-files wxlayers.zip wxlayers/__main__.py refresh --tables /data/in --root s3://bucket/layers
     python -m wxlayers audit --tables /data/in --root /data/layers
 
 ``--tables`` holds ``inbox_files.parquet`` and ``inbox_lines.parquet`` (and,
