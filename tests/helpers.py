@@ -6,7 +6,10 @@ STAMP = dt.datetime(2020, 2, 1)
 
 
 def bronze_rows(spark, batches, station=1):
-    """Bronze rows from {batch_id: [(date, meantemp, humidity, wind_speed, meanpressure), ...]}."""
+    """Bronze rows from {batch_id: [(date, meantemp, humidity, wind_speed, meanpressure), ...]}.
+
+    The readings, paths and digests are made up for the tests.
+    """
     rows = []
     for bid, readings in batches.items():
         for i, r in enumerate(readings, 1):

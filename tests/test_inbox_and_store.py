@@ -74,6 +74,7 @@ def test_quarantine_lists_failing_lines(spark):
 def test_ingest_replaces_only_its_batch_and_keeps_ids_as_text(spark):
     files, lines = _inbox(spark)
     root = tempfile.mkdtemp(prefix="store-")
+    # Made-up stored bronze for the test.
     base = spark.createDataFrame(
         [("01", 1, 7, "2019-12-31", 1.0, 1.0, 1.0, 1000.0, "p", "s", None, dt.datetime(2020, 1, 1)),
          ("0123", 1, 7, "2019-12-31", 2.0, 1.0, 1.0, 1000.0, "p", "s", None, dt.datetime(2020, 1, 1))],
@@ -91,6 +92,7 @@ def test_ingest_replaces_only_its_batch_and_keeps_ids_as_text(spark):
 def test_failed_gate_leaves_previous_gold(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = LayerStore(spark, root)
+    # A made-up silver table for the test.
     silver = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, d), float(d), 50.0, 5.0, 1000.0) for d in range(1, 12)],
         "station_id long, date timestamp_ntz, meantemp double, humidity double, wind_speed double, meanpressure double",

@@ -32,6 +32,7 @@ def test_audit_fails_on_a_bad_stored_layer(spark):
     import datetime as dt
 
     store = LayerStore(spark, tempfile.mkdtemp(prefix="audit-"))
+    # A made-up silver table with a missing day.
     silver = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, d), 10.0, 50.0, 5.0, 1000.0) for d in (1, 2, 4)],
         "station_id long, date timestamp_ntz, meantemp double, humidity double, wind_speed double, meanpressure double",

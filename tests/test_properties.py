@@ -11,6 +11,7 @@ from wxlayers.operators.history import written_silver
 
 DAY0 = dt.date(2021, 3, 1)
 
+# Generated readings, made up for the test.
 reading = st.tuples(
     st.integers(min_value=0, max_value=25),  # day offset: gaps and repeats
     st.sampled_from(["01", "02", "10", "2"]),  # batch ids, compared as text

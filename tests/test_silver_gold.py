@@ -11,6 +11,8 @@ from wxlayers.operators.features import next_day_features
 from wxlayers.operators.history import calendar_gaps, cell_provenance, written_silver
 from wxlayers.operators.quality import gold_report, silver_report
 
+# A hand-worked two-batch example, made up for the test: a duplicate across
+# batches, one within a batch, a gap, unsorted rows, bound values and outliers.
 BATCH_01 = [
     ("2020-01-01", 99, 50, 0, 1000),
     ("2020-01-02", 10, 100, 2, 59),
