@@ -149,3 +149,19 @@ def _dates_report(spark, days):
 )
 def test_date_checks(spark, days, want):
     assert _dates_report(spark, days) == want
+
+
+def test_multi_column_series_key(spark):
+    from wxlayers.operators.grid import silver_frame, silver_series_rows
+
+    b = bronze_rows(spark, {"01": BATCH_01, "02": BATCH_02})
+    # The same made-up readings under two sensors of one station.
+    two = b.withColumn("sensor", F.lit("a")).unionByName(b.withColumn("sensor", F.lit("b")))
+    keys = ("station_id", "sensor")
+    silver = silver_series_rows(silver_frame(two, keys=keys), keys=keys)
+    for sensor in ("a", "b"):
+        rows = silver.where(F.col("sensor") == sensor).orderBy("date").collect()
+        got = [(r.meantemp, r.humidity, r.wind_speed, r.meanpressure) for r in rows]
+        assert got == [tuple(float(v) for v in s) for s in SILVER]
+    assert next_day_features(silver, keys=keys).count() == 4
+    assert silver_report(silver, keys=keys).where(~F.col("passed")).count() == 0
