@@ -80,3 +80,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
+
+
+def stream_source(base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming table ``name`` from ``base``.
+
+    A table stored as a folder of files streams from that folder.  A table
+    stored as a single local file streams from its parent folder filtered to
+    its name, since Spark's file stream source watches folders.
+    """
+    import os
+
+    path = table_path(base, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        return base.rstrip("/"), f"{name}.parquet"
+    return path, None

@@ -47,7 +47,13 @@ def current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.Struc
     """The latest change of every key."""
     fields = [f for f in schema.fields if f.name != "_epoch"]
     full = T.StructType(fields + [T.StructField("_epoch", T.LongType())])
-    changes = spark.read.schema(full).parquet(path)
+    try:
+        changes = spark.read.schema(full).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No micro-batch has written yet: the table is empty.
+        return spark.createDataFrame([], T.StructType(fields))
     since = _last_compaction(spark, path)
     if since is not None:
         changes = changes.where(F.col("_epoch") >= since)

@@ -23,7 +23,7 @@ from wxlayers.plans.pipeline import checkpointed
 from wxlayers.session import new_run_dir
 from wxlayers.sources import inbox
 from wxlayers.sources.layers import LayerStore, read_or_empty
-from wxlayers.sources.tables import SCHEMAS, read_table
+from wxlayers.sources.tables import SCHEMAS, read_table, stream_source
 
 APPLIED_SCHEMA = T.StructType(
     [
@@ -105,15 +105,16 @@ def bronze_ingest_stream(
         ingested_at = files.agg(F.max("received_at")).first()[0]
     work = new_run_dir(spark, "bronze_ingest_stream")
     store = LayerStore(spark, f"{work}/layers")
+    source, name_glob = stream_source(tables_dir, "inbox_files")
     q = start_inbox_stream(
         spark,
-        tables_dir,
+        source,
         read_table(spark, tables_dir, "inbox_lines"),
         store,
         f"{work}/checkpoint",
         git_commit_hash,
         ingested_at,
-        name_glob="inbox_files.parquet",
+        name_glob=name_glob,
     )
     q.awaitTermination()
     if q.exception() is not None:

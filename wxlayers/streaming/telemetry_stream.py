@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxlayers.config import LIVE_MEASURES
 from wxlayers.operators import telemetry
 from wxlayers.session import new_run_dir
-from wxlayers.sources.tables import SCHEMAS
+from wxlayers.sources.tables import SCHEMAS, stream_source
 from wxlayers.streaming.changelog import append_changes, compact, current
 
 LIVE_SCHEMA = SCHEMAS["live_observations"]
@@ -134,9 +134,8 @@ def compact_view(spark: SparkSession, view: str, work_dir: str) -> int | None:
 
 
 def _run(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
-    return run_view(
-        spark, view, tables_dir, new_run_dir(spark, f"live-{view}"), name_glob="live_observations.parquet"
-    )
+    source, name_glob = stream_source(tables_dir, "live_observations")
+    return run_view(spark, view, source, new_run_dir(spark, f"live-{view}"), name_glob=name_glob)
 
 
 def live_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
