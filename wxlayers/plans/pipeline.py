@@ -106,16 +106,19 @@ def build_gold_next_day(
 ) -> DataFrame:
     """Read stored silver, derive the next-day table, gate it and publish it.
 
-    Raises ``ContractViolation`` and publishes nothing when any check fails.
+    Raises ``ContractViolation`` and publishes nothing when any check fails:
+    the version is written first but only committed after the gate passes.
     """
     silver = store.table("silver")
     if silver is None:
         raise FileNotFoundError(f"no silver table published under {store.root}")
     if touched_keys is not None:
         silver = silver.join(touched_keys.select(*keys), list(keys), "left_semi")
-    gold = checkpointed(next_day_features(silver, keys=keys))
-    gate(gold_report(gold, keys=keys), "gold next_day_temp")
-    store.publish_table(GOLD_NEXT_DAY, gold, touched_keys=touched_keys)
+    # The staged write is the only materialisation: the gate reads the staged
+    # files in their stored order, and only a passing version is committed.
+    staged = store.stage_table(GOLD_NEXT_DAY, next_day_features(silver, keys=keys), touched_keys=touched_keys)
+    gate(gold_report(store.read_staged(staged, with_position=True), keys=keys, order_cols=["_file", "_row"]), "gold next_day_temp")
+    store.commit_staged(staged)
     return store.table(GOLD_NEXT_DAY)
 
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -47,6 +48,17 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+@dataclass
+class StagedVersion:
+    """A written but not yet current version of a bucketed table."""
+
+    layer: str
+    version: str
+    path: str
+    units: DataFrame
+    schema: T.StructType
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table, or an empty one with ``schema`` when nothing was written yet."""
     try:
@@ -166,6 +178,16 @@ class LayerStore:
         over from the current version, and all other buckets keep their files.
         Rows are written sorted by key and date.
         """
+        staged = self.stage_table(layer, df, touched_keys)
+        self.commit_staged(staged)
+        return staged.version
+
+    def stage_table(self, layer: str, df: DataFrame, touched_keys: DataFrame | None = None) -> "StagedVersion":
+        """Write a new version of ``layer`` without making it current.
+
+        Readers keep the current version until ``commit_staged``; a staged
+        version that is never committed is never read.
+        """
         version = new_version()
         out = f"{self.layer_path(layer)}/version={version}"
         if touched_keys is None:
@@ -194,8 +216,19 @@ class LayerStore:
             .mode("errorifexists")
             .parquet(out)
         )
-        self._commit(layer, units.select(F.col("bucket").alias("unit")), version)
-        return version
+        return StagedVersion(layer, version, out, units.select(F.col("bucket").alias("unit")), df.schema)
+
+    def read_staged(self, staged: "StagedVersion", with_position: bool = False) -> DataFrame:
+        """The rows of a staged version, read back from its files."""
+        full = T.StructType(list(staged.schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        out = self.spark.read.schema(full).parquet(staged.path)
+        if with_position:
+            out = out.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        return out.drop("bucket")
+
+    def commit_staged(self, staged: "StagedVersion") -> None:
+        """Make a staged version current for the buckets it replaces."""
+        self._commit(staged.layer, staged.units, staged.version)
 
     def table(
         self, layer: str, schema: T.StructType | None = None, with_position: bool = False
