@@ -115,9 +115,10 @@ def build_gold_next_day(
     if touched_keys is not None:
         silver = silver.join(touched_keys.select(*keys), list(keys), "left_semi")
     # The staged write is the only materialisation: the gate reads the staged
-    # files in their stored order, and only a passing version is committed.
+    # files, and only a passing version is committed.  Stored row order is
+    # checked by the audit of the stored layers.
     staged = store.stage_table(GOLD_NEXT_DAY, next_day_features(silver, keys=keys), touched_keys=touched_keys)
-    gate(gold_report(store.read_staged(staged, with_position=True), keys=keys, order_cols=["_file", "_row"]), "gold next_day_temp")
+    gate(gold_report(store.read_staged(staged), keys=keys), "gold next_day_temp")
     store.commit_staged(staged)
     return store.table(GOLD_NEXT_DAY)
 
