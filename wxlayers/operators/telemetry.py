@@ -197,7 +197,7 @@ def daily_completeness(readings: DataFrame, slot_minutes: int = 10) -> DataFrame
     )
 
 
-def approx_distinct_readings(live: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_readings(live: DataFrame, lg_k: int = 14) -> DataFrame:
     """Deliveries and an HLL estimate of distinct readings per station and day.
 
     The sketch is merged map-side, so no shuffle carries message ids.  Small
