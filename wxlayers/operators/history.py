@@ -47,7 +47,8 @@ def duplicate_conflicts(bronze: DataFrame, keys: Sequence[str] = STATION_KEYS) -
     g = rows.groupBy(*keys, "ts").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*[F.col(m) for m in MEASURES])).alias("versions"),
-        F.count_distinct("batch_id").alias("batches"),
+        # Few batches send one timestamp: a set avoids a second distinct aggregate.
+        F.size(F.collect_set("batch_id")).alias("batches"),
         F.max_by("batch_id", F.struct("batch_id", "source_row")).alias("winning_batch_id"),
         F.min(t).alias("meantemp_min"),
         F.max(t).alias("meantemp_max"),
