@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from wxlayers.llm.texts import measure_texts
 COUNTED_TOGETHER = 2_000_000
 #: Shingles known to be frequent, at most; they come last in the order.
 FREQUENT = 1 << 19
+#: What comparing two sets costs, in keys stored.
+COMPARISON = 20
 
 
 @dataclass
@@ -58,9 +60,9 @@ class Join:
         """Whether looking a set up by pairs of shingles costs less than scanning the lists of single ones.
 
         With s spare shingles that is (s + 1)(s + 2) / 2 pairs against s + 1
-        lists, each holding the set itself and ``partners`` others.
+        lists, each holding the set itself and ``partners`` others to compare.
         """
-        return self.spare(size) + 2 <= 2 * (1 + self.partners)
+        return self.spare(size) + 2 <= 2 * (1 + COMPARISON * self.partners)
 
     def keys(self, found: np.ndarray) -> tuple[list[int], list[int]]:
         """Keys of which similar sets share at least one, each with the place of its last shingle less those before.
@@ -113,10 +115,11 @@ def count_frequent(docs: DataFrame, join: Join) -> Join:
 
     found = docs.select("text").mapInArrow(count, "hash long, texts long, total long")
     counts = stored(found.groupBy("hash").agg(F.sum("texts").alias("texts"), F.sum("total").alias("total")), "shingles")
-    squares, total = counts.agg(F.sum(F.col("texts").cast("double") * F.col("texts")), F.sum("total")).first()
-    top = counts.where("texts > 2").orderBy(F.desc("texts"), "hash").limit(FREQUENT).select("hash").toPandas()
+    top = counts.where("texts > 2").orderBy(F.desc("texts"), "hash").limit(FREQUENT).toPandas()
     frequent = np.sort(top["hash"].to_numpy(np.int64).view(np.uint64))
-    return Join(join.words, join.percent, frequent, min(8.0, (squares or 0.0) / max(1, total or 0)))
+    scanned = F.when(F.col("texts") <= (int(top["texts"].min()) if len(top) else 2), F.col("texts").cast("double"))
+    squares, total = counts.agg(F.sum(scanned * scanned), F.sum("total")).first()
+    return Join(join.words, join.percent, frequent, (squares or 0.0) / max(1, total or 0))
 
 
 def outline_sets(docs: DataFrame, join: Join) -> DataFrame:
@@ -144,8 +147,31 @@ def set_id(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose sets are similar enough."""
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets that meet under a key can be similar enough.
+
+    Their sizes ``n`` and the places of the first shingle they share limit how
+    much they have in common.
+    """
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    shared = F.least(n - F.col(f"{a}.places"), m - F.col(f"{b}.places"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * shared >= percent * (n + m))
+
+
+def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of rows whose sets are similar enough, by the texts themselves."""
+    pairs = stored(pairs.distinct(), "pairs-of-sets")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    wanted = rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id"))
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+    fields = T.StructType([T.StructField("found_id", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
+
+    def whole(found: list[str]) -> list:
+        sets = [join.shingles(t) for t in found]
+        return [[set_id(s) for s in sets], [s.tobytes() for s in sets]]
+
+    sets = measure_texts(texts, F.struct("row", "set_id").alias("of"), fields, whole)
+    sets = stored(sets.where("of.set_id = found_id").select("of.row", "shingles"), "shingles-of-sets")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -153,12 +179,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for a, b in zip(left, right, strict=True):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             shared = len(a) + len(b) - len(np.union1d(a, b))
-            found.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            found.append(100 * shared >= join.percent * (len(a) + len(b) - shared))
         return pd.Series(found, dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
+    found = pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return stored(found, "links-between-sets")
 
 
 def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -177,28 +204,18 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     named = rows.where("set_id is not null")
     classes = named.groupBy("set_id").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest"))
     classes = stored(classes, "set-classes")
-    first = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = first.select(F.col("row").alias("node"), "n", F.inline(F.arrays_zip("keys", "places")))
-    by_key = Window.partitionBy("keys")
-    met = entries.withColumns({"head": F.min("node").over(by_key), "last": F.max("node").over(by_key)})
-    met = stored(met.where("head < last").drop("last"), "sets-that-meet")
-
-    members = met.select("node").distinct()
-    wanted = first.join(members.withColumnRenamed("node", "row"), "row", "left_semi").select("doc_id").distinct()
-    chosen = docs.join(wanted.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    fields = T.StructType([T.StructField("set_id", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
-
-    def whole(texts: list[str]) -> list:
-        sets = [join.shingles(t) for t in texts]
-        return [[set_id(s) for s in sets], [s.tobytes() for s in sets]]
-
-    sets = measure_texts(chosen, F.lit(0), fields, whole).join(classes, "set_id").join(members, "node", "left_semi")
-    sets = stored(sets.select("node", "shingles"), "shingles-of-sets")
-
-    to_head = met.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirmed(to_head, sets, percent), "links-to-heads")
+    first = stored(rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi"), "distinct-sets")
+    entries = first.select(F.inline(F.arrays_zip("keys", "places")), "n", F.col("row").alias("node"))
+    entries = entries.select(F.col("keys").alias("key"), F.struct("node", "n", "places").alias("set"))
+    by_key = Window.partitionBy("key")
+    met = entries.withColumns({"head": F.min("set").over(by_key), "last": F.max("set.node").over(by_key)})
+    met = stored(met.where("head.node < last").drop("last"), "sets-that-meet")
+
+    to_head = met.where((F.col("set.node") != F.col("head.node")) & may_be_similar("set", "head", percent))
+    to_head = to_head.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
+    links = confirmed(to_head, first, docs, join)
     groups = components(links)
-    links = links.unionAll(confirmed(between_groups(met, groups, percent), sets, percent))
+    links = links.unionAll(confirmed(between_groups(met, groups, percent), first, docs, join))
     groups = components(links)
 
     joined = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -210,26 +227,16 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
 
 
 def between_groups(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet under a key but lie in different components, and may still be similar.
-
-    The sizes of the sets and the places of their first shared shingle limit
-    how similar they can be.
-    """
-    entries = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    held = entries.groupBy("keys", "component").agg(F.count("*"))
-    mixed = held.groupBy("keys").count().where("count > 1").select("keys")
-    entries = stored(entries.join(mixed, "keys", "left_semi"), "sets-in-mixed-lists")
-    parts = entries.select("keys", "component").distinct()
-    others = parts.withColumnRenamed("component", "other").join(parts, "keys").where("component < other")
-    a = entries.select("keys", "component", F.struct("node", "n", "places").alias("a"))
-    b = entries.select("keys", F.col("component").alias("other"), F.struct("node", "n", "places").alias("b"))
-    shared = F.least(F.col("a.n") - F.col("a.places"), F.col("b.n") - F.col("b.places"))
-    enough = (100 + percent) * shared >= percent * (F.col("a.n") + F.col("b.n"))
-    near = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    return (
-        others.join(a, ["keys", "component"])
-        .join(b, ["keys", "other"])
-        .where(near & enough)
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
-    )
+    """Pairs of sets that meet under a key, lie in different components and may still be similar."""
+    groups = groups.withColumnRenamed("component", "known")
+    entries = met.join(groups, F.col("set.node") == F.col("node"), "left")
+    entries = entries.select("key", "set", F.coalesce("known", "set.node").alias("component"))
+    mixed = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("low < high").select("key")
+    entries = stored(entries.join(mixed, "key", "left_semi"), "sets-in-mixed-lists")
+    parts = entries.select("key", "component").distinct()
+    parts = parts.join(parts.withColumnRenamed("component", "other"), "key").where("component < other")
+    a = entries.withColumnRenamed("set", "a")
+    b = entries.select("key", F.col("component").alias("other"), F.col("set").alias("b"))
+    pairs = parts.join(a, ["key", "component"]).join(b, ["key", "other"]).where(may_be_similar("a", "b", percent))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
