@@ -1,8 +1,8 @@
 """Groups of near-duplicate texts, by an exact Jaccard join over word shingles.
 
-Two texts can only be similar enough if they share a shingle among the first
-few of each, in any fixed order of shingles.  Rare shingles come first in
-that order, so few unrelated texts meet.
+Two texts can only be similar enough if they share a few shingles among the
+first ones of each, in any fixed order of shingles.  Rare shingles come first
+in that order, so few unrelated texts meet.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from wxlayers.llm.texts import measure_texts
 COUNTED_TOGETHER = 2_000_000
 #: Shingles known to be frequent, at most; they come last in the order.
 FREQUENT = 1 << 19
+#: Single shingles that similar sets share among their first ones, at least.
+SHARED = 3
 #: What comparing two sets costs, in keys stored.
 COMPARISON = 20
 
@@ -65,25 +67,27 @@ class Join:
         return self.spare(size) + 2 <= 2 * (1 + COMPARISON * self.partners)
 
     def keys(self, found: np.ndarray) -> tuple[list[int], list[int]]:
-        """Keys of which similar sets share at least one, each with the place of its last shingle less those before.
+        """Keys under which similar sets meet, each with the place of its last shingle.
 
-        A light set enumerates all pairs among its first shingles.  A heavy one
-        gives single shingles, as does a light one that a heavy one may match.
+        A light set enumerates all pairs among its first shingles, as odd keys:
+        similar light sets share at least one.  A heavy set gives single
+        shingles, as even keys, and so does a light one that a heavy one may
+        match: similar sets share ``SHARED`` of these.
         """
         size, spare = len(found), self.spare(len(found))
         if 100 * size < self.percent * (size + 1):
             return [], []  # only an equal set is similar
         last = self.frequent[np.searchsorted(self.frequent[:-1], found)] == found if len(self.frequent) else found < 0
-        ordered = np.concatenate([found[~last], found[last]])[: spare + 2]
+        ordered = np.concatenate([found[~last], found[last]])[: spare + SHARED]
         keys, places = [], []
-        if self.is_light(size) and size > 1:
-            for second in range(1, len(ordered)):
+        if self.is_light(size):
+            for second in range(1, min(spare + 2, size)):
                 pairs = (ordered[:second] ^ np.uint64(0x94D049BB133111EB)) * np.uint64(3) + ordered[second]
-                keys.append(pairs)
-                places += [second - 1] * second
+                keys.append(pairs | np.uint64(1))
+                places += [second] * second
         if not self.is_light(size * 100 // self.percent):
-            keys.append(ordered[: spare + 1])
-            places += range(len(ordered[: spare + 1]))
+            keys.append(ordered & ~np.uint64(1))
+            places += range(len(ordered))
         return np.concatenate(keys).view(np.int64).tolist(), places
 
 
@@ -147,20 +151,15 @@ def set_id(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
-def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two sets that meet under a key can be similar enough.
-
-    Their sizes ``n`` and the places of the first shingle they share limit how
-    much they have in common.
-    """
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    shared = F.least(n - F.col(f"{a}.places"), m - F.col(f"{b}.places"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * shared >= percent * (n + m))
+def sharing_enough(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) that meet under a key for two shingles, or under enough keys for single ones."""
+    weight = F.when(F.col("key") % 2 == 0, 1).otherwise(SHARED)
+    return pairs.groupBy("a", "b").agg(F.sum(weight).alias("shared")).where(F.col("shared") >= SHARED).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of rows whose sets are similar enough, by the texts themselves."""
-    pairs = stored(pairs.distinct(), "pairs-of-sets")
+    """Those ``pairs`` (a, b) of rows, meeting under a ``key``, whose sets are similar enough by the texts themselves."""
+    pairs = stored(sharing_enough(pairs), "pairs-of-sets")
     members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id"))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
@@ -206,13 +205,12 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     classes = stored(classes, "set-classes")
     first = stored(rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi"), "distinct-sets")
     entries = first.select(F.inline(F.arrays_zip("keys", "places")), "n", F.col("row").alias("node"))
-    entries = entries.select(F.col("keys").alias("key"), F.struct("node", "n", "places").alias("set"))
+    entries = entries.withColumnsRenamed({"keys": "key", "places": "place"})
     by_key = Window.partitionBy("key")
-    met = entries.withColumns({"head": F.min("set").over(by_key), "last": F.max("set.node").over(by_key)})
-    met = stored(met.where("head.node < last").drop("last"), "sets-that-meet")
+    met = entries.withColumns({"head": F.min("node").over(by_key), "last": F.max("node").over(by_key)})
+    met = stored(met.where("head < last").drop("last"), "sets-that-meet")
 
-    to_head = met.where((F.col("set.node") != F.col("head.node")) & may_be_similar("set", "head", percent))
-    to_head = to_head.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
+    to_head = met.where("node <> head").select("key", F.col("head").alias("a"), F.col("node").alias("b"))
     links = confirmed(to_head, first, docs, join)
     groups = components(links)
     links = links.unionAll(confirmed(between_groups(met, groups, percent), first, docs, join))
@@ -227,16 +225,21 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
 
 
 def between_groups(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet under a key, lie in different components and may still be similar."""
-    groups = groups.withColumnRenamed("component", "known")
-    entries = met.join(groups, F.col("set.node") == F.col("node"), "left")
-    entries = entries.select("key", "set", F.coalesce("known", "set.node").alias("component"))
+    """Pairs of sets that meet under a key, lie in different components and may still be similar.
+
+    The sizes of two sets and the places of a shingle they share limit how much
+    they have in common: no more than the shingles shared before, and what
+    follows in either.  The first ``SHARED`` keys of similar sets pass.
+    """
+    entries = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low < high").select("key")
-    entries = stored(entries.join(mixed, "key", "left_semi"), "sets-in-mixed-lists")
+    entries = entries.join(mixed.where("low < high").select("key"), "key", "left_semi")
+    entries = stored(entries.select("key", "component", "node", "n", "place"), "sets-in-mixed-lists")
     parts = entries.select("key", "component").distinct()
     parts = parts.join(parts.withColumnRenamed("component", "other"), "key").where("component < other")
-    a = entries.withColumnRenamed("set", "a")
-    b = entries.select("key", F.col("component").alias("other"), F.col("set").alias("b"))
-    pairs = parts.join(a, ["key", "component"]).join(b, ["key", "other"]).where(may_be_similar("a", "b", percent))
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at"})
+    b = entries.withColumnsRenamed({"component": "other", "node": "b"})
+    most = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + SHARED - 1
+    alike = 100 * F.least("size", "n") >= percent * F.greatest("size", "n")
+    enough = (100 + percent) * most >= percent * (F.col("size") + F.col("n"))
+    return parts.join(a, ["key", "component"]).join(b, ["key", "other"]).where(alike & enough).select("key", "a", "b")
