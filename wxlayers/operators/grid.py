@@ -49,7 +49,7 @@ def on_grid_rows(
     joined back by key (one row per series, broadcast by adaptive execution
     when small), so off-grid rows are filtered before any ordering and the
     ordered window holds at most one row per grid day, however many sub-daily
-    timestamps a busy station sends.
+    timestamps a busy station sends.  Without keys all rows are one series.
     """
     ts = F.col(time_col)
     bounds = winners.groupBy(*keys).agg(F.min(ts).alias("grid_start"), F.max(ts).alias("_end"))
@@ -60,7 +60,7 @@ def on_grid_rows(
         _time_of_day(end) < _time_of_day(start), 1
     ).otherwise(0)
     on_grid = (
-        winners.join(bounds, list(keys))
+        (winners.join(bounds, list(keys)) if keys else winners.join(F.broadcast(bounds)))
         .where(_time_of_day(ts) == _time_of_day(start))
         .withColumns(
             {

@@ -11,7 +11,7 @@ date order otherwise).  ``gate`` raises when any row failed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +88,13 @@ def contract_report(
     contract: Contract,
     unit: Sequence[str],
     order_cols: Sequence[str] | None = None,
+    stored_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Evaluate ``contract`` per ``unit`` group into report rows.
 
+    The ``columns`` check compares ``stored_columns``, those of the table's own
+    files, with the contract; by default the columns of ``df``.
+
     ``order_cols`` gives the row order the ``increasing`` and ``continuity``
     checks follow within a unit; by default the order is by date.
     """
@@ -129,6 +133,9 @@ def contract_report(
         terms.append(("increasing", "date", _count_if(F.col("date") < F.col("_prev_date"))))
         step = F.timestamp_add("DAY", F.lit(1), F.col("_prev_date"))
         terms.append(("continuity", "date", _count_if((F.col("_pos") > 1) & ~F.col("date").eqNullSafe(step))))
+    if stored_columns is not None:
+        missing_cols = [c for c in contract.columns if c not in stored_columns]
+        extra_cols = [c for c in stored_columns if c not in contract.columns and c not in unit]
     columns_violations = len(missing_cols) + len(extra_cols)
     terms.append(("columns", "*", F.lit(columns_violations).cast("long")))
     agg = source.groupBy(*unit).agg(*[t[2].alias(f"_v{i}") for i, t in enumerate(terms)])
@@ -141,9 +148,25 @@ def contract_report(
     return agg.select(*unit, F.inline(rows)).withColumn("passed", F.col("violations") == 0)
 
 
-def bronze_report(bronze: DataFrame) -> DataFrame:
-    """Bronze contract per ``batch_id``: presence, coercible dates and the columns rule."""
-    return contract_report(bronze, BRONZE_CONTRACT, unit=["batch_id"])
+def bronze_report(
+    bronze: DataFrame, stored_columns: Sequence[str] | None = None, keys: Sequence[str] = ("station_id",)
+) -> DataFrame:
+    """Bronze contract per ``batch_id``: presence, coercible dates and the columns rule.
+
+    A station is only required when it is one of the series ``keys``.
+    """
+    needed = tuple(c for c in BRONZE_CONTRACT.not_null if c != "station_id" or c in keys)
+    return contract_report(
+        bronze, replace(BRONZE_CONTRACT, not_null=needed), unit=["batch_id"], stored_columns=stored_columns
+    )
+
+
+def require_columns(columns: Sequence[str], contract: Contract, keys: Sequence[str] = ("station_id",)) -> None:
+    """Raise ``ContractViolation`` unless a table has exactly the contract's columns and the series ``keys``."""
+    wanted = {*(c for c in contract.columns if c != "station_id"), *keys}
+    missing, extra = sorted(wanted - set(columns)), sorted(set(columns) - wanted)
+    if missing or extra:
+        raise ContractViolation(f"{contract.name} columns: missing {missing}, unexpected {extra}")
 
 
 def silver_report(

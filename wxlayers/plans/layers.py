@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlayers.config import MEASURES
+from wxlayers.config import BRONZE_SCHEMA, MEASURES
 from wxlayers.functions.measures import same_values
 from wxlayers.operators import models, profile
 from wxlayers.operators.features import next_day_features
@@ -190,7 +190,10 @@ def bronze_ingest(
     files, lines = _inbox(spark, tables_dir)
     store = _store(spark, tables_dir, "bronze_ingest", with_base=False)
     pipeline.ingest_inbox(store, files, lines, git_commit_hash, _ingested_at(files, ingested_at))
-    return store.bronze()
+    try:
+        return store.bronze()
+    except FileNotFoundError:  # every file was rejected
+        return spark.createDataFrame([], BRONZE_SCHEMA)
 
 
 # -- silver and gold -----------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,14 @@ from wxlayers.config import STATION_KEYS
 from wxlayers.operators.features import next_day_features
 from wxlayers.operators.grid import silver_frame, silver_series_rows
 from wxlayers.operators.quality import (
+    GOLD_NEXT_DAY_CONTRACT,
+    SILVER_CONTRACT,
     ContractViolation,
     bronze_report,
     failing_units,
     gate,
     gold_report,
+    require_columns,
     silver_report,
 )
 from wxlayers.session import shared_dir
@@ -82,16 +86,23 @@ def build_silver(
     """Build, validate and publish silver; series that fail the contract are left out.
 
     With ``touched_keys`` only those series are rebuilt and merged into the
-    stored table (a series that no longer passes loses its rows).
+    stored table (a series that no longer passes loses its rows).  The report
+    is stored in full.  Without ``keys`` there is one series, and a failure
+    raises ``ContractViolation``.
     """
     if touched_keys is not None:
         bronze = bronze.join(touched_keys.select(*keys), list(keys), "left_semi")
     candidate = checkpointed(
         silver_candidate(bronze, keys=keys, truncate_to_day=truncate_to_day, max_span_days=max_span_days)
     )
-    report = checkpointed(silver_report(candidate, keys=keys))
+    require_columns(candidate.columns, SILVER_CONTRACT, keys)
+    report = store.spark.read.parquet(store.write_output("silver-report", silver_report(candidate, keys=keys)))
     rejected = failing_units(report, keys)
-    passing = candidate.join(rejected, list(keys), "left_anti")
+    if keys:
+        passing = candidate.join(rejected, list(keys), "left_anti")
+    else:
+        gate(report, "silver")
+        passing = candidate
     store.publish_table("silver", passing, touched_keys=touched_keys)
     flagged = None
     if max_span_days is not None:
@@ -107,7 +118,8 @@ def build_gold_next_day(
     """Read stored silver, derive the next-day table, gate it and publish it.
 
     Raises ``ContractViolation`` and publishes nothing when any check fails:
-    the version is written first but only committed after the gate passes.
+    the version is written first but only committed after the gate passes.  The
+    report is stored in full either way.
     """
     silver = store.table("silver")
     if silver is None:
@@ -118,7 +130,12 @@ def build_gold_next_day(
     # files, and only a passing version is committed.  Stored row order is
     # checked by the audit of the stored layers.
     staged = store.stage_table(GOLD_NEXT_DAY, next_day_features(silver, keys=keys), touched_keys=touched_keys)
-    gate(gold_report(store.read_staged(staged), keys=keys), "gold next_day_temp")
+    rows = store.read_staged(staged)
+    require_columns(store.stored_schema(GOLD_NEXT_DAY, staged.version).names, GOLD_NEXT_DAY_CONTRACT, keys)
+    report = store.spark.read.parquet(store.write_output("gold-report", gold_report(rows, keys=keys)))
+    if touched_keys is None and rows.isEmpty():
+        raise ContractViolation("gold next_day_temp has no rows, so its dates are not continuous")
+    gate(report, "gold next_day_temp")
     store.commit_staged(staged)
     return store.table(GOLD_NEXT_DAY)
 
@@ -129,21 +146,24 @@ def ingest_inbox(
     lines: DataFrame,
     git_commit_hash: str | None = None,
     ingested_at: _dt.datetime | None = None,
+    keys: Sequence[str] = STATION_KEYS,
 ) -> IngestResult:
     """Validate every inbox file and publish the winning accepted file of each batch id.
 
     Rejected files write nothing.  A header-only accepted file empties its
-    batch.  The returned validation has one row per file with its reason.
+    batch.  The returned validation has one row per file with its reason, and is
+    stored.
     """
     if ingested_at is None:
         ingested_at = _dt.datetime.now()
     # Parse every line once; verdicts and bronze rows both read the parsed lines.
     heads = checkpointed(inbox.headers(files, lines))
     parsed = checkpointed(inbox.data_lines(files, lines, heads))
-    validation = checkpointed(inbox.validate_files(files, lines, heads, parsed))
+    verdicts = store.write_output("inbox-validation", inbox.validate_files(files, lines, heads, parsed))
+    validation = store.spark.read.parquet(verdicts)
     chosen = inbox.winning_files(validation)
     rows = checkpointed(inbox.bronze_rows(files, lines, chosen, git_commit_hash, ingested_at, parsed))
-    gate(bronze_report(rows), "inbox batches")
+    gate(bronze_report(rows, keys=keys), "inbox batches")
     published = chosen.join(validation.select("file_id", "station_id", "data_rows"), "file_id")
     store.publish_bronze(rows, chosen.select("batch_id"))
     return IngestResult(validation=validation, published=published)
@@ -157,16 +177,19 @@ def audit_layers(store: LayerStore, keys: Sequence[str] = STATION_KEYS) -> DataF
     """
     parts = []
     unit_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    bronze = store.bronze()
-    parts.append(
-        bronze_report(bronze).select(F.lit("bronze").alias("layer"), F.col("batch_id").alias("unit"), "check", "column_name", "violations", "passed")
-    )
+    with suppress(FileNotFoundError):
+        bronze = bronze_report(store.bronze(), keys=keys)
+        parts.append(bronze.select(F.lit("bronze").alias("layer"), F.col("batch_id").alias("unit"), "check", "column_name", "violations", "passed"))
     for layer, name, fn in (("silver", "silver", silver_report), ("gold", GOLD_NEXT_DAY, gold_report)):
         table = store.table(name, with_position=True)
         if table is None:
             continue
+        contract = SILVER_CONTRACT if layer == "silver" else GOLD_NEXT_DAY_CONTRACT
+        require_columns([c for c in table.columns if not c.startswith("_")], contract, keys)
         rep = fn(table, keys=keys, order_cols=["_file", "_row"])
         parts.append(rep.select(F.lit(layer).alias("layer"), unit_text.alias("unit"), "check", "column_name", "violations", "passed"))
+    if not parts:
+        raise FileNotFoundError(f"no layer published under {store.root}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -189,7 +212,7 @@ def refresh(
     then raises ``ContractViolation``.  Returns the stored gold table and the
     stored audit report.
     """
-    ingest_inbox(store, files, lines, git_commit_hash, ingested_at)
+    ingest_inbox(store, files, lines, git_commit_hash, ingested_at, keys)
     build_silver(store, store.bronze(), keys=keys)
     gold = build_gold_next_day(store, keys=keys)
     report = run_audit(store, keys=keys, fail_on_violation=fail_on_audit)

@@ -120,15 +120,5 @@ def persistence_baseline_error(spark: SparkSession, tables_dir: str) -> DataFram
 
 def gold_feature_drift(spark: SparkSession, tables_dir: str, recent_days: int = 30) -> DataFrame:
     """Recent against earlier distribution of every gold column, to catch drift before retraining."""
-    return climate.feature_drift(gold_view(spark, tables_dir), recent_days=recent_days)
-
-
-def silver_as_of_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = _dt.datetime(2024, 1, 1)) -> DataFrame:
-    """Silver exactly as it would have been built from batches ingested up to ``as_of``."""
-    bronze = _bronze(spark, tables_dir).where(F.col("ingested_at") <= F.lit(as_of))
-    return history.written_silver(bronze)
-
-
-def silver_frame_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full silver frame with provenance columns, for inspection."""
-    return silver_frame(_bronze(spark, tables_dir), with_origin=True)
+    latest = _bronze(spark, tables_dir).agg(F.max("ingested_at")).first()[0]
+    return climate.feature_drift(gold_view(spark, tables_dir), latest, recent_days=recent_days)

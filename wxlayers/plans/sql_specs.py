@@ -646,27 +646,28 @@ SELECT station_id, "check", column_name, CAST(v AS BIGINT) AS violations, v = 0
 
 GOLD_FEATURE_DRIFT_SQL = f"""
 WITH {_PARSED}, {_WINNERS}, {_SILVER}, {_GOLD},
+latest AS (SELECT max(ingested_at) AS as_of FROM bronze_readings),
 cells AS (
-  SELECT 'meantemp_today' AS feature, meantemp_today AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meantemp_lag_1' AS feature, meantemp_lag_1 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meantemp_lag_7' AS feature, meantemp_lag_7 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meantemp_roll_7' AS feature, meantemp_roll_7 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'humidity_today' AS feature, humidity_today AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'humidity_lag_1' AS feature, humidity_lag_1 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'humidity_roll_7' AS feature, humidity_roll_7 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meanpressure_today' AS feature, meanpressure_today AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meanpressure_lag_1' AS feature, meanpressure_lag_1 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'meanpressure_roll_7' AS feature, meanpressure_roll_7 AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
-  UNION ALL SELECT 'target' AS feature, target AS value, date > (SELECT max(date) FROM gold) - INTERVAL 30 DAY AS recent FROM gold
+  SELECT 'meantemp_today' AS feature, meantemp_today AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meantemp_lag_1' AS feature, meantemp_lag_1 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meantemp_lag_7' AS feature, meantemp_lag_7 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meantemp_roll_7' AS feature, meantemp_roll_7 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'humidity_today' AS feature, humidity_today AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'humidity_lag_1' AS feature, humidity_lag_1 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'humidity_roll_7' AS feature, humidity_roll_7 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meanpressure_today' AS feature, meanpressure_today AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meanpressure_lag_1' AS feature, meanpressure_lag_1 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'meanpressure_roll_7' AS feature, meanpressure_roll_7 AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
+  UNION ALL SELECT 'target' AS feature, target AS value, date > as_of - INTERVAL 30 DAY AND date <= as_of AS recent, date > as_of AS later FROM gold, latest
 ),
 g AS (
   SELECT feature,
-    count(value) FILTER (WHERE NOT recent) AS ref_rows, count(value) FILTER (WHERE recent) AS recent_rows,
-    avg(value) FILTER (WHERE NOT recent) AS ref_mean, stddev_pop(value) FILTER (WHERE NOT recent) AS ref_std,
+    count(value) FILTER (WHERE NOT recent AND NOT later) AS ref_rows, count(value) FILTER (WHERE recent) AS recent_rows, count(*) FILTER (WHERE later) AS later_rows,
+    avg(value) FILTER (WHERE NOT recent AND NOT later) AS ref_mean, stddev_pop(value) FILTER (WHERE NOT recent AND NOT later) AS ref_std,
     avg(value) FILTER (WHERE recent) AS recent_mean, stddev_pop(value) FILTER (WHERE recent) AS recent_std
   FROM cells GROUP BY feature
 )
-SELECT feature, CAST(ref_rows AS BIGINT) AS ref_rows, CAST(recent_rows AS BIGINT) AS recent_rows,
+SELECT feature, CAST(ref_rows AS BIGINT) AS ref_rows, CAST(recent_rows AS BIGINT) AS recent_rows, CAST(later_rows AS BIGINT) AS later_rows,
        ref_mean, ref_std, recent_mean, recent_std,
        CASE WHEN ref_std <> 0 THEN (recent_mean - ref_mean) / ref_std END AS shift
 FROM g

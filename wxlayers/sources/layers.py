@@ -21,7 +21,9 @@ brings a bounded number of manifest rows to the driver; bronze, whose units
 grow with the data, is resolved with a distributed semi-join instead.
 
 An optional ``bronze_base`` DataFrame is the bronze stored before this store
-existed: its batches count as current until a batch id is published here.
+existed: its batches count as current until a batch id is published here.  A
+store that was once published to with such a base refuses to read bronze
+without it; ``adopt_bronze`` copies the base into the store instead.
 """
 
 from __future__ import annotations
@@ -48,6 +50,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+#: Manifest entry of a store whose bronze is incomplete without its base.
+BASE = "bronze_base"
+
+
 @dataclass
 class StagedVersion:
     """A written but not yet current version of a bucketed table."""
@@ -91,6 +97,11 @@ class LayerStore:
         self.bronze_base = bronze_base
         self.keys = tuple(keys)
 
+    def adopt_bronze(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the first bronze version, unless bronze was published before."""
+        if not self._published("bronze"):
+            self.publish_bronze(rows, rows.select("batch_id").distinct())
+
     # -- manifest ---------------------------------------------------------
     @property
     def manifest_path(self) -> str:
@@ -112,6 +123,8 @@ class LayerStore:
             F.localtimestamp().alias("published_at"),
         ).distinct()
         entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        if self.bronze_base is not None and layer != BASE and not self._published(BASE):
+            self._commit(BASE, self.spark.range(1).select(F.lit("needed").alias("unit")), version)
 
     def layer_path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -139,13 +152,19 @@ class LayerStore:
         return version
 
     def bronze(self, with_position: bool = False) -> DataFrame:
-        """The current bronze rows: stored batches plus base batches not replaced."""
+        """The current bronze rows: stored batches plus base batches not replaced.
+
+        Raises ``FileNotFoundError`` when there is no bronze at all, or when the
+        base that the store was built on is not given.
+        """
+        if self.bronze_base is None and self._published(BASE):
+            raise FileNotFoundError(f"{self.root} was built on a bronze base; open it with the same base")
         schema = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("version", T.StringType())])
         base_cols = [c.name for c in BRONZE_SCHEMA.fields]
         positions = ["_file", "_row"] if with_position else []
         if not self._published("bronze"):
             if self.bronze_base is None:
-                return self.spark.createDataFrame([], BRONZE_SCHEMA)
+                raise FileNotFoundError(f"no bronze published under {self.root}")
             base = self.bronze_base
             if with_position:
                 base = base.withColumns({"_file": F.lit(None).cast("string"), "_row": F.lit(None).cast("long")})
@@ -168,7 +187,7 @@ class LayerStore:
     # -- bucketed tables (silver, gold) -------------------------------------
     def bucket_of(self) -> F.Column:
         """Hash bucket of the series key."""
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.keys) if self.keys else F.lit(0), F.lit(self.buckets)).cast("int")
 
     def publish_table(self, layer: str, df: DataFrame, touched_keys: DataFrame | None = None) -> str:
         """Publish ``df`` as the new content of ``layer``.
@@ -234,11 +253,11 @@ class LayerStore:
         self, layer: str, schema: T.StructType | None = None, with_position: bool = False
     ) -> DataFrame | None:
         """Current content of a bucketed table, or None when never published."""
-        if schema is None:
-            schema = GOLD_SCHEMA if layer.startswith("gold") else SILVER_SCHEMA
         entries = self.current_units(layer).collect()  # at most `buckets` rows
         if not entries:
             return None
+        if schema is None:
+            schema = self.stored_schema(layer, max(e["version"] for e in entries))
         by_version: dict[str, list[int]] = {}
         for e in entries:
             by_version.setdefault(e["version"], []).append(int(e["unit"]))
@@ -259,6 +278,14 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
+    def stored_schema(self, layer: str, version: str) -> T.StructType:
+        """Columns of a bucketed table's version as its files hold them; the standard ones if it has no rows."""
+        try:
+            found = self.spark.read.parquet(f"{self.layer_path(layer)}/version={version}").drop("bucket").schema
+        except AnalysisException:
+            return GOLD_SCHEMA if layer.startswith("gold") else SILVER_SCHEMA
+        return found
+
     # -- plain outputs ------------------------------------------------------
     def write_output(self, name: str, df: DataFrame) -> str:
         """Write a report or side table under a fresh version folder; returns its path."""
