@@ -120,10 +120,10 @@ def test_stream_restart_equals_batch(spark):
     stamp = dt.datetime(2026, 1, 9)
     src = f"{landing}/drop"
     files.where("file_id <= 4").coalesce(1).write.parquet(f"{src}/part1")
-    q = start_inbox_stream(spark, f"{src}/*", lines, store, f"{work}/cp", "abc", stamp)
+    q = start_inbox_stream(spark, f"{src}/*", lambda: lines, store, f"{work}/cp", "abc", stamp)
     q.awaitTermination()
     files.where("file_id > 4").coalesce(1).write.parquet(f"{src}/part2")
-    q = start_inbox_stream(spark, f"{src}/*", lines, store, f"{work}/cp", "abc", stamp)
+    q = start_inbox_stream(spark, f"{src}/*", lambda: lines, store, f"{work}/cp", "abc", stamp)
     q.awaitTermination()
     streamed = sorted(tuple(r) for r in store.bronze().collect())
     batch_store = LayerStore(spark, tempfile.mkdtemp(prefix="store-"))

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from wxlayers.config import LIMITS, MEASURES, STATION_KEYS
 from wxlayers.functions.measures import mask_out_of_range
-from wxlayers.operators.readings import parse_dates, winning_rows
-
+from wxlayers.operators.readings import join_series, parse_dates, winning_rows
 
 
 def _time_of_day(c: Column) -> Column:
@@ -60,7 +59,7 @@ def on_grid_rows(
         _time_of_day(end) < _time_of_day(start), 1
     ).otherwise(0)
     on_grid = (
-        (winners.join(bounds, list(keys)) if keys else winners.join(F.broadcast(bounds)))
+        (join_series(winners, bounds, keys) if keys else winners.join(F.broadcast(bounds)))
         .where(_time_of_day(ts) == _time_of_day(start))
         .withColumns(
             {
@@ -209,3 +208,9 @@ def silver_frame(
 def silver_series_rows(frame: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
     """Trim a silver frame to the silver layout: keys, date and the four measures."""
     return frame.select(*keys, "date", *MEASURES)
+
+
+def series_of_days(days: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
+    """Silver rows from ``days``, which hold one row per series and ``ts``: missing days added, cells masked and filled."""
+    grid = mask_values(align_to_grid(days, keys=keys, carry=()))
+    return silver_series_rows(interpolate(grid, keys=keys), keys=keys)

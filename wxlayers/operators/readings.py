@@ -11,6 +11,7 @@ still spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,19 @@ from wxlayers.functions.dates import parse_iso_timestamp
 from wxlayers.functions.measures import nan_to_null
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables by their series key.
+
+    The first key column is never NULL; in the others NULL is a value of its
+    own, as for readings whose sensor is not named.
+    """
+    first, *others = keys
+    renamed = right.withColumnsRenamed({k: f"_series_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_series_{k}")) for k in others]
+    joined = left.join(renamed, reduce(lambda a, b: a & b, same, F.col(first) == F.col(f"_series_{first}")), how)
+    return joined.drop(*[f"_series_{k}" for k in keys])
+
+
 def parse_dates(bronze: DataFrame, time_col: str = "ts", truncate_to_day: bool = False) -> DataFrame:
     """Add the parsed ``date`` as ``time_col`` and drop rows whose date does not parse."""
     ts = parse_iso_timestamp("date")

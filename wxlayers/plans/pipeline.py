@@ -30,6 +30,7 @@ from wxlayers.operators.quality import (
     require_columns,
     silver_report,
 )
+from wxlayers.operators.readings import join_series
 from wxlayers.session import shared_dir
 from wxlayers.sources import inbox
 from wxlayers.sources.layers import LayerStore
@@ -91,25 +92,34 @@ def build_silver(
     raises ``ContractViolation``.
     """
     if touched_keys is not None:
-        bronze = bronze.join(touched_keys.select(*keys), list(keys), "left_semi")
-    candidate = checkpointed(
-        silver_candidate(bronze, keys=keys, truncate_to_day=truncate_to_day, max_span_days=max_span_days)
-    )
+        bronze = join_series(bronze, touched_keys.select(*keys), keys, "left_semi")
+    candidate = silver_candidate(bronze, keys=keys, truncate_to_day=truncate_to_day, max_span_days=max_span_days)
+    built = store_silver(store, candidate, keys, touched_keys)
+    if max_span_days is not None:
+        from wxlayers.operators.history import span_guard
+
+        built.flagged = span_guard(bronze, max_days=max_span_days, keys=keys)
+    return built
+
+
+def store_silver(
+    store: LayerStore,
+    candidate: DataFrame,
+    keys: Sequence[str] = STATION_KEYS,
+    touched_keys: DataFrame | None = None,
+) -> SilverBuild:
+    """Validate candidate silver rows and publish the series that pass, as ``build_silver`` does."""
+    candidate = checkpointed(candidate)
     require_columns(candidate.columns, SILVER_CONTRACT, keys)
     report = store.spark.read.parquet(store.write_output("silver-report", silver_report(candidate, keys=keys)))
     rejected = failing_units(report, keys)
     if keys:
-        passing = candidate.join(rejected, list(keys), "left_anti")
+        passing = join_series(candidate, rejected, keys, "left_anti")
     else:
         gate(report, "silver")
         passing = candidate
     store.publish_table("silver", passing, touched_keys=touched_keys)
-    flagged = None
-    if max_span_days is not None:
-        from wxlayers.operators.history import span_guard
-
-        flagged = span_guard(bronze, max_days=max_span_days, keys=keys)
-    return SilverBuild(table=store.table("silver"), report=report, rejected=rejected, flagged=flagged)
+    return SilverBuild(table=store.table("silver"), report=report, rejected=rejected)
 
 
 def build_gold_next_day(
@@ -125,7 +135,7 @@ def build_gold_next_day(
     if silver is None:
         raise FileNotFoundError(f"no silver table published under {store.root}")
     if touched_keys is not None:
-        silver = silver.join(touched_keys.select(*keys), list(keys), "left_semi")
+        silver = join_series(silver, touched_keys.select(*keys), keys, "left_semi")
     # The staged write is the only materialisation: the gate reads the staged
     # files, and only a passing version is committed.  Stored row order is
     # checked by the audit of the stored layers.
@@ -246,4 +256,5 @@ __all__ = [
     "refresh",
     "run_audit",
     "silver_candidate",
+    "store_silver",
 ]

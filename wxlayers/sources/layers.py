@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlayers.config import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, STATION_KEYS
+from wxlayers.operators.readings import join_series
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -217,12 +218,8 @@ class LayerStore:
             kept = self.table(layer, schema=df.schema)
             content = df
             if kept is not None:
-                carried = (
-                    kept.withColumn("bucket", self.bucket_of())
-                    .join(units, "bucket", "left_semi")
-                    .join(touched_keys.select(*self.keys), list(self.keys), "left_anti")
-                    .drop("bucket")
-                )
+                carried = kept.withColumn("bucket", self.bucket_of()).join(units, "bucket", "left_semi").drop("bucket")
+                carried = join_series(carried, touched_keys.select(*self.keys), self.keys, "left_anti")
                 content = df.unionByName(carried)
             content = content.withColumn("bucket", self.bucket_of()).join(units, "bucket", "left_semi").drop("bucket")
         # Range partitioning on (bucket, key) spreads the write over many tasks
@@ -283,7 +280,9 @@ class LayerStore:
         try:
             found = self.spark.read.parquet(f"{self.layer_path(layer)}/version={version}").drop("bucket").schema
         except AnalysisException:
-            return GOLD_SCHEMA if layer.startswith("gold") else SILVER_SCHEMA
+            standard = GOLD_SCHEMA if layer.startswith("gold") else SILVER_SCHEMA
+            named = [T.StructField(k, T.LongType() if k in STATION_KEYS else T.StringType()) for k in self.keys]
+            return T.StructType(named + [f for f in standard.fields if f.name not in STATION_KEYS])
         return found
 
     # -- plain outputs ------------------------------------------------------

@@ -14,6 +14,7 @@ from wxlayers.config import BRONZE_SCHEMA
 
 SCHEMAS: dict[str, T.StructType] = {
     "bronze_readings": BRONZE_SCHEMA,
+    "logger_readings": T.StructType([*BRONZE_SCHEMA.fields, T.StructField("sensor", T.StringType())]),
     "stations": T.StructType(
         [
             T.StructField("station_id", T.LongType()),
@@ -44,6 +45,13 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("line", T.StringType()),
         ]
     ),
+    "typed_lines": T.StructType(
+        [
+            T.StructField("file_id", T.LongType()),
+            T.StructField("line_no", T.IntegerType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
     "live_observations": T.StructType(
         [
             T.StructField("msg_id", T.LongType()),

@@ -13,6 +13,7 @@ reports every file that failed with its reason.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def ingest_micro_batch(
 def start_inbox_stream(
     spark: SparkSession,
     arrivals_source: str,
-    lines: DataFrame,
+    lines: Callable[[], DataFrame],
     store: LayerStore,
     checkpoint: str,
     git_commit_hash: str | None = None,
@@ -77,7 +78,12 @@ def start_inbox_stream(
     available_now: bool = True,
     name_glob: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream over the arrival records landing in folder ``arrivals_source``."""
+    """Start the ingest stream over the arrival records landing in folder ``arrivals_source``.
+
+    ``lines`` opens the table of inbox lines.  It is called for every
+    micro-batch, so lines that landed since the start are found; a file's lines
+    must land before its arrival record.
+    """
     stamp = ingested_at or _dt.datetime.now()
     reader = spark.readStream.schema(SCHEMAS["inbox_files"])
     if files_per_trigger:
@@ -87,7 +93,7 @@ def start_inbox_stream(
     writer = (
         reader.parquet(arrivals_source)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: ingest_micro_batch(df, lines, store, git_commit_hash, stamp))
+        .foreachBatch(lambda df, epoch: ingest_micro_batch(df, lines(), store, git_commit_hash, stamp))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -109,7 +115,7 @@ def bronze_ingest_stream(
     q = start_inbox_stream(
         spark,
         source,
-        read_table(spark, tables_dir, "inbox_lines"),
+        lambda: read_table(spark, tables_dir, "inbox_lines"),
         store,
         f"{work}/checkpoint",
         git_commit_hash,
