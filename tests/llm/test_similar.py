@@ -2,7 +2,7 @@ import random
 
 from tests.llm.samples import documents, odd_documents
 from wxlayers.llm.components import components
-from wxlayers.llm.similar import similar_groups
+from wxlayers.llm.similar import Join, parities, similar_groups
 
 
 def shingles(text):
@@ -70,3 +70,13 @@ def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {n: 0 if n <= 60 else 100 if n < 200 else 200 for pair in links for n in pair}
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
+    join = Join()
+    base = [f"w{i}" for i in range(300)]
+    for changed in (0, 1, 5, 40, 300):
+        a, b = join.shingles(" ".join(base)), join.shingles(" ".join(["x"] * changed + base[changed:]))
+        pairs = zip(parities(a), parities(b), strict=True)
+        bits = sum(((x ^ y) & ((1 << 64) - 1)).bit_count() for x, y in pairs)
+        assert bits <= len(set(a.tolist()) ^ set(b.tolist()))

@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,8 @@ FREQUENT = 1 << 19
 SHARED = 3
 #: What comparing two sets costs, in keys stored.
 COMPARISON = 20
+#: Numbers of 64 bits in the parity sketch of a set.
+SKETCH = 8
 
 
 @dataclass
@@ -126,13 +130,29 @@ def count_frequent(docs: DataFrame, join: Join) -> Join:
     return Join(join.words, join.percent, frequent, (squares or 0.0) / max(1, total or 0))
 
 
+def parities(found: np.ndarray) -> list[int]:
+    """For each of ``64 * SKETCH`` buckets, one bit: whether an odd number of the shingles falls into it."""
+    odd = np.bincount((found % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def few_differences(percent: int, left: str, right: str, total: Column) -> Column:
+    """Whether two sets of ``total`` shingles together may be similar, by their sketches.
+
+    Each shingle found in only one of them changes one bit, so at least as many
+    shingles differ as bits do: no similar pair is lost.
+    """
+    bits = [F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH)]
+    return (100 + percent) * reduce(add, bits) <= (100 - percent) * total
+
+
 def outline_sets(docs: DataFrame, join: Join) -> DataFrame:
-    """``row``, ``doc_id``, set size ``n``, ``set_id`` and lookup ``keys`` of every text."""
+    """``row``, ``doc_id``, set size ``n``, ``set_id``, ``sketch`` and lookup ``keys`` of every text."""
 
     def measure(texts: list[str]) -> list:
         sets = [join.shingles(t) for t in texts]
         keys, places = zip(*map(join.keys, sets), strict=True)
-        return [[len(s) for s in sets], [set_id(s) for s in sets], keys, places]
+        return [[len(s) for s in sets], [set_id(s) for s in sets], keys, places, [parities(s) for s in sets]]
 
     fields = T.StructType(
         [
@@ -140,6 +160,7 @@ def outline_sets(docs: DataFrame, join: Join) -> DataFrame:
             T.StructField("set_id", T.BinaryType()),
             T.StructField("keys", T.ArrayType(T.LongType())),
             T.StructField("places", T.ArrayType(T.IntegerType())),
+            T.StructField("sketch", T.ArrayType(T.LongType())),
         ]
     )
     found = measure_texts(docs, F.col("doc_id"), fields, measure)
@@ -159,7 +180,11 @@ def sharing_enough(pairs: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
     """Those ``pairs`` (a, b) of rows, meeting under a ``key``, whose sets are similar enough by the texts themselves."""
-    pairs = stored(sharing_enough(pairs), "pairs-of-sets")
+    of_a = rows.select(F.col("row").alias("a"), F.col("n").alias("size"), F.col("sketch").alias("left"))
+    of_b = rows.select(F.col("row").alias("b"), "n", F.col("sketch").alias("right"))
+    alike = few_differences(join.percent, "left", "right", F.col("size") + F.col("n"))
+    pairs = sharing_enough(pairs).join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
+    pairs = stored(pairs, "pairs-of-sets")
     members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id"))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
@@ -213,7 +238,7 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     to_head = met.where("node <> head").select("key", F.col("head").alias("a"), F.col("node").alias("b"))
     links = confirmed(to_head, first, docs, join)
     groups = components(links)
-    links = links.unionAll(confirmed(between_groups(met, groups, percent), first, docs, join))
+    links = links.unionAll(confirmed(between_groups(met, groups, first, percent), first, docs, join))
     groups = components(links)
 
     joined = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -224,22 +249,26 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     )
 
 
-def between_groups(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet under a key, lie in different components and may still be similar.
 
     The sizes of two sets and the places of a shingle they share limit how much
     they have in common: no more than the shingles shared before, and what
     follows in either.  The first ``SHARED`` keys of similar sets pass.
+    Their sketches tell most of the others apart.
     """
     entries = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     entries = entries.join(mixed.where("low < high").select("key"), "key", "left_semi")
-    entries = stored(entries.select("key", "component", "node", "n", "place"), "sets-in-mixed-lists")
+    entries = entries.join(sets.select(F.col("row").alias("node"), "sketch"), "node")
+    entries = stored(entries.select("key", "component", "node", "n", "place", "sketch"), "sets-in-mixed-lists")
     parts = entries.select("key", "component").distinct()
     parts = parts.join(parts.withColumnRenamed("component", "other"), "key").where("component < other")
-    a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at"})
+    a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at", "sketch": "left"})
     b = entries.withColumnsRenamed({"component": "other", "node": "b"})
     most = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + SHARED - 1
     alike = 100 * F.least("size", "n") >= percent * F.greatest("size", "n")
     enough = (100 + percent) * most >= percent * (F.col("size") + F.col("n"))
-    return parts.join(a, ["key", "component"]).join(b, ["key", "other"]).where(alike & enough).select("key", "a", "b")
+    near = few_differences(percent, "left", "sketch", F.col("size") + F.col("n"))
+    pairs = parts.join(a, ["key", "component"]).join(b, ["key", "other"])
+    return pairs.where(alike & enough & near).select("key", "a", "b")
