@@ -179,11 +179,11 @@ def sharing_enough(pairs: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
-    """Those ``pairs`` (a, b) of rows, meeting under a ``key``, whose sets are similar enough by the texts themselves."""
+    """Those distinct ``pairs`` (a, b) of rows whose sets are similar enough by the texts themselves."""
     of_a = rows.select(F.col("row").alias("a"), F.col("n").alias("size"), F.col("sketch").alias("left"))
     of_b = rows.select(F.col("row").alias("b"), "n", F.col("sketch").alias("right"))
     alike = few_differences(join.percent, "left", "right", F.col("size") + F.col("n"))
-    pairs = sharing_enough(pairs).join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
+    pairs = pairs.join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
     pairs = stored(pairs, "pairs-of-sets")
     members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id"))
@@ -218,10 +218,10 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     Documents link when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent``; a component is named by the smallest
     ``doc_id`` reachable by links.  Equal sets are joined once.  Sets that meet
-    under a key are first compared with the smallest set there; only those that
-    are then still in different components are compared with one another, so a
-    large group of copies costs no more than its size.  Texts without words
-    link with nothing.  ``doc_id`` may be of any type that can be ordered.
+    under a key are first compared with the smallest set there, then with the next
+    one in a shuffled order; only those that are then still in different
+    components are all compared with one another, so a large group of copies
+    costs no more than its size.  Texts without words link with nothing.  ``doc_id`` may be of any type that can be ordered.
     """
     join = count_frequent(docs, Join(words, percent))
     rows = outline_sets(docs, join)
@@ -236,9 +236,13 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     met = stored(met.where("head < last").drop("last"), "sets-that-meet")
 
     to_head = met.where("node <> head").select("key", F.col("head").alias("a"), F.col("node").alias("b"))
-    links = confirmed(to_head, first, docs, join)
-    groups = components(links)
-    links = links.unionAll(confirmed(between_groups(met, groups, first, percent), first, docs, join))
+    links = confirmed(sharing_enough(to_head), first, docs, join)
+    sketches = first.select(F.col("row").alias("node"), "sketch")
+    mixed = mixed_lists(met, components(links)).join(sketches, "node")
+    mixed = stored(mixed, "sets-in-mixed-lists")
+    links = links.unionAll(confirmed(next_in_list(mixed, percent), first, docs, join))
+    mixed = stored(mixed_lists(mixed.drop("component"), components(links)), "sets-still-apart")
+    links = links.unionAll(confirmed(sharing_enough(between_groups(mixed, percent)), first, docs, join))
     groups = components(links)
 
     joined = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -249,7 +253,28 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     )
 
 
-def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def mixed_lists(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that meet under a key with sets of other components, each with its ``component``."""
+    entries = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return entries.join(mixed.where("low < high").select("key"), "key", "left_semi")
+
+
+def next_in_list(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that follow one another under a key, in an order shuffled anew for each key.
+
+    Sets in a large group of near copies thus meet many others at the cost of
+    one row per key, which joins most of the group before all are compared.
+    """
+    shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
+    after = F.lead(F.struct("node", "component", "n", "sketch")).over(shuffled)
+    pairs = mixed.withColumn("after", after).where("component <> after.component")
+    near = few_differences(percent, "sketch", "after.sketch", F.col("n") + F.col("after.n"))
+    a, b = F.least("node", "after.node"), F.greatest("node", "after.node")
+    return pairs.where(near).select(a.alias("a"), b.alias("b")).distinct()
+
+
+def between_groups(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet under a key, lie in different components and may still be similar.
 
     The sizes of two sets and the places of a shingle they share limit how much
@@ -257,11 +282,7 @@ def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     follows in either.  The first ``SHARED`` keys of similar sets pass.
     Their sketches tell most of the others apart.
     """
-    entries = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    entries = entries.join(mixed.where("low < high").select("key"), "key", "left_semi")
-    entries = entries.join(sets.select(F.col("row").alias("node"), "sketch"), "node")
-    entries = stored(entries.select("key", "component", "node", "n", "place", "sketch"), "sets-in-mixed-lists")
+    entries = entries.select("key", "component", "node", "n", "place", "sketch")
     parts = entries.select("key", "component").distinct()
     parts = parts.join(parts.withColumnRenamed("component", "other"), "key").where("component < other")
     a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at", "sketch": "left"})
