@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlayers.llm.components import components
-from wxlayers.llm.storage import stored
+from wxlayers.llm.storage import stored, stored_meanwhile
 from wxlayers.llm.texts import measure_texts
 
 #: Shingles counted together before the repeated ones are reported.
@@ -195,7 +195,7 @@ def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) ->
         return [[set_id(s) for s in sets], [s.tobytes() for s in sets]]
 
     sets = measure_texts(texts, F.struct("row", "set_id").alias("of"), fields, whole)
-    sets = stored(sets.where("of.set_id = found_id").select("of.row", "shingles"), "shingles-of-sets")
+    sets = sets.where("of.set_id = found_id").select("of.row", "shingles")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -206,10 +206,11 @@ def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) ->
             found.append(100 * shared >= join.percent * (len(a) + len(b) - shared))
         return pd.Series(found, dtype=bool)
 
-    left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
-    found = pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
-    return stored(found, "links-between-sets")
+    with stored_meanwhile(sets, "shingles-of-sets") as sets:
+        left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
+        found = pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+        return stored(found, "links-between-sets")
 
 
 def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -265,11 +266,15 @@ def next_in_list(mixed: DataFrame, percent: int) -> DataFrame:
 
     Sets in a large group of near copies thus meet many others at the cost of
     one row per key, which joins most of the group before all are compared.
+    Sets so large that even unrelated ones pass by their sketches are left to
+    the later comparison.
     """
     shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
     after = F.lead(F.struct("node", "component", "n", "sketch")).over(shuffled)
     pairs = mixed.withColumn("after", after).where("component <> after.component")
-    near = few_differences(percent, "sketch", "after.sketch", F.col("n") + F.col("after.n"))
+    total = F.col("n") + F.col("after.n")
+    telling = 5 * (100 - percent) * total <= 2 * (100 + percent) * 64 * SKETCH
+    near = telling & few_differences(percent, "sketch", "after.sketch", total)
     a, b = F.least("node", "after.node"), F.greatest("node", "after.node")
     return pairs.where(near).select(a.alias("a"), b.alias("b")).distinct()
 
