@@ -279,6 +279,28 @@ def next_in_list(mixed: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near).select(a.alias("a"), b.alias("b")).distinct()
 
 
+def parts_that_may_link(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components under a key, without those in which no two sets can be similar.
+
+    A bit that is set in all sketches of one and in none of the other differs
+    in every pair of their sets.
+    """
+    each = [F.col("sketch")[i] for i in range(SKETCH)]
+    parts = entries.groupBy("key", "component").agg(
+        F.array(*map(F.bit_and, each)).alias("every"), F.array(*map(F.bit_or, each)).alias("some"), F.max("n").alias("n")
+    )
+    others = parts.select("key", *[F.col(c).alias(f"other_{c}") for c in ("component", "every", "some", "n")])
+
+    def differing(every: str, some: str) -> Column:
+        without = [F.col(every)[i].bitwiseAND(F.bitwise_not(F.col(some)[i])) for i in range(SKETCH)]
+        return reduce(add, map(F.bit_count, without))
+
+    bits = differing("every", "other_some") + differing("other_every", "some")
+    may_link = (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    pairs = parts.join(others, "key").where((F.col("component") < F.col("other_component")) & may_link)
+    return pairs.select("key", "component", F.col("other_component").alias("other"))
+
+
 def between_groups(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet under a key, lie in different components and may still be similar.
 
@@ -288,8 +310,7 @@ def between_groups(entries: DataFrame, percent: int) -> DataFrame:
     Their sketches tell most of the others apart.
     """
     entries = entries.select("key", "component", "node", "n", "place", "sketch")
-    parts = entries.select("key", "component").distinct()
-    parts = parts.join(parts.withColumnRenamed("component", "other"), "key").where("component < other")
+    parts = parts_that_may_link(entries, percent)
     a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at", "sketch": "left"})
     b = entries.withColumnsRenamed({"component": "other", "node": "b"})
     most = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + SHARED - 1
