@@ -80,6 +80,14 @@ def test_texts_that_fit_the_vocabulary_badly_are_rejected(spark, data_root):
     assert np.mean(rest) > 0.9
 
 
+def test_texts_of_low_quality_that_pass_the_base_rules_are_rejected(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    quality = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    rows = [r for r in queries.vocabulary_fit(spark, tables).collect() if not r["base_failed"]]
+    kept = {q: [r["kept"] for r in rows if quality.get(r["doc_id"]) == q] for q in (0, 1)}
+    assert np.mean(kept[0]) < 0.3 and np.mean(kept[1]) > 0.96
+
+
 #: Personal data made up for the test.
 PRIVATE = "Ann.B+x@mail.example.org, a@b a@b.c_d@e.f call +1 (743) 555-3824 or +49 30; 10.0.0.255 1.2.3.4.5.6.7.8 300.1.1.1 "
 PRIVATE += "4111 1111 1111 1111, 4111-1111-1111-1112; ü@x.yz +12345678901234567 é 4111111111111111"

@@ -95,13 +95,20 @@ def measure_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     return measure_texts(docs, key, fields, measure).select("key.*", *COUNTS, *FITS)
 
 
-def fertility_filter(docs: DataFrame, vocabulary_path: str, reach: float = 6.0) -> DataFrame:
+def fertility_filter(
+    docs: DataFrame, vocabulary_path: str, labels: DataFrame | None = None, loss: float = 0.02, reach: float = 3.0
+) -> DataFrame:
     """Judge every document: ``base_failed`` by length and repetition, ``kept`` by the vocabulary's fit as well.
 
-    For each language, a measure's band reaches ``reach`` times the distance
+    For each language, a measure's band reaches some multiple of the distance
     between its quartiles beyond them, over all documents of that language
     that pass the base rules.  Documents without a language share one band.  A
     null text has no words and fails.
+
+    That multiple is the one at which a share ``loss`` of the good documents is
+    rejected for the characters per token or the entropy, going by ``labels``
+    with ``doc_id`` and ``quality``; it is ``reach`` where fewer than 100 good
+    ones are labelled.
     """
     measured = stored(measure_documents(docs, vocabulary_path), "vocabulary-fit")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -109,12 +116,15 @@ def fertility_filter(docs: DataFrame, vocabulary_path: str, reach: float = 6.0)
     quartiles = [F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"{c}_quartiles") for c in FITS]
     bands = measured.where(~F.col("base_failed")).groupBy("group").agg(*quartiles)
 
-    def within(name: str) -> Column:
+    def beyond(name: str) -> Column:
         low, high = (F.col(f"{name}_quartiles")[i] for i in (0, 1))
-        slack = reach * (high - low) + 0.02 * high + 0.001
-        return F.col(name).between(low - slack, high + slack)
-
-    kept = ~F.col("base_failed") & reduce(and_, map(within, FITS))
-    return measured.join(bands, "group", "left").select(
-        "doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), *FITS
-    )
+        return F.greatest(low - F.col(name), F.col(name) - high) / (high - low + 0.005 * high + 0.001)
+
+    judged = measured.join(bands, "group", "left").withColumns({f"{c}_beyond": beyond(c) for c in FITS})
+    if labels is not None:
+        good = judged.where(~F.col("base_failed")).join(labels.where("quality = 1"), "doc_id", "left_semi")
+        farthest = F.greatest("chars_per_token_beyond", "token_entropy_beyond")
+        n, found = good.agg(F.count("*"), F.percentile_approx(farthest, 1 - loss, 10_000)).first()
+        reach = max(0.0, found) if n >= 100 else reach
+    kept = ~F.col("base_failed") & reduce(and_, [F.col(f"{c}_beyond") <= reach for c in FITS])
+    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), *FITS)

@@ -40,8 +40,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def vocabulary_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are long, varied and ordinary enough for a public vocabulary."""
-    docs = read_table(spark, tables, "documents")
-    return fertility.fertility_filter(docs, vocabulary_file("piece_bpe_32k.model"))
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    return fertility.fertility_filter(docs, vocabulary_file("piece_bpe_32k.model"), labels)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
