@@ -88,6 +88,15 @@ def test_texts_of_low_quality_that_pass_the_base_rules_are_rejected(spark, data_
     assert np.mean(kept[0]) < 0.3 and np.mean(kept[1]) > 0.96
 
 
+def test_a_character_outside_the_vocabulary_rejects_no_clean_text(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text", "lang")
+    with_cup = docs.selectExpr("-doc_id - 1 as doc_id", "concat(text, ' \u2615') as text", "lang")
+    found = {r["doc_id"]: r for r in fertility.fertility_filter(docs.unionAll(with_cup), PIECES).collect()}
+    short = [i for i, r in found.items() if i >= 0 and r["kept"] and r["n_words"] < 150]
+    assert len(short) > 50 and all(found[-i - 1]["byte_share"] > 0 for i in short)
+    assert np.mean([found[-i - 1]["kept"] for i in short]) > 0.98
+
+
 #: Personal data made up for the test.
 PRIVATE = "Ann.B+x@mail.example.org, a@b a@b.c_d@e.f call +1 (743) 555-3824 or +49 30; 10.0.0.255 1.2.3.4.5.6.7.8 300.1.1.1 "
 PRIVATE += "4111 1111 1111 1111, 4111-1111-1111-1112; ü@x.yz +12345678901234567 é 4111111111111111"

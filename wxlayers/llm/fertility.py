@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import cache, reduce
-from operator import and_
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 HAS_WORD = re.compile(r"[^ \t-\r]")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FITS = ("chars_per_token", "byte_share", "token_entropy")
+#: Share of byte tokens that any text may have: in the shortest ones, a few characters outside the vocabulary.
+FEW_BYTES = 0.1
 
 
 class Vocabulary:
@@ -103,7 +104,9 @@ def fertility_filter(
     For each language, a measure's band reaches some multiple of the distance
     between its quartiles beyond them, over all documents of that language
     that pass the base rules.  Documents without a language share one band.  A
-    null text has no words and fails.
+    null text has no words and fails.  A few characters outside the vocabulary
+    reject no text: up to ``FEW_BYTES`` byte tokens are always allowed, and the
+    band for characters per token leaves byte tokens out.
 
     That multiple is the one at which a share ``loss`` of the good documents is
     rejected for the characters per token or the entropy, going by ``labels``
@@ -113,18 +116,22 @@ def fertility_filter(
     measured = stored(measure_documents(docs, vocabulary_path), "vocabulary-fit")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed).withColumn("group", F.coalesce("lang", F.lit("")))
-    quartiles = [F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"{c}_quartiles") for c in FITS]
+    measured = measured.withColumn("chars_per_piece", F.try_divide("chars_per_token", 1 - F.col("byte_share")))
+    banded = ("chars_per_piece", "byte_share", "token_entropy")
+    quartiles = [F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"{c}_quartiles") for c in banded]
     bands = measured.where(~F.col("base_failed")).groupBy("group").agg(*quartiles)
 
     def beyond(name: str) -> Column:
         low, high = (F.col(f"{name}_quartiles")[i] for i in (0, 1))
         return F.greatest(low - F.col(name), F.col(name) - high) / (high - low + 0.005 * high + 0.001)
 
-    judged = measured.join(bands, "group", "left").withColumns({f"{c}_beyond": beyond(c) for c in FITS})
+    judged = measured.join(bands, "group", "left").withColumns({f"{c}_beyond": beyond(c) for c in banded})
     if labels is not None:
         good = judged.where(~F.col("base_failed")).join(labels.where("quality = 1"), "doc_id", "left_semi")
-        farthest = F.greatest("chars_per_token_beyond", "token_entropy_beyond")
+        farthest = F.greatest("chars_per_piece_beyond", "token_entropy_beyond")
         n, found = good.agg(F.count("*"), F.percentile_approx(farthest, 1 - loss, 10_000)).first()
         reach = max(0.0, found) if n >= 100 else reach
-    kept = ~F.col("base_failed") & reduce(and_, [F.col(f"{c}_beyond") <= reach for c in FITS])
+    few_bytes = (F.col("byte_share_beyond") <= reach) | (F.col("byte_share") <= FEW_BYTES)
+    kept = ~F.col("base_failed") & few_bytes & (F.col("chars_per_piece_beyond") <= reach)
+    kept &= F.col("token_entropy_beyond") <= reach
     return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), *FITS)
