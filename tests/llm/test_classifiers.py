@@ -134,10 +134,16 @@ def test_personal_data_is_found_and_replaced(spark, data_root):
     clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
     assert "555" not in clean[-1] and "@mail" not in clean[-1] and clean[-1].count("[EMAIL]") == 3
     assert clean[-99] is None and clean[-98] == ""
+    assert "555" not in clean[-2] and "[PHONE] today" in clean[-2]
     assert docs.count() == pii.find_personal_data(docs).count()
     assert pii.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_numbers_are_learned_where_few_documents_hold_any(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text")
+    assert np.isfinite(pii.train(docs, texts=100)[1])
+
+
 def test_urls_follow_the_longest_rule_and_the_trees(spark):
     rows = [
         (0, "https://WWW.Example.com/en/1?x=1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),

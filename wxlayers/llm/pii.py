@@ -25,6 +25,8 @@ DIGIT = re.compile(r"[0-9]")
 GROUP = re.compile(r"[0-9]+")
 #: Numbers written in groups, with or without a country code.
 NUMBER = re.compile(r"[0-9]+(?:[ ().-]{1,3}[0-9]+)*")
+#: Texts with ten digits close together, which hold a proposal.
+TELLING = "[0-9](?:[ ().-]{0,3}[0-9]){9}"
 HINTS = re.compile(r"(?i)tel|phone|call|fax|mobil|card|visa|kart|tarj|carte")
 
 Span = tuple[int, int, int, bool]
@@ -109,30 +111,55 @@ def describe(text: str, groups: list[tuple[int, int]], i: int, j: int) -> list[f
     ]
 
 
+def reworded(found: str, kind: int) -> tuple[str, str]:
+    """An accepted span in a form that the fixed patterns miss: what goes before it, and the span."""
+    groups = [m.start() for m in GROUP.finditer(found)]
+    if kind == 2:
+        digits = "".join(GROUP.findall(found))
+        return "", ".".join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if kind == 3:
+        local = found[groups[1] :] if len(groups) > 1 else ""
+        if len(DIGIT.findall(local)) < 10:
+            return "", found[1:]
+        return "(" * (found[groups[1] - 1] == "("), local
+    return "", found
+
+
 def label_proposals(text: str) -> tuple[list[list[float]], list[bool]]:
-    """Features of all proposals, and whether each is a number that the fixed patterns accept.
+    """Features of all proposals, and whether each is right, in a text whose accepted spans are reworded.
 
-    The country code and its plus sign may be missing, so that numbers written
-    without them can be learned.
+    What the fixed patterns accept is never left to the trees, so they learn
+    from the same data in the forms that are.  A whole run of digits after a word
+    such as "phone" that no pattern accepts is left out: it may well be right.
     """
-    accepted = set()
-    for start, kind, end, _ in fixed_spans(text):
-        accepted.add((start, kind, end))
-        if kind == 3:
-            groups = [m.start() for m in GROUP.finditer(text, start, end)]
-            accepted.update((g, kind, end) for g in groups[:2])
-    found = list(proposals(text))
-    return [f for *_, f in found], [(a, k, b) in accepted for a, k, b, _ in found]
+    parts, size, end, right = [], 0, 0, set()
+    for a, kind, b, _ in fixed_spans(text):
+        if a >= end:
+            before, span = reworded(text[a:b], kind)
+            parts += [text[end:a], before, span]
+            size += a - end + len(before) + len(span)
+            right.add((size - len(span), kind, size))
+            end = b
+    features, truth = [], []
+    for a, kind, b, shape in proposals("".join([*parts, text[end:]])):
+        *_, earlier, later, hinted = shape
+        if (a, kind, b) in right or earlier or later or not hinted:
+            features.append(shape)
+            truth.append((a, kind, b) in right)
+    return features, truth
 
 
 def train(docs: DataFrame, texts: int = 20_000, precision: float = 0.99) -> tuple[BoostedTrees, float]:
     """Boosted trees over proposals, and the score from which they are trusted.
 
-    Learns from about ``texts`` documents drawn by a hash of ``doc_id``.  The
-    threshold is the lowest at which ``precision`` of the accepted proposals are
-    right in a quarter of those documents kept out of training; with fewer than
-    20 right ones there, no proposal is accepted.
+    Learns from about ``texts`` of the documents that hold something to propose,
+    drawn by a hash of ``doc_id``.  Each proposal is scored by trees fitted on
+    the other three quarters of those documents.  The threshold lies halfway
+    between the last score down to which ``precision`` of the proposals are
+    right and the next one; with fewer than 20 right ones in all, no proposal is
+    accepted.
     """
+    docs = docs.where(F.col("text").rlike(TELLING))
     share = min(1.0, texts / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
 
@@ -147,14 +174,17 @@ def train(docs: DataFrame, texts: int = 20_000, precision: float = 0.99) -> tupl
         return fit_trees(np.zeros((0, 1)), np.zeros(0)), np.inf
     right = [np.frombuffer(r["right"], bool) for r in rows]
     features = [np.frombuffer(r["features"], "<f4").reshape(len(y), -1) for r, y in zip(rows, right, strict=True)]
-    tested = np.concatenate([np.full(len(y), i % 4 == 0) for i, y in enumerate(right)])
+    quarter = np.concatenate([np.full(len(y), i % 4) for i, y in enumerate(right)])
     x, y = np.concatenate(features), np.concatenate(right)
-    trees = fit_trees(x[~tested], y[~tested])
-    scores, truth = trees.probability(x[tested]), y[tested]
+    scores = np.zeros(len(y))
+    for q in range(4):
+        scores[quarter == q] = fit_trees(x[quarter != q], y[quarter != q]).probability(x[quarter == q])
     order = np.argsort(-scores, kind="stable")
-    good = np.flatnonzero(np.cumsum(truth[order]) >= precision * np.arange(1, len(order) + 1))
-    enough = truth.sum() >= 20 and len(good) > 0
-    return trees, max(0.5, float(scores[order][good[-1]])) if enough else np.inf
+    good = np.flatnonzero(np.cumsum(y[order]) >= precision * np.arange(1, len(order) + 1))
+    if y.sum() < 20 or not len(good):
+        return fit_trees(x, y), np.inf
+    last_and_next = scores[order][good[-1] : good[-1] + 2]
+    return fit_trees(x, y), max(0.5, float(last_and_next.mean()))
 
 
 def all_spans(text: str, trees: BoostedTrees, threshold: float) -> list[Span]:
