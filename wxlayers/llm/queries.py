@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlayers.llm import bpe, dedup, fertility, langid, packing, pii, sharding, similar, toxicity, urls
+from wxlayers.llm import bpe, counting, dedup, fertility, langid, packing, pii, sharding, similar, toxicity, urls
 from wxlayers.llm.sampling import id_remainder
 from wxlayers.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it exceeds a context of 2048 tokens."""
+    return counting.count_tokens(read_table(spark, tables, "documents"), vocabulary_file("word_bpe_49k.json"))
