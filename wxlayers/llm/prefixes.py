@@ -18,24 +18,20 @@ def turn_blocks(turns: DataFrame, width: int) -> DataFrame:
     """Every conversation's turns, ``width`` to a row: their names ``t1``, ``t2`` and on, null after the last.
 
     A turn is named by the bytes of its text and a digest of role and text.
-    ``size`` counts the row's turns, one more than ``width`` if another row follows.
+    ``turns`` counts those of the whole conversation.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     digest = F.substring(F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256)), 1, 16)
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    whole = Window.partitionBy("conv_id")
     placed = turns.select(
         "conv_id",
-        (F.row_number().over(order) - 1).alias("at"),
-        F.lead(F.lit(1)).over(order).isNull().alias("last"),
+        (F.row_number().over(whole.orderBy(F.asc_nulls_first("turn"), "role", "text")) - 1).alias("at"),
+        F.count("*").over(whole).alias("turns"),
         F.struct(F.octet_length(text).alias("bytes"), digest.alias("digest")).alias("name"),
     )
-    rows = placed.groupBy("conv_id", F.floor(F.col("at") / width).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "name"))).alias("names"), F.bool_or("last").alias("last")
-    )
-    size = F.when(F.col("last"), F.size("names")).otherwise(width + 1)
-    return rows.select(
-        "conv_id", "block", size.alias("size"), *[F.get("names", F.lit(i))["name"].alias(f"t{i + 1}") for i in range(width)]
-    )
+    rows = placed.groupBy("conv_id", "turns", F.floor(F.col("at") / width).alias("block"))
+    rows = rows.agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("names"))
+    return rows.select("conv_id", "turns", "block", *[F.get("names", F.lit(i))["name"].alias(f"t{i + 1}") for i in range(width)])
 
 
 def rolled_up(rows: DataFrame, names: list[str], *figures: Column) -> DataFrame:
@@ -72,26 +68,34 @@ def prefix_nodes(members: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def ends_digests(members: DataFrame, names: list[str]) -> DataFrame:
-    """``first_end`` and ``digest`` of the numbers of all conversations that end together, the smallest naming them.
-
-    Numbers are first joined in pieces, so that even the largest group reaches
-    its one digest as a short list.
-    """
+def pieces_of_ends(members: DataFrame, names: list[str]) -> DataFrame:
+    """``numbers`` of the conversations that end together, ascending, in pieces; the smallest is their ``first_end``."""
     piece = F.floor(F.col("conv_id") / NUMBERS_PER_PIECE).alias("piece")
     numbers = F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda c: c.cast("string")), ",")
-    pieces = members.where(F.col("size") <= len(names)).groupBy("prior", "size", *names, piece).agg(
-        numbers.alias("numbers"), F.min("conv_id").alias("low")
-    )
-    first = F.min("low").over(Window.partitionBy("prior", "size", *names))
-    pieces = pieces.withColumn("first_end", first)
-    text = F.when(F.col("low") == F.col("first_end"), F.col("numbers")).otherwise(F.concat(F.lit(","), "numbers"))
-    return ordered_digest(pieces.select("first_end", "piece", text.alias("text")), ["first_end"], ["piece"], "text")
+    pieces = members.where(F.col("size") <= len(names)).groupBy("prior", *names, piece)
+    pieces = pieces.agg(numbers.alias("numbers"), F.min("conv_id").alias("low"))
+    together = Window.partitionBy("prior", *names)
+    return pieces.select(F.min("low").over(together).alias("first_end"), F.count("*").over(together).alias("pieces"), "piece", "numbers")
+
+
+def digested(pieces: DataFrame) -> DataFrame:
+    """``first_end`` and ``digest`` of the comma-joined numbers of all that end together.
+
+    Only groups of several pieces are digested in order, piece by piece, so even
+    the largest one is a short list by then.
+    """
+    small = pieces.where("pieces = 1").select("first_end", F.sha2("numbers", 256).alias("digest"))
+    first = F.floor(F.col("first_end") / NUMBERS_PER_PIECE) == F.col("piece")
+    text = F.when(first, F.col("numbers")).otherwise(F.concat(F.lit(","), "numbers"))
+    large = pieces.where("pieces > 1").select("first_end", "piece", text.alias("text"))
+    return small.unionAll(ordered_digest(large, ["first_end"], ["piece"], "text"))
 
 
 def summed_subtrees(nodes: DataFrame, below: DataFrame | None, names: list[str]) -> DataFrame:
     """Every node with the figures of its subtree; ``below`` holds those of the next block by their prior node."""
-    nodes = nodes.withColumn("children", F.lit(0))
+    # Where a single conversation goes on after the block, one leaf follows.
+    alone = ((F.col("level") == len(names)) & (F.col("n_convs") == 1) & (F.col("leaves") == 0)).cast("int")
+    nodes = nodes.withColumns({"leaves": F.col("leaves") + alone, "children": alone})
     if below is not None:
         above = (F.col("level") == len(names)) & (F.col("conv_id") == F.col("node"))
         more = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("leaves", "saved", "children")}
@@ -113,6 +117,22 @@ def summed_subtrees(nodes: DataFrame, below: DataFrame | None, names: list[str])
     )
 
 
+def chain_nodes(alone: DataFrame) -> DataFrame:
+    """The nodes of conversations below the last node that they have in common with others."""
+    depth = F.explode(F.sequence(F.col("shared") + 1, F.col("turns"))).alias("depth")
+    ends = F.col("depth") == F.col("turns")
+    return alone.select("conv_id", "turns", depth).select(
+        "conv_id",
+        "depth",
+        F.col("conv_id").alias("parent_conv_id"),
+        F.lit(1).alias("n_convs"),
+        F.when(ends, 0).otherwise(1).alias("children"),
+        F.lit(1).alias("leaves"),
+        F.lit(0).alias("saved"),
+        F.when(ends, F.sha2(F.col("conv_id").cast("string"), 256)).alias("digest"),
+    )
+
+
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, width: int = 8) -> DataFrame:
     """One row for every distinct beginning of a conversation: the nodes of their trie, the textless root included.
 
@@ -128,43 +148,50 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, width:
     subtree need not store again, and ``ends_sha256``, a digest of the ascending,
     comma-joined numbers of the conversations that end here.
 
-    A rollup over columns of ``width`` turns finds all their prefixes together;
-    longer conversations go on in further blocks, each below its prior node.
+    A rollup over columns of ``width`` turns finds all their prefixes together.
+    Longer conversations go on in further blocks, each below its prior node;
+    one that shares that node with no other has only its own turns below it.
     """
     names = [f"t{i + 1}" for i in range(width)]
     rows = stored(turn_blocks(turns.where("conv_id is not null"), width), "turn-blocks")
     members = rows.where("block = 0")
     if conversations is not None:
         others = conversations.select("conv_id").where("conv_id is not null").distinct()
-        members = members.unionByName(
-            others.join(members, "conv_id", "left_anti").withColumn("size", F.lit(0)), allowMissingColumns=True
-        )
-    members, blocks, digests = members.withColumn("prior", F.lit(0).cast("long")), [], []
+        others = others.join(members, "conv_id", "left_anti").withColumn("turns", F.lit(0))
+        members = members.unionByName(others, allowMissingColumns=True)
+    members, blocks, pieces, chains = members.withColumn("prior", F.lit(0).cast("long")), [], [], []
     while True:
+        start = len(blocks) * width
+        members = members.withColumn("size", F.least(F.col("turns") - start, F.lit(width + 1)).cast("int"))
         nodes = prefix_nodes(members, names)
         blocks.append(stored(nodes.where("level > 0") if blocks else nodes, "trie-nodes"))
-        digests.append(ends_digests(members, names))
-        longer = rows.where(F.col("block") == len(blocks))
-        if longer.isEmpty():
+        pieces.append(pieces_of_ends(members, names))
+        full = blocks[-1].where((F.col("level") == width) & (F.col("leaves") == 0))
+        full = full.select("prior", *names, F.col("conv_id").alias("node"), "n_convs")
+        longer = members.where(F.col("size") > width)
+        longer = stored(longer.join(full, ["prior", *names]).select("conv_id", "turns", "node", "n_convs"), "longer-conversations")
+        chains.append(longer.where("n_convs = 1").select("conv_id", "turns", F.lit(start + width).alias("shared")))
+        shared = longer.where("n_convs > 1").select("conv_id", F.col("node").alias("prior"))
+        if shared.isEmpty():
             break
-        full = blocks[-1].where(F.col("level") == width).select("prior", *names, F.col("conv_id").alias("node"))
-        ends = members.where(F.col("size") > width).join(full, ["prior", *names]).select("conv_id", F.col("node").alias("prior"))
-        members = stored(longer.join(ends, "conv_id"), "longer-conversations")
+        members = rows.where(F.col("block") == len(blocks)).join(shared, "conv_id")
 
     found, below = [], None
     for block in reversed(range(len(blocks))):
         sums = stored(summed_subtrees(blocks[block], below, names), "trie-subtrees")
         own_id = F.when(F.col("level") == 0, F.col("prior")).otherwise(F.col("conv_id")) if block else F.col("conv_id")
-        parents = sums.select("prior", (F.col("level") + 1).alias("level"), F.col("path").alias("start"), own_id.alias("parent_conv_id"))
+        level, path = (F.col("level") + 1).alias("level"), F.col("path").alias("start")
+        parents = sums.select("prior", level, path, own_id.alias("parent_conv_id"))
         start = F.slice("path", 1, F.greatest(F.col("level") - 1, F.lit(0)))
         nodes = (sums.where("level > 0") if block else sums).withColumn("start", start)
-        found.append(
-            nodes.join(parents, ["prior", "level", "start"], "left").withColumn("depth", F.col("level") + block * width)
-        )
+        nodes = nodes.join(parents, ["prior", "level", "start"], "left").withColumn("depth", F.col("level") + block * width)
+        found.append(nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "children", "leaves", "saved", "first_end"))
         below = sums.where("level = 0").select(
             F.col("prior").alias("node"), *[F.col(c).alias(f"more_{c}") for c in ("leaves", "saved", "children")]
         )
-    return reduce(DataFrame.unionAll, found).join(reduce(DataFrame.unionAll, digests), "first_end", "left").select(
+    nodes = reduce(DataFrame.unionAll, found).join(digested(reduce(DataFrame.unionAll, pieces)), "first_end", "left")
+    nodes = nodes.drop("first_end").unionAll(reduce(DataFrame.unionAll, map(chain_nodes, chains)))
+    return nodes.select(
         "conv_id",
         F.col("depth").cast("long").alias("depth"),
         "parent_conv_id",
