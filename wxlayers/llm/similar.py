@@ -186,7 +186,10 @@ def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) ->
     pairs = pairs.join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
     pairs = stored(pairs, "pairs-of-sets")
     members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id"))
+    # Stored, so that Spark knows its size and broadcasts it, if small, instead of shuffling every text.
+    wanted = stored(
+        rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id")), "rows-to-compare"
+    )
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
     fields = T.StructType([T.StructField("found_id", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
 
