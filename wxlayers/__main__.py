@@ -33,7 +33,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--csv", help="folder of CSV uploads")
     parser.add_argument("--station", type=int, help="station of the CSV uploads")
     parser.add_argument("--root", required=True, help="layer store folder or URI")
-    parser.add_argument("--buckets", type=int, default=16, help="hash buckets of silver and gold")
     parser.add_argument("--code-version", default=None, help="code version stamped on new batches")
     parser.add_argument("--with-base", action="store_true", help="treat bronze_readings as stored bronze")
     parser.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
@@ -41,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master) if args.master else build_session_from_submit()
     keys = () if args.csv and args.station is None else STATION_KEYS
-    store = LayerStore(spark, args.root, buckets=args.buckets, keys=keys)
+    store = LayerStore(spark, args.root, keys=keys)
     if args.with_base:
         store.adopt_bronze(read_table(spark, args.tables, "bronze_readings"))
 

@@ -24,7 +24,7 @@ def ordered_digest(
     text_col: str,
     algorithm: str = "sha256",
 ) -> DataFrame:
-    """Hex digest per group of the UTF-8 concatenation of ``text_col`` in ``order_cols`` order.
+    """Hex digest per group of the concatenation of ``text_col``, in UTF-8 or binary, in ``order_cols`` order.
 
     Ordering is Spark's: strings compare bytewise.  Returns ``group_cols`` and ``digest``.
     """
@@ -53,7 +53,7 @@ def ordered_digest(
                         out_digests.append(h.hexdigest())
                     current, h = key, hashlib.new(algorithm)
                 if text is not None:
-                    h.update(text.encode("utf-8"))
+                    h.update(text.encode("utf-8") if isinstance(text, str) else text)
             if out_keys:
                 yield _frame(out_keys, out_digests, group_cols)
                 out_keys, out_digests = [], []

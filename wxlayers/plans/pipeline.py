@@ -1,9 +1,9 @@
 """The layer jobs: ingest the inbox into bronze, build silver and gold, audit.
 
-Each job validates before it publishes.  Candidate rows are checkpointed to
-the shared checkpoint folder first, which cuts lineage and lets the gate and
-the write read the same rows without recomputing them; an executor lost after
-that point costs only the lost checkpoint blocks.
+Each job validates before it publishes.  Candidate rows are first written as a
+version that no reader sees; the gate reads them from there, and only what
+passes is made current.  Bronze candidates are checkpointed to the shared
+checkpoint folder, so that the gate and the write read the same rows.
 """
 
 from __future__ import annotations
@@ -109,16 +109,16 @@ def store_silver(
     touched_keys: DataFrame | None = None,
 ) -> SilverBuild:
     """Validate candidate silver rows and publish the series that pass, as ``build_silver`` does."""
-    candidate = checkpointed(candidate)
     require_columns(candidate.columns, SILVER_CONTRACT, keys)
-    report = store.spark.read.parquet(store.write_output("silver-report", silver_report(candidate, keys=keys)))
+    staged = store.stage_table("silver", candidate, touched_keys)
+    rows = store.read_staged(staged)
+    report = store.spark.read.parquet(store.write_output("silver-report", silver_report(rows, keys=keys)))
     rejected = failing_units(report, keys)
-    if keys:
-        passing = join_series(candidate, rejected, keys, "left_anti")
-    else:
+    if not keys:
+        if rows.isEmpty():
+            raise ContractViolation("silver has no rows, so its dates are not continuous")
         gate(report, "silver")
-        passing = candidate
-    store.publish_table("silver", passing, touched_keys=touched_keys)
+    store.commit_staged(staged, without=rejected if keys else None)
     return SilverBuild(table=store.table("silver"), report=report, rejected=rejected)
 
 
@@ -143,7 +143,7 @@ def build_gold_next_day(
     rows = store.read_staged(staged)
     require_columns(store.stored_schema(GOLD_NEXT_DAY, staged.version).names, GOLD_NEXT_DAY_CONTRACT, keys)
     report = store.spark.read.parquet(store.write_output("gold-report", gold_report(rows, keys=keys)))
-    if touched_keys is None and rows.isEmpty():
+    if not keys and rows.isEmpty():  # with keys, all series may just be short
         raise ContractViolation("gold next_day_temp has no rows, so its dates are not continuous")
     gate(report, "gold next_day_temp")
     store.commit_staged(staged)

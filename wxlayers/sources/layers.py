@@ -4,8 +4,8 @@ Layout under one root folder::
 
     _manifest/                           which version of each unit is current
     bronze/version=<v>/                  the batches one publish replaced
-    silver/version=<v>/bucket=<b>/       silver rows of the series hashed to b
-    gold/<name>/version=<v>/bucket=<b>/  one feature table per name
+    silver/version=<v>/                  the silver series one publish wrote
+    gold/<name>/version=<v>/             one feature table per name
 
 Writers never overwrite or delete.  A publish writes the new rows under a
 fresh version folder and then appends one manifest row per replaced unit; the
@@ -13,12 +13,11 @@ manifest append is the commit.  A job that dies or fails its gate before that
 leaves readers on the previous version, and old versions stay until an
 operator's retention policy removes them.
 
-Bronze units are batch ids, so replacing a batch touches nothing else.
-Silver and gold units are hash buckets of the series key: a partial refresh
-rewrites only the buckets of the series it touches.  Because the bucket count
-is a fixed parameter, resolving the current version of a bucketed table
-brings a bounded number of manifest rows to the driver; bronze, whose units
-grow with the data, is resolved with a distributed semi-join instead.
+Bronze units are batch ids and silver and gold units are series, so replacing
+one touches no other.  A publish of a whole table has the unit ``*`` and
+supersedes everything before it.  A partial refresh writes only the rows of the
+series it touches; their older rows stay in their files, which readers skip by
+a join with the manifest, whose rows name the rewritten series.
 
 An optional ``bronze_base`` DataFrame is the bronze stored before this store
 existed: its batches count as current until a batch id is published here.  A
@@ -39,7 +38,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlayers.config import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, STATION_KEYS
-from wxlayers.operators.readings import join_series
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -53,11 +51,15 @@ MANIFEST_SCHEMA = T.StructType(
 
 #: Manifest entry of a store whose bronze is incomplete without its base.
 BASE = "bronze_base"
+#: Manifest unit of a publish that replaces a whole table.
+WHOLE = "*"
+#: Ends the version of a series that a publish left out; it sorts after the publish and has no files.
+LEFT_OUT = "~"
 
 
 @dataclass
 class StagedVersion:
-    """A written but not yet current version of a bucketed table."""
+    """A written but not yet current version of a series table."""
 
     layer: str
     version: str
@@ -88,13 +90,11 @@ class LayerStore:
         self,
         spark: SparkSession,
         root: str,
-        buckets: int = 16,
         bronze_base: DataFrame | None = None,
         keys: Sequence[str] = STATION_KEYS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.bronze_base = bronze_base
         self.keys = tuple(keys)
 
@@ -120,7 +120,7 @@ class LayerStore:
         entries = units.select(
             F.lit(layer).alias("layer"),
             F.col("unit").cast("string").alias("unit"),
-            F.lit(version).alias("version"),
+            (F.col("version") if "version" in units.columns else F.lit(version)).alias("version"),
             F.localtimestamp().alias("published_at"),
         ).distinct()
         entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
@@ -185,100 +185,86 @@ class LayerStore:
             out = out.unionByName(base.select(*base_cols, *positions))
         return out
 
-    # -- bucketed tables (silver, gold) -------------------------------------
-    def bucket_of(self) -> F.Column:
-        """Hash bucket of the series key."""
-        return F.pmod(F.xxhash64(*self.keys) if self.keys else F.lit(0), F.lit(self.buckets)).cast("int")
+    # -- series tables (silver, gold) ---------------------------------------
+    def series_unit(self) -> F.Column:
+        """The manifest unit of a series: its key as JSON, nulls included."""
+        return F.to_json(F.struct(*self.keys), {"ignoreNullFields": "false"}) if self.keys else F.lit(WHOLE)
 
     def publish_table(self, layer: str, df: DataFrame, touched_keys: DataFrame | None = None) -> str:
-        """Publish ``df`` as the new content of ``layer``.
+        """Publish ``df`` as the new content of ``layer``, sorted by key and date.
 
-        Without ``touched_keys`` the whole table is replaced.  With it, only the
-        buckets of those series are replaced: their other series are carried
-        over from the current version, and all other buckets keep their files.
-        Rows are written sorted by key and date.
+        Without ``touched_keys`` the whole table is replaced.  With it, only those
+        series are, and ``df`` holds no others; one without rows in ``df`` is removed.
         """
-        staged = self.stage_table(layer, df, touched_keys)
+        together = df.repartition(*self.keys) if self.keys else df.coalesce(1)
+        staged = self.stage_table(layer, together, touched_keys)
         self.commit_staged(staged)
         return staged.version
 
     def stage_table(self, layer: str, df: DataFrame, touched_keys: DataFrame | None = None) -> "StagedVersion":
         """Write a new version of ``layer`` without making it current.
 
+        Each series must lie in one partition, as after a window over it, so
+        that its rows are written in date order without another shuffle.
         Readers keep the current version until ``commit_staged``; a staged
         version that is never committed is never read.
         """
         version = new_version()
         out = f"{self.layer_path(layer)}/version={version}"
         if touched_keys is None:
-            units = self.spark.range(self.buckets).select(F.col("id").cast("int").alias("bucket"))
-            content = df
+            units = self.spark.range(1).select(F.lit(WHOLE).alias("unit"))
         else:
-            units = touched_keys.select(self.bucket_of().alias("bucket")).distinct()
-            kept = self.table(layer, schema=df.schema)
-            content = df
-            if kept is not None:
-                carried = kept.withColumn("bucket", self.bucket_of()).join(units, "bucket", "left_semi").drop("bucket")
-                carried = join_series(carried, touched_keys.select(*self.keys), self.keys, "left_anti")
-                content = df.unionByName(carried)
-            content = content.withColumn("bucket", self.bucket_of()).join(units, "bucket", "left_semi").drop("bucket")
-        # Range partitioning on (bucket, key) spreads the write over many tasks
-        # while each task covers a few contiguous buckets, so files stay few.
-        (
-            content.withColumn("bucket", self.bucket_of())
-            .repartitionByRange("bucket", *self.keys)
-            .sortWithinPartitions("bucket", *self.keys, "date")
-            .write.partitionBy("bucket")
-            .mode("errorifexists")
-            .parquet(out)
-        )
-        return StagedVersion(layer, version, out, units.select(F.col("bucket").alias("unit")), df.schema)
+            units = touched_keys.select(self.series_unit().alias("unit")).distinct()
+        df.sortWithinPartitions(*self.keys, "date").write.mode("errorifexists").parquet(out)
+        return StagedVersion(layer, version, out, units, df.schema)
 
     def read_staged(self, staged: "StagedVersion", with_position: bool = False) -> DataFrame:
         """The rows of a staged version, read back from its files."""
-        full = T.StructType(list(staged.schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        out = self.spark.read.schema(full).parquet(staged.path)
+        out = self.spark.read.schema(staged.schema).parquet(staged.path)
         if with_position:
             out = out.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-        return out.drop("bucket")
+        return out
 
-    def commit_staged(self, staged: "StagedVersion") -> None:
-        """Make a staged version current for the buckets it replaces."""
-        self._commit(staged.layer, staged.units, staged.version)
+    def commit_staged(self, staged: "StagedVersion", without: DataFrame | None = None) -> None:
+        """Make a staged version current for the series it replaces, less those in ``without``, which lose their rows."""
+        units = staged.units.withColumn("version", F.lit(staged.version))
+        if without is not None:
+            left_out = F.lit(staged.version + LEFT_OUT)
+            units = units.unionByName(without.select(self.series_unit().alias("unit"), left_out.alias("version")))
+        self._commit(staged.layer, units, staged.version)
+
+    def rewritten_series(self, layer: str) -> DataFrame:
+        """``unit`` and ``version`` of every series rewritten since the whole table was last published."""
+        current = self.current_units(layer)
+        whole = current.where(F.col("unit") == WHOLE).select(F.col("version").alias("whole"))
+        later = current.where(F.col("unit") != WHOLE).join(F.broadcast(whole), F.lit(True), "left")
+        return later.where("whole is null or version > whole").select("unit", "version")
 
     def table(
         self, layer: str, schema: T.StructType | None = None, with_position: bool = False
     ) -> DataFrame | None:
-        """Current content of a bucketed table, or None when never published."""
-        entries = self.current_units(layer).collect()  # at most `buckets` rows
-        if not entries:
+        """Current content of a series table, or None when never published."""
+        entries = self._manifest().where(F.col("layer") == layer)
+        whole, last = entries.agg(F.max(F.when(F.col("unit") == WHOLE, F.col("version"))), F.max("version")).first()
+        if last is None:
             return None
         if schema is None:
-            schema = self.stored_schema(layer, max(e["version"] for e in entries))
-        by_version: dict[str, list[int]] = {}
-        for e in entries:
-            by_version.setdefault(e["version"], []).append(int(e["unit"]))
-        full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        parts = []
-        for version, units in sorted(by_version.items()):
-            path = f"{self.layer_path(layer)}/version={version}"
-            part = self.spark.read.schema(full).parquet(path).where(F.col("bucket").isin(units))
-            if with_position:
-                part = part.withColumns(
-                    {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-                )
-            parts.append(part.drop("bucket"))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            schema = self.stored_schema(layer, last.removesuffix(LEFT_OUT))
+        position = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")} if with_position else {}
+        path = self.layer_path(layer)
+        if whole == last:
+            return self.spark.read.schema(schema).parquet(f"{path}/version={whole}").withColumns(position)
+        full = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        stored = self.spark.read.schema(full).option("basePath", path).parquet(path).withColumns(position)
+        stored = stored.where(F.col("version") >= (whole or "")).withColumn("_unit", self.series_unit())
+        latest = self.rewritten_series(layer).select(F.col("unit").alias("_unit"), F.col("version").alias("_version"))
+        current = F.col("version") == F.coalesce("_version", F.lit(whole or ""))
+        return stored.join(latest, "_unit", "left").where(current).drop("_unit", "_version", "version")
 
     def stored_schema(self, layer: str, version: str) -> T.StructType:
-        """Columns of a bucketed table's version as its files hold them; the standard ones if it has no rows."""
+        """Columns of a series table's version as its files hold them; the standard ones if it has no rows."""
         try:
-            found = self.spark.read.parquet(f"{self.layer_path(layer)}/version={version}").drop("bucket").schema
+            found = self.spark.read.parquet(f"{self.layer_path(layer)}/version={version}").schema
         except AnalysisException:
             standard = GOLD_SCHEMA if layer.startswith("gold") else SILVER_SCHEMA
             named = [T.StructField(k, T.LongType() if k in STATION_KEYS else T.StringType()) for k in self.keys]
