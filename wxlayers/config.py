@@ -60,6 +60,8 @@ GOLD_FEATURES: tuple[tuple[str, str], ...] = (
     ("meanpressure_roll_7", "meanpressure"),
 )
 GOLD_TARGET = ("target", "meantemp")
+# Targets of the week-ahead table: the temperature 1 to 7 days later.
+WEEK_TARGETS: tuple[tuple[str, str], ...] = tuple((f"target_{h}", "meantemp") for h in range(1, 8))
 GOLD_VALUE_COLUMNS: tuple[str, ...] = tuple(c for c, _ in GOLD_FEATURES) + (GOLD_TARGET[0],)
 GOLD_SCHEMA = T.StructType(
     [T.StructField("station_id", T.LongType()), T.StructField("date", T.TimestampNTZType())]

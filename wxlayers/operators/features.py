@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlayers.config import GOLD_VALUE_COLUMNS, STATION_KEYS
+from wxlayers.config import GOLD_FEATURES, GOLD_VALUE_COLUMNS, STATION_KEYS, WEEK_TARGETS
 
 
 def next_day_wide(silver: DataFrame, keys: Sequence[str] = STATION_KEYS, carry: Sequence[str] = ()) -> DataFrame:
@@ -58,3 +58,14 @@ def next_day_features(silver: DataFrame, keys: Sequence[str] = STATION_KEYS) ->
     """
     wide = next_day_wide(silver, keys=keys)
     return wide.where("gold_complete").select(*keys, "date", *GOLD_VALUE_COLUMNS)
+
+
+def week_ahead_features(silver: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
+    """The next-day features with the temperature of each of the next seven rows as targets.
+
+    Rows with a NULL in any of them are dropped: N silver rows yield ``max(N - 14, 0)``.
+    """
+    w = Window.partitionBy(*keys).orderBy("date")
+    targets = [F.lead("meantemp", h).over(w).alias(c) for h, (c, _) in enumerate(WEEK_TARGETS, 1)]
+    columns = [*keys, "date", *[c for c, _ in GOLD_FEATURES], *[c for c, _ in WEEK_TARGETS]]
+    return next_day_wide(silver.select("*", *targets), keys=keys, carry=[c for c, _ in WEEK_TARGETS]).select(columns).dropna()

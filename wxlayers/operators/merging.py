@@ -27,3 +27,10 @@ def median_of_sensors(readings: DataFrame) -> DataFrame:
 def mean_of_stations(silver: DataFrame) -> DataFrame:
     """Per day (``ts``, midnight): the mean of each measure over all stations, each counting once."""
     return silver.withColumnRenamed("date", "ts").groupBy(_midnight()).agg(*[F.avg(m).alias(m) for m in MEASURES])
+
+
+def with_stand_ins(days: DataFrame, others: DataFrame) -> DataFrame:
+    """Per station and ``ts``, each measure from ``days``, or where that is NULL or has no such day, from ``others``."""
+    a, b = (df.select(*STATION_KEYS, "ts", F.struct(*MEASURES).alias(name)) for df, name in ((days, "a"), (others, "b")))
+    measures = [F.coalesce(f"a.{m}", f"b.{m}").alias(m) for m in MEASURES]
+    return a.join(b, [*STATION_KEYS, "ts"], "full_outer").select(*STATION_KEYS, "ts", *measures)

@@ -72,3 +72,41 @@ def against_neighbours(scores: DataFrame, neighbours: DataFrame) -> DataFrame:
     return days.where("own is not null and neighbours > 0").select(
         "station_id", "own.date", "own.z", "neighbours", "neighbour_z", (F.col("own.z") - F.col("neighbour_z")).alias("departure")
     )
+
+
+def difference_breaks(days: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Where the daily difference of each pair of neighbours shifts the most, by the standard normal homogeneity test.
+
+    ``days`` has one ``meantemp`` per ``station_id`` and ``day``.  Differences are
+    standardised over the days that both have; for each way to cut them in two,
+    the statistic weighs the squared means of both parts.  The cut with the
+    greatest one is returned, the earliest of equals.  Pairs with fewer than
+    three days in common, or whose difference is constant, have no break.
+    """
+    a, b = F.least("station_id", "neighbour"), F.greatest("station_id", "neighbour")
+    pairs = neighbours.select(a.alias("station_a"), b.alias("station_b")).distinct()
+    left = days.select(F.col("station_id").alias("station_a"), "day", F.col("meantemp").alias("left"))
+    right = days.select(F.col("station_id").alias("station_b"), "day", F.col("meantemp").alias("right"))
+    both = left.join(pairs, "station_a").join(right, ["station_b", "day"])
+    both = both.select("station_a", "station_b", "day", (F.col("left") - F.col("right")).alias("d"))
+
+    pair = Window.partitionBy("station_a", "station_b")
+    earlier = pair.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    whole = both.withColumns(
+        {"n": F.count("*").over(pair), "mean": F.avg("d").over(pair), "spread": F.stddev_samp("d").over(pair)}
+    ).where("n >= 3 and spread >= 1e-9")
+    # k and s: how many days lie before this one, and the sum of their z; all z sum to zero.
+    cuts = whole.withColumn("z", (F.col("d") - F.col("mean")) / F.col("spread"))
+    cuts = cuts.withColumns({"k": F.count("*").over(earlier), "s": F.sum("z").over(earlier), "before": F.avg("d").over(earlier)})
+    cuts = cuts.where("k > 0").withColumn("t", F.expr("s * s / k + s * s / (n - k)")).withColumn("most", F.max("t").over(pair))
+    after = (F.col("n") * F.col("mean") - F.col("k") * F.col("before")) / (F.col("n") - F.col("k"))
+    best = cuts.where(F.col("t") >= F.col("most") * (1 - 1e-9)).groupBy("station_a", "station_b")
+    found = best.agg(F.min(F.struct("day", "n", "most", (after - F.col("before")).alias("shift"))).alias("cut"))
+    return found.select(
+        "station_a",
+        "station_b",
+        F.col("cut.n").alias("days"),
+        F.col("cut.day").cast("timestamp_ntz").alias("break_date"),
+        F.col("cut.most").alias("statistic"),
+        "cut.shift",
+    )

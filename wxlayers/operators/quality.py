@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from wxlayers.config import (
     BRONZE_COLUMNS,
-    GOLD_COLUMNS,
     GOLD_FEATURES,
     GOLD_TARGET,
     LIMITS,
     MEASURES,
-    SILVER_COLUMNS,
+    WEEK_TARGETS,
 )
 from wxlayers.functions.dates import parse_iso_timestamp
 
@@ -50,6 +49,17 @@ class Contract:
     coercible: tuple[str, ...] = ()
     date_checks: bool = False
 
+    def extended(self, name: str, measures: Mapping[str, str]) -> Contract:
+        """This contract with further columns, each non-null and in the range of the measure it maps to."""
+        return replace(
+            self,
+            name=name,
+            columns=(*self.columns, *measures),
+            not_null=(*self.not_null, *measures),
+            nan_columns=(*self.nan_columns, *measures),
+            ranges={**self.ranges, **{c: LIMITS[m] for c, m in measures.items()}},
+        )
+
 
 BRONZE_CONTRACT = Contract(
     name="bronze",
@@ -59,24 +69,11 @@ BRONZE_CONTRACT = Contract(
     coercible=("date",),
 )
 
-SILVER_CONTRACT = Contract(
-    name="silver",
-    columns=SILVER_COLUMNS,
-    not_null=("date", *MEASURES),
-    nan_columns=MEASURES,
-    ranges=dict(LIMITS),
-    date_checks=True,
-)
-
-_GOLD_BOUNDS = {c: LIMITS[m] for c, m in (*GOLD_FEATURES, GOLD_TARGET)}
-GOLD_NEXT_DAY_CONTRACT = Contract(
-    name="gold_next_day",
-    columns=GOLD_COLUMNS,
-    not_null=("date", *_GOLD_BOUNDS),
-    nan_columns=tuple(_GOLD_BOUNDS),
-    ranges=_GOLD_BOUNDS,
-    date_checks=True,
-)
+#: What every table of daily series keeps to: a date per row, unique, increasing and daily within a series.
+DAILY_CONTRACT = Contract(name="daily", columns=("station_id", "date"), not_null=("date",), date_checks=True)
+SILVER_CONTRACT = DAILY_CONTRACT.extended("silver", {m: m for m in MEASURES})
+GOLD_NEXT_DAY_CONTRACT = DAILY_CONTRACT.extended("gold_next_day", dict((*GOLD_FEATURES, GOLD_TARGET)))
+GOLD_WEEK_AHEAD_CONTRACT = DAILY_CONTRACT.extended("gold_week_ahead", dict((*GOLD_FEATURES, *WEEK_TARGETS)))
 
 
 def _count_if(cond: Column) -> Column:
@@ -161,10 +158,17 @@ def bronze_report(
     )
 
 
+def wrong_columns(
+    columns: Sequence[str], contract: Contract, keys: Sequence[str] = ("station_id",)
+) -> tuple[list[str], list[str]]:
+    """Columns that a table lacks, and those it has beyond the contract's and the series ``keys``."""
+    wanted = {*(c for c in contract.columns if c != "station_id"), *keys}
+    return sorted(wanted - set(columns)), sorted(set(columns) - wanted)
+
+
 def require_columns(columns: Sequence[str], contract: Contract, keys: Sequence[str] = ("station_id",)) -> None:
     """Raise ``ContractViolation`` unless a table has exactly the contract's columns and the series ``keys``."""
-    wanted = {*(c for c in contract.columns if c != "station_id"), *keys}
-    missing, extra = sorted(wanted - set(columns)), sorted(set(columns) - wanted)
+    missing, extra = wrong_columns(columns, contract, keys)
     if missing or extra:
         raise ContractViolation(f"{contract.name} columns: missing {missing}, unexpected {extra}")
 
@@ -178,10 +182,13 @@ def silver_report(
 
 
 def gold_report(
-    gold: DataFrame, keys: Sequence[str] = ("station_id",), order_cols: Sequence[str] | None = None
+    gold: DataFrame,
+    keys: Sequence[str] = ("station_id",),
+    order_cols: Sequence[str] | None = None,
+    contract: Contract = GOLD_NEXT_DAY_CONTRACT,
 ) -> DataFrame:
-    """Gold next-day contract per series: non-null and bounded features, date checks."""
-    report = contract_report(gold, GOLD_NEXT_DAY_CONTRACT, unit=list(keys), order_cols=order_cols)
+    """Contract of a feature table per series: non-null and bounded features, date checks."""
+    report = contract_report(gold, contract, unit=list(keys), order_cols=order_cols)
     return report.where(F.col("check") != "columns")
 
 

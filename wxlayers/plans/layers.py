@@ -24,7 +24,7 @@ from wxlayers.plans import pipeline
 from wxlayers.session import new_run_dir
 from wxlayers.sources import inbox
 from wxlayers.sources.layers import LayerStore
-from wxlayers.sources.tables import read_table
+from wxlayers.sources.tables import read_table, stored_columns
 
 
 def _inbox(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,8 +38,10 @@ def _ingested_at(files: DataFrame, ingested_at: _dt.datetime | None) -> _dt.date
 
 
 def _store(spark: SparkSession, tables_dir: str, name: str, with_base: bool = True) -> LayerStore:
-    base = read_table(spark, tables_dir, "bronze_readings") if with_base else None
-    return LayerStore(spark, new_run_dir(spark, name), bronze_base=base)
+    if not with_base:
+        return LayerStore(spark, new_run_dir(spark, name))
+    base, columns = read_table(spark, tables_dir, "bronze_readings"), stored_columns(spark, tables_dir, "bronze_readings")
+    return LayerStore(spark, new_run_dir(spark, name), bronze_base=base, base_columns=columns)
 
 
 # -- inbox -------------------------------------------------------------------
@@ -255,6 +257,7 @@ def touched_stations(files: DataFrame, lines: DataFrame, bronze: DataFrame) -> D
 
 
 def _upsert(spark: SparkSession, tables_dir: str, name: str, with_gold: bool, ingested_at=None):
+    """Store the layers, ingest the inbox and rebuild silver for the stations it touches, which are written as a report."""
     files, lines = _inbox(spark, tables_dir)
     store = _store(spark, tables_dir, name)
     pipeline.build_silver(store, store.bronze())
@@ -262,6 +265,7 @@ def _upsert(spark: SparkSession, tables_dir: str, name: str, with_gold: bool, in
         pipeline.build_gold_next_day(store)
     touched = pipeline.checkpointed(touched_stations(files, lines, store.bronze()))
     pipeline.ingest_inbox(store, files, lines, None, _ingested_at(files, ingested_at))
+    store.write_output("rewritten-stations", touched)
     pipeline.build_silver(store, store.bronze(), touched_keys=touched)
     return store, touched
 
@@ -278,6 +282,46 @@ def gold_upsert_changed_stations(spark: SparkSession, tables_dir: str) -> DataFr
     return pipeline.build_gold_next_day(store, touched_keys=touched)
 
 
+def withdraw_code_version(
+    spark: SparkSession, tables_dir: str, git_commit_hash: str | None = None, tolerance: float = 1e-6
+) -> DataFrame:
+    """Withdraw the bronze that one code version ingested, rebuild silver and gold, and return the days that change.
+
+    By default that is the version of the latest ingest.  Only batches holding
+    its rows are written again, and only their stations rebuilt.
+    """
+    store = _store(spark, tables_dir, "withdraw_code_version")
+    bronze = store.bronze()
+    if git_commit_hash is None:
+        latest = bronze.where("git_commit_hash is not null").orderBy(F.desc("ingested_at"), "git_commit_hash").first()
+        git_commit_hash = latest["git_commit_hash"] if latest else None
+    withdrawn = F.col("git_commit_hash").eqNullSafe(git_commit_hash) & F.col("git_commit_hash").isNotNull()
+    batches = pipeline.checkpointed(bronze.where(withdrawn).select("batch_id", "station_id").distinct())
+    stations = batches.select("station_id").distinct()
+    before = pipeline.build_silver(store, bronze).table.join(stations, "station_id", "left_semi")
+    before = pipeline.checkpointed(before)
+    pipeline.build_gold_next_day(store)
+
+    ids = batches.select("batch_id").distinct()
+    store.publish_bronze(bronze.join(ids, "batch_id", "left_semi").where(~withdrawn), ids)
+    after = pipeline.build_silver(store, store.bronze(), touched_keys=stations).table
+    pipeline.build_gold_next_day(store, touched_keys=stations)
+
+    old = before.select("station_id", "date", F.struct(*MEASURES).alias("old"))
+    new = after.join(stations, "station_id", "left_semi").select("station_id", "date", F.struct(*MEASURES).alias("new"))
+    differing = [F.when(F.abs(F.col(f"old.{m}") - F.col(f"new.{m}")) > tolerance, F.lit(m)) for m in MEASURES]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    days = old.join(new, ["station_id", "date"], "full_outer").select(
+        "station_id",
+        "date",
+        change.alias("change"),
+        F.array_compact(F.array(*differing)).alias("changed_measures"),
+        F.col("old.meantemp").alias("meantemp_before"),
+        F.col("new.meantemp").alias("meantemp_after"),
+    )
+    return days.where((F.col("change") != "changed") | (F.size("changed_measures") > 0))
+
+
 def silver_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = _dt.datetime(2024, 1, 1)) -> DataFrame:
     """Silver as it would have been built from the batches ingested up to ``as_of``."""
     bronze = read_table(spark, tables_dir, "bronze_readings").where(F.col("ingested_at") <= F.lit(as_of))

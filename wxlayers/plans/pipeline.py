@@ -9,7 +9,7 @@ checkpoint folder, so that the gate and the write read the same rows.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -22,6 +22,7 @@ from wxlayers.operators.grid import silver_frame, silver_series_rows
 from wxlayers.operators.quality import (
     GOLD_NEXT_DAY_CONTRACT,
     SILVER_CONTRACT,
+    Contract,
     ContractViolation,
     bronze_report,
     failing_units,
@@ -29,6 +30,7 @@ from wxlayers.operators.quality import (
     gold_report,
     require_columns,
     silver_report,
+    wrong_columns,
 )
 from wxlayers.operators.readings import join_series
 from wxlayers.session import shared_dir
@@ -122,10 +124,15 @@ def store_silver(
     return SilverBuild(table=store.table("silver"), report=report, rejected=rejected)
 
 
-def build_gold_next_day(
-    store: LayerStore, keys: Sequence[str] = STATION_KEYS, touched_keys: DataFrame | None = None
+def build_gold(
+    store: LayerStore,
+    name: str,
+    features: Callable[..., DataFrame],
+    contract: Contract,
+    keys: Sequence[str] = STATION_KEYS,
+    touched_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Read stored silver, derive the next-day table, gate it and publish it.
+    """Read stored silver, derive its ``features``, gate them by ``contract`` and publish them as table ``name``.
 
     Raises ``ContractViolation`` and publishes nothing when any check fails:
     the version is written first but only committed after the gate passes.  The
@@ -139,15 +146,23 @@ def build_gold_next_day(
     # The staged write is the only materialisation: the gate reads the staged
     # files, and only a passing version is committed.  Stored row order is
     # checked by the audit of the stored layers.
-    staged = store.stage_table(GOLD_NEXT_DAY, next_day_features(silver, keys=keys), touched_keys=touched_keys)
+    staged = store.stage_table(name, features(silver, keys=keys), touched_keys=touched_keys)
     rows = store.read_staged(staged)
-    require_columns(store.stored_schema(GOLD_NEXT_DAY, staged.version).names, GOLD_NEXT_DAY_CONTRACT, keys)
-    report = store.spark.read.parquet(store.write_output("gold-report", gold_report(rows, keys=keys)))
+    require_columns(rows.columns, contract, keys)
+    report = gold_report(rows, keys=keys, contract=contract)
+    report = store.spark.read.parquet(store.write_output("gold-report", report))
     if not keys and rows.isEmpty():  # with keys, all series may just be short
-        raise ContractViolation("gold next_day_temp has no rows, so its dates are not continuous")
-    gate(report, "gold next_day_temp")
+        raise ContractViolation(f"{name} has no rows, so its dates are not continuous")
+    gate(report, name)
     store.commit_staged(staged)
-    return store.table(GOLD_NEXT_DAY)
+    return store.table(name)
+
+
+def build_gold_next_day(
+    store: LayerStore, keys: Sequence[str] = STATION_KEYS, touched_keys: DataFrame | None = None
+) -> DataFrame:
+    """The next-day temperature table, built from stored silver as ``build_gold`` does."""
+    return build_gold(store, GOLD_NEXT_DAY, next_day_features, GOLD_NEXT_DAY_CONTRACT, keys, touched_keys)
 
 
 def ingest_inbox(
@@ -183,21 +198,27 @@ def audit_layers(store: LayerStore, keys: Sequence[str] = STATION_KEYS) -> DataF
     """Re-read every stored layer and validate it into one report with a ``layer`` column.
 
     Bronze is validated batch by batch, silver and gold series by series, in
-    the physical order of the stored files.  Absent layers add no rows.
+    the physical order of the stored files.  A silver or gold column that is
+    missing or surplus adds a failed row for unit ``*``.  Absent layers add no rows.
     """
     parts = []
+    columns = ["layer", "unit", "check", "column_name", "violations", "passed"]
     unit_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
     with suppress(FileNotFoundError):
-        bronze = bronze_report(store.bronze(), keys=keys)
-        parts.append(bronze.select(F.lit("bronze").alias("layer"), F.col("batch_id").alias("unit"), "check", "column_name", "violations", "passed"))
+        for rows, stored_columns in store.bronze_parts():
+            report = bronze_report(rows, stored_columns=stored_columns, keys=keys)
+            parts.append(report.withColumns({"layer": F.lit("bronze"), "unit": F.col("batch_id")}).select(columns))
     for layer, name, fn in (("silver", "silver", silver_report), ("gold", GOLD_NEXT_DAY, gold_report)):
         table = store.table(name, with_position=True)
         if table is None:
             continue
         contract = SILVER_CONTRACT if layer == "silver" else GOLD_NEXT_DAY_CONTRACT
-        require_columns([c for c in table.columns if not c.startswith("_")], contract, keys)
-        rep = fn(table, keys=keys, order_cols=["_file", "_row"])
-        parts.append(rep.select(F.lit(layer).alias("layer"), unit_text.alias("unit"), "check", "column_name", "violations", "passed"))
+        missing, extra = wrong_columns([c for c in table.columns if not c.startswith("_")], contract, keys)
+        if missing or extra:
+            wrong = [(layer, "*", "columns", c, 1, False) for c in (*missing, *extra)]
+            parts.append(store.spark.createDataFrame(wrong, "layer string, unit string, check string, column_name string, violations long, passed boolean"))
+        report = fn(table, keys=keys, order_cols=["_file", "_row"])
+        parts.append(report.withColumns({"layer": F.lit(layer), "unit": unit_text}).select(columns))
     if not parts:
         raise FileNotFoundError(f"no layer published under {store.root}")
     out = parts[0]

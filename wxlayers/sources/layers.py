@@ -23,14 +23,16 @@ An optional ``bronze_base`` DataFrame is the bronze stored before this store
 existed: its batches count as current until a batch id is published here.  A
 store that was once published to with such a base refuses to read bronze
 without it; ``adopt_bronze`` copies the base into the store instead.
+``base_columns`` are those that the base's own files hold, for its audit.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,11 +94,13 @@ class LayerStore:
         root: str,
         bronze_base: DataFrame | None = None,
         keys: Sequence[str] = STATION_KEYS,
+        base_columns: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze_base = bronze_base
         self.keys = tuple(keys)
+        self.base_columns = base_columns
 
     def adopt_bronze(self, rows: DataFrame) -> None:
         """Store ``rows`` as the first bronze version, unless bronze was published before."""
@@ -152,38 +156,35 @@ class LayerStore:
         self._commit("bronze", batch_ids.select(F.col("batch_id").alias("unit")), version)
         return version
 
-    def bronze(self, with_position: bool = False) -> DataFrame:
+    def bronze(self) -> DataFrame:
         """The current bronze rows: stored batches plus base batches not replaced.
 
         Raises ``FileNotFoundError`` when there is no bronze at all, or when the
         base that the store was built on is not given.
         """
+        return reduce(DataFrame.unionByName, [rows for rows, _ in self.bronze_parts()])
+
+    def bronze_parts(self) -> list[tuple[DataFrame, Sequence[str]]]:
+        """The current bronze rows of the store and those of its base, each with the columns their files hold."""
         if self.bronze_base is None and self._published(BASE):
             raise FileNotFoundError(f"{self.root} was built on a bronze base; open it with the same base")
-        schema = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("version", T.StringType())])
-        base_cols = [c.name for c in BRONZE_SCHEMA.fields]
-        positions = ["_file", "_row"] if with_position else []
+        columns = [c.name for c in BRONZE_SCHEMA.fields]
+        base_columns = self.base_columns or columns
         if not self._published("bronze"):
             if self.bronze_base is None:
                 raise FileNotFoundError(f"no bronze published under {self.root}")
-            base = self.bronze_base
-            if with_position:
-                base = base.withColumns({"_file": F.lit(None).cast("string"), "_row": F.lit(None).cast("long")})
-            return base.select(*base_cols, *positions)
+            return [(self.bronze_base.select(columns), base_columns)]
         # The manifest is a small Parquet table (one row per publish and batch),
         # so Spark sizes it from its files and broadcasts it under the threshold.
         current = self.current_units("bronze").select(F.col("unit").alias("batch_id"), F.col("version"))
         path = self.layer_path("bronze")
+        schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("version", T.StringType())])
         stored = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        if with_position:
-            stored = stored.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-        out = stored.join(current, ["batch_id", "version"], "left_semi").select(*base_cols, *positions)
+        parts = [(stored.join(current, ["batch_id", "version"], "left_semi").select(columns), columns)]
         if self.bronze_base is not None:
             base = self.bronze_base.join(current.select("batch_id"), "batch_id", "left_anti")
-            if with_position:
-                base = base.withColumns({"_file": F.lit(None).cast("string"), "_row": F.lit(None).cast("long")})
-            out = out.unionByName(base.select(*base_cols, *positions))
-        return out
+            parts.append((base.select(columns), base_columns))
+        return parts
 
     # -- series tables (silver, gold) ---------------------------------------
     def series_unit(self) -> F.Column:

@@ -76,6 +76,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["station_telemetry"] = SCHEMAS["live_observations"]
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` in folder ``base``."""
@@ -90,6 +92,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def stored_columns(spark: SparkSession, base: str, name: str) -> list[str]:
+    """The columns that the files of table ``name`` hold themselves."""
+    return spark.read.parquet(table_path(base, name)).columns
+
+
 def stream_source(base: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter for streaming table ``name`` from ``base``.
 
