@@ -129,3 +129,32 @@ def test_stream_restart_equals_batch(spark):
     batch_store = LayerStore(spark, tempfile.mkdtemp(prefix="store-"))
     pipeline.ingest_inbox(batch_store, files, lines, "abc", stamp)
     assert streamed == sorted(tuple(r) for r in batch_store.bronze().collect())
+
+
+def test_stream_takes_lines_that_land_while_it_runs_and_reads_no_others(spark, tmp_path):
+    files, lines = _inbox(spark)
+    inbox_lines, arrivals = str(tmp_path / "lines"), str(tmp_path / "arrivals")
+    # The lines of a file that has not arrived yet; reading them would fail.
+    unread = tmp_path / "lines" / "file_id=77"
+    unread.mkdir(parents=True)
+    (unread / "part.parquet").write_text("not a Parquet file")
+    (tmp_path / "arrivals").mkdir()
+    store = LayerStore(spark, str(tmp_path / "layers"))
+
+    def open_lines():
+        return spark.read.schema(SCHEMAS["inbox_lines"]).parquet(inbox_lines)
+
+    def land(condition):
+        lines.where(condition).write.mode("append").partitionBy("file_id").parquet(inbox_lines)
+        files.where(condition).coalesce(1).write.mode("append").parquet(arrivals)
+        query.processAllAvailable()
+        return {r.batch_id: r["count"] for r in store.bronze().groupBy("batch_id").count().collect()}
+
+    query = start_inbox_stream(
+        spark, arrivals, open_lines, store, str(tmp_path / "cp"), "abc", dt.datetime(2026, 1, 9), available_now=False, interval="1 second"
+    )
+    try:
+        assert land("file_id <= 2") == {"01": 2, "02": 1}
+        assert land("file_id = 8") == {"01": 1, "02": 1}
+    finally:
+        query.stop()

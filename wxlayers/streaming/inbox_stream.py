@@ -39,6 +39,21 @@ def _applied(store: LayerStore) -> DataFrame:
     return read_or_empty(store.spark, f"{store.root}/streams/applied", APPLIED_SCHEMA)
 
 
+def lines_of(files: DataFrame, lines: DataFrame, named: int = 1000) -> DataFrame:
+    """The inbox lines of ``files``.
+
+    Up to ``named`` file ids, or the range of more, are put into the filter
+    itself, so that lines stored in a folder per file, or sorted by file, are
+    only read where these files lie.
+    """
+    ids = [r[0] for r in files.select("file_id").limit(named + 1).collect()]
+    if len(ids) > named:
+        nearby = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+    else:
+        nearby = F.col("file_id").isin(ids)
+    return lines.where(nearby).join(files.select("file_id"), "file_id", "left_semi")
+
+
 def ingest_micro_batch(
     arrivals: DataFrame,
     lines: DataFrame,
@@ -48,7 +63,7 @@ def ingest_micro_batch(
 ) -> None:
     """Validate one micro-batch of arrivals and publish the batches it newly wins."""
     files = arrivals.dropDuplicates(["file_id"])
-    mine = lines.join(files.select("file_id"), "file_id", "left_semi")
+    mine = lines_of(files, lines)
     validation = inbox.validate_files(files, mine)
     validation.where(~F.col("accepted")).write.mode("append").parquet(f"{store.root}/streams/rejected")
     winners = inbox.winning_files(validation).join(files.select("file_id", "received_at"), "file_id")
@@ -77,12 +92,14 @@ def start_inbox_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     name_glob: str | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the ingest stream over the arrival records landing in folder ``arrivals_source``.
 
     ``lines`` opens the table of inbox lines.  It is called for every
     micro-batch, so lines that landed since the start are found; a file's lines
-    must land before its arrival record.
+    must land before its arrival record.  Without ``available_now`` the stream
+    goes on, looking for arrivals at every ``interval``.
     """
     stamp = ingested_at or _dt.datetime.now()
     reader = spark.readStream.schema(SCHEMAS["inbox_files"])
@@ -95,7 +112,7 @@ def start_inbox_stream(
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, epoch: ingest_micro_batch(df, lines(), store, git_commit_hash, stamp))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
