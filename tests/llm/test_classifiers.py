@@ -139,6 +139,16 @@ def test_personal_data_is_found_and_replaced(spark, data_root):
     assert pii.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_secrets_are_found_by_their_names(spark):
+    rng = np.random.default_rng(8)
+    values = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(160)]  # made up for the test
+    texts = [f'the weather is fine token = "{v}" and stays so' for v in values[:80]] + [f"commit {v} is in" for v in values[80:]]
+    texts += [f"see https://a.org/{v}/x1" for v in values[:40]] + ["Her api_key: 'Zq81-xxPo_33kLm0aa' is old"]
+    clean = [r["text"] for r in pii.redact(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[:80] == ['the weather is fine token = "[SECRET]" and stays so'] * 80
+    assert clean[80:200] == texts[80:200] and clean[200] == "Her api_key: '[SECRET]' is old"
+
+
 def test_numbers_are_learned_where_few_documents_hold_any(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text")
     assert np.isfinite(pii.train(docs, texts=100)[1])
@@ -164,6 +174,21 @@ def test_urls_follow_the_longest_rule_and_the_trees(spark):
     assert urls.judge_urls(pages.where("false")).count() == 0
 
 
+def test_urls_without_a_rule_are_judged_by_their_looks(spark):
+    rng = np.random.default_rng(6)
+    rows, blocked = [], []
+    for i in range(1200):
+        bad = bool(rng.random() < 0.3)
+        host = ("x.good" if not bad else "y.bad") if i < 900 else "z.other"
+        path = "/".join(str(rng.integers(10**6)) for _ in range(5)) if bad else "news/today"
+        rows.append((i, f"http://{host}/{path}?a={i % 3}"))
+        blocked.append(bad)
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = urls.judge_urls(pages, rules=[("allow", "good/"), ("block", "bad/")]).where("rule is null").collect()
+    assert len(found) == 300
+    assert np.mean([(r["verdict"] == "block") == blocked[r["page_id"]] for r in found]) > 0.95
+
+
 def test_trees_learn_a_rule_with_two_features():
     x = np.random.default_rng(1).random((3000, 4))
     y = (x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)

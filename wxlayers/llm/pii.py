@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from wxlayers.llm.texts import measure_texts
 from wxlayers.llm.trees import BoostedTrees, fit_trees
 
-KINDS = ("email", "ip", "card", "phone")
+#: The kinds that fixed patterns find.
+FIXED = ("email", "ip", "card", "phone")
+KINDS = (*FIXED, "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A digit run is taken whole, so long ones are read once.
@@ -25,8 +27,12 @@ DIGIT = re.compile(r"[0-9]")
 GROUP = re.compile(r"[0-9]+")
 #: Numbers written in groups, with or without a country code.
 NUMBER = re.compile(r"[0-9]+(?:[ ().-]{1,3}[0-9]+)*")
-#: Texts with ten digits close together, which hold a proposal.
-TELLING = "[0-9](?:[ ().-]{0,3}[0-9]){9}"
+#: Stretches of letters and digits that could be a key or a token.
+OPAQUE = re.compile(r"[A-Za-z0-9+/=_-]{16,}+")
+#: A name that tells a secret, right before its value.
+NAMED = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|credential|auth|key)[a-z_]*["']?\s{0,3}[:=]\s{0,3}["']?$""")
+#: Texts with ten digits close together or a value given to such a name, which hold a proposal.
+TELLING = r"""[0-9](?:[ ().-]{0,3}[0-9]){9}|(?i:token|secret|passw|credential|auth|key)[A-Za-z_]*["']?\s{0,3}[:=]"""
 HINTS = re.compile(r"(?i)tel|phone|call|fax|mobil|card|visa|kart|tarj|carte")
 
 Span = tuple[int, int, int, bool]
@@ -72,8 +78,22 @@ def fixed_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def opaque_strings(text: str) -> Iterator[tuple[int, int, int, list[float]]]:
+    """``(start, kind, end, features)`` of every stretch that mixes letters and digits and could be a secret."""
+    for m in OPAQUE.finditer(text):
+        span, before = m[0], text[max(0, m.start() - 32) : m.start()]
+        digits = len(DIGIT.findall(span))
+        if digits and any(map(str.isalpha, span)):
+            named = bool(NAMED.search(before))
+            upper, lower, after = sum(map(str.isupper, span)), sum(map(str.islower, span)), text[m.end() : m.end() + 1]
+            shape = [len(span), digits / len(span), upper / len(span), lower / len(span), len(set(span)), *map(span.count, "-_+/=")]
+            context = [not set(span.lower()) - set("0123456789abcdef"), before[-1:] in ".@:", after in ".@", before[-1:] in "\"'", named, named]
+            yield m.start(), 4, m.end(), [4.0, *shape, *context]
+
+
 def proposals(text: str) -> Iterator[tuple[int, int, int, list[float]]]:
-    """``(start, kind, end, features)`` of every stretch of whole digit groups that could be a card or phone number."""
+    """``(start, kind, end, features)`` of every stretch that could be a card or phone number or a secret."""
+    yield from opaque_strings(text)
     for run in NUMBER.finditer(text):
         if run.end() - run.start() < 10:
             continue
@@ -142,8 +162,11 @@ def label_proposals(text: str) -> tuple[list[list[float]], list[bool]]:
             end = b
     features, truth = [], []
     for a, kind, b, shape in proposals("".join([*parts, text[end:]])):
-        *_, earlier, later, hinted = shape
-        if (a, kind, b) in right or earlier or later or not hinted:
+        *described, earlier, later, hinted = shape
+        if kind == 4:
+            features += [shape, [*described, earlier, 0.0, 0.0]] if hinted else [shape]
+            truth += [True, False] if hinted else [False]
+        elif (a, kind, b) in right or earlier or later or not hinted:
             features.append(shape)
             truth.append((a, kind, b) in right)
     return features, truth

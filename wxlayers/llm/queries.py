@@ -24,7 +24,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     return found.select(
         "doc_id",
-        *[(F.size(base) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS],
+        *[(F.size(base) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.FIXED],
         F.sha2(pii.spelled(base), 256).alias("base_sha256"),
         pii.spelled(F.col("spans")).alias("spans"),
     )

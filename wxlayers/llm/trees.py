@@ -28,6 +28,12 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
+def halfway(values: np.ndarray) -> np.ndarray:
+    """Cuts in the middle between neighbouring values, so that new values join the nearer side."""
+    values = np.unique(values)
+    return (values[1:] + values[:-1]) / 2
+
+
 def fit_trees(
     x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32, ridge: float = 1.0
 ) -> BoostedTrees:
@@ -38,7 +44,7 @@ def fit_trees(
     inner = 2**depth - 1
     features, cuts = np.zeros((trees, inner), int), np.full((trees, inner), np.inf)
     leaves = np.zeros((trees, inner + 1))
-    edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T] if len(x) else []
+    edges = [halfway(np.quantile(column, np.linspace(0, 1, bins + 1), method="nearest")) for column in x.T] if len(x) else []
     binned = [np.searchsorted(e, column) for e, column in zip(edges, x.T, strict=False)]
     total = np.full(len(y), base)
     for t in range(trees if len(x) else 0):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlayers.llm.sampling import sample_per_class
-from wxlayers.llm.trees import fit_trees
+from wxlayers.llm.trees import BoostedTrees, fit_trees
 
 #: Verdict and place; a place is a host with all its subdomains, then the start of a path.
 RULES = (
@@ -44,8 +45,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return found
 
 
-def url_features(urls: Sequence[str], suffixes: dict[str, float], usual: float) -> np.ndarray:
-    """Lexical features of each URL: length, depth, digits, entropy, parameters and how often its suffixes are blocked."""
+def url_features(urls: Sequence[str], suffixes: dict[str, float]) -> np.ndarray:
+    """Lexical features of each URL: length, depth, digits, entropy, parameters and how often its suffixes are blocked.
+
+    A suffix that no labelled URL has speaks for neither verdict.
+    """
     rows = []
     for url in urls:
         url = url or ""
@@ -63,7 +67,7 @@ def url_features(urls: Sequence[str], suffixes: dict[str, float], usual: float)
                 sum(map(url.count, "0123456789")) / max(1, len(url)),
                 -sum(p * math.log2(p) for p in counts),
                 query.count("=") + query.count("&"),
-                *(suffixes.get(s, usual) for s in suffixes_of(host, path)),
+                *(suffixes.get(s, 0.5) for s in suffixes_of(host, path)),
             ]
         )
     return np.array(rows, float).reshape(-1, 10)
@@ -74,6 +78,40 @@ def suffixes_of(host: str, path: str) -> tuple[str, str]:
     return host.rpartition(".")[2], "/" + path.strip("/").partition("/")[0]
 
 
+def suffix_shares(places: Sequence[tuple[str, str]], blocked: np.ndarray, prior: float = 5.0) -> dict[str, float]:
+    """How much the labelled URLs with each suffix are blocked, as if both verdicts were equally frequent."""
+    weights = np.where(blocked > 0, 0.5 / max(1, blocked.sum()), 0.5 / max(1, (1 - blocked).sum())) * len(blocked)
+    found: dict[str, list[float]] = {}
+    for place, b, w in zip(places, blocked, weights, strict=True):
+        for suffix in suffixes_of(*place):
+            total = found.setdefault(suffix, [prior / 2, prior])
+            total[0] += w * b
+            total[1] += w
+    return {s: b / n for s, (b, n) in found.items()}
+
+
+def fit_judge(urls: Sequence[str], places: Sequence[tuple[str, str]], blocked: np.ndarray) -> tuple[BoostedTrees, dict[str, float]]:
+    """Boosted trees that tell blocked URLs from allowed ones, and the suffix statistics they use.
+
+    While the trees learn, each half of the URLs is described by the suffixes of
+    the other half, so they find out how far suffixes hold for URLs not seen.
+    Copies that lack one suffix or both teach them to judge unknown ones by the
+    rest.  The rarer verdict is repeated until both weigh about the same.
+    """
+    half, x = np.arange(len(urls)) % 2, np.zeros((len(urls), 10))
+    for h in (0, 1):
+        others = [p for p, other in zip(places, half, strict=True) if other != h]
+        x[half == h] = url_features([u for u, mine in zip(urls, half, strict=True) if mine == h], suffix_shares(others, blocked[half != h]))
+    unknown = [x.copy() for _ in range(3)]
+    for copy, columns in zip(unknown, ([8], [9], [8, 9]), strict=True):
+        copy[:, columns] = 0.5
+    x, known = np.concatenate([x, *unknown]), blocked
+    blocked = np.tile(blocked, 4)
+    most = max(blocked.sum(), (1 - blocked).sum())
+    times = np.where(blocked > 0, most // max(1, blocked.sum()), most // max(1, (1 - blocked).sum())).astype(int)
+    return fit_trees(np.repeat(x, times, axis=0), np.repeat(blocked, times)), suffix_shares(places, known)
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, per_verdict: int = 5000
 ) -> DataFrame:
@@ -93,19 +131,14 @@ def judge_urls(
         }
     )
     labelled = sample_per_class(listed.where("listed is not null"), "listed", "page_id", per_verdict)
-    known = labelled.select("url", "host", "path", "listed").toPandas().sort_values("url")
+    known = labelled.select("url", "host", "path", "listed").toPandas()
+    known = known.sort_values(["url", "path"], key=lambda c: c.map(lambda v: hashlib.md5((v or "").encode()).digest()))
     blocked = (known["listed"] == "block").to_numpy(float)
-    usual = (blocked.sum() + 0.5) / (len(blocked) + 1)
-    seen: dict[str, list[float]] = {}
-    for h, p, b in zip(known["host"], known["path"], blocked, strict=True):
-        for suffix in suffixes_of(h, p):
-            seen.setdefault(suffix, []).append(b)
-    suffixes = {s: (sum(v) + 5 * usual) / (len(v) + 5) for s, v in seen.items()}
-    trees = fit_trees(url_features(list(known["url"]), suffixes, usual), blocked)
+    trees, suffixes = fit_judge(list(known["url"]), list(zip(known["host"], known["path"], strict=True)), blocked)
 
     @F.pandas_udf("double")
     def risk(url: pd.Series) -> pd.Series:
-        return pd.Series(trees.probability(url_features(url, suffixes, usual)), url.index)
+        return pd.Series(trees.probability(url_features(url, suffixes)), url.index)
 
     return listed.withColumn("risk", risk("url")).select(
         "page_id",
