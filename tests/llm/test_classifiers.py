@@ -23,6 +23,8 @@ def test_languages_of_odd_texts(spark):
     assert len(found) == 10
     assert all(r["lang_pred"] == "und" for r in found if r["doc_id"] in (1, 2, 3, 7))
     assert all(r["lang_pred"] == "en" for r in found if r["doc_id"] in (4, 6))
+    signs = langid.identify(documents(spark, ["½ ²", "Ⅷ", "½ é"]), langid.train(docs)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in signs] == [True, True, False]
     nothing = langid.train(documents(spark, []))
     assert {r["lang_pred"] for r in langid.identify(docs, nothing).collect()} == {"und"}
 

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import documents, odd_documents
 from wxlayers.llm.bpe import encode_documents, passage_encoder
 from wxlayers.llm.packing import cut_documents, pack_pieces, plan_bins
+from wxlayers.llm.tokens import ranked_tokens, token_ids
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 #: Pieces of made-up text that tokenizers treat in different ways.
@@ -78,3 +79,10 @@ def test_bins_are_as_few_as_possible():
 def test_packing_an_empty_table(spark):
     pieces = cut_documents(documents(spark, []), f"{TOKENIZERS}/byte_bpe_50k.tiktoken")
     assert pack_pieces(pieces).count() == 0
+
+
+def test_very_long_white_space_is_tokenised():
+    whole = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    ranked = ranked_tokens(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", 50256)
+    for text in ("a" + " " * 1_100_000 + "b c", "\n" * 1_100_000, "x" + " \n" * 60_000 + "y" + "\t" * 100_000):
+        assert token_ids(ranked, text).tolist() == whole.encode(text, add_special_tokens=False).ids

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,6 @@ from wxlayers.llm.texts import WordBook, measure_texts, ngram_buckets
 
 BUCKETS = 1 << 12
 SIZES = (1, 2, 3)
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: ASCII digits, marks and control characters, which tell nothing about the language.
 NO_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
@@ -113,7 +111,7 @@ def identify(docs: DataFrame, model: Centroids) -> DataFrame:
         similar = model.vectorise(counter(texts)) @ model.vectors.T
         best = similar.argmax(1)
         score = np.clip(similar.max(1), 0, 1)
-        letters = np.array([bool(LETTER.search(t)) for t in texts])
+        letters = np.array([any(map(str.isalpha, t)) for t in texts])
         named = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
         return [named, np.where(letters, score, 0.0), ~letters | (score < model.least[best])]
 

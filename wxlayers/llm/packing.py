@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from wxlayers.llm.storage import numbered
 from wxlayers.llm.texts import measure_texts
-from wxlayers.llm.tokens import ranked_tokens
+from wxlayers.llm.tokens import ranked_tokens, token_ids
 
 CAPACITY = 2048
 END_OF_TEXT = 50256
@@ -35,7 +35,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
     def cut(texts: list[str]) -> list:
         tokens, found = ranked_tokens(ranks_path, END_OF_TEXT), []
         for text in texts:
-            ids = np.append(tokens.encode_to_numpy(text, allowed_special="all"), DOCUMENT_END).astype("<u4")
+            ids = np.append(token_ids(tokens, text), DOCUMENT_END).astype("<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             pairs = zip(edges, edges[1:], strict=False)
             found.append([(i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(pairs)])
