@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+
 from tests.llm.samples import documents, odd_documents
 from wxlayers.llm.components import components
-from wxlayers.llm.similar import Join, parities, similar_groups
+from wxlayers.llm.similar import Join, near_pairs, parities, similar_groups
 
 
 def shingles(text):
@@ -78,3 +80,41 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
         pairs = zip(parities(a), parities(b), strict=True)
         bits = sum(((x ^ y) & ((1 << 64) - 1)).bit_count() for x, y in pairs)
         assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_comparing_blocks_keeps_every_similar_pair():
+    join, rng = Join(), random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(len(words))] = f"n{i}x{rng.randint(0, 99)}"
+        texts.append(" ".join(words))
+    sets = [join.shingles(t) for t in texts]
+    size, node = np.array([len(s) for s in sets]), np.arange(60)
+    sketch = np.array([parities(s) for s in sets], np.int64).view(np.uint64)
+    block = [node, node, size, np.zeros(60, np.int64), np.ones(60, np.int64), sketch]
+    found = set(zip(*(c.tolist() for c in near_pairs(block, block, True, 85)[:2])))
+    similar = {
+        (i, j)
+        for j in range(60)
+        for i in range(j)
+        if 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))
+    }
+    assert similar and similar <= found and len(found) < 60 * 59 // 2
+
+
+def test_a_group_larger_than_a_block_keeps_its_links(spark):
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for _ in range(rng.randint(1, 3)):
+            words[rng.randrange(len(words))] = f"n{rng.randint(0, 9)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    found = similar_groups(documents(spark, texts)).collect()
+    got = sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found), key=str)
+    assert got == expected_groups(rows)

@@ -35,6 +35,8 @@ SHARED = 3
 COMPARISON = 20
 #: Numbers of 64 bits in the parity sketch of a set.
 SKETCH = 8
+#: Sets of a list that are compared at a time with as many others.
+BLOCK = 128
 
 
 @dataclass
@@ -172,10 +174,39 @@ def set_id(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
+def lists_of_sets(entries: DataFrame) -> DataFrame:
+    """The lists of sets that meet under some key, each list once however many keys lead to it.
+
+    Copies of a passage share all its shingles, so most lists repeat.  ``key``
+    is then a digest of the members, ``weight`` says how many single shingles
+    the keys stand for, ``place`` is the earliest in that set and ``size`` the
+    length of the list.
+    """
+    by_key = Window.partitionBy("key")
+    members = {"low": F.min("node"), "high": F.max("node"), "mix": F.bit_xor(F.xxhash64("node")), "size": F.count("*")}
+    met = entries.withColumns({name: found.over(by_key) for name, found in members.items()}).where("low < high")
+    weight = F.when(F.col("key") % 2 == 0, 1).otherwise(SHARED)
+    return met.groupBy(F.xxhash64(*members).alias("list"), "node").agg(
+        F.max("n").alias("n"), F.min("place").alias("place"), F.max("size").alias("size"), F.sum(weight).alias("weight")
+    ).withColumnRenamed("list", "key")
+
+
+def with_hubs(lists: DataFrame) -> DataFrame:
+    """Pairs of a set and the hub of its list: the member that meets most other sets anywhere.
+
+    Of many near copies, the least changed one meets most others and is similar
+    to most of them.
+    """
+    reach = lists.groupBy("node").agg(F.sum(F.col("size") * F.col("weight")).alias("reach"))
+    hubs = lists.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
+    pairs = lists.join(hubs, "key").where("node <> hub")
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "weight")
+
+
 def sharing_enough(pairs: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) that meet under a key for two shingles, or under enough keys for single ones."""
-    weight = F.when(F.col("key") % 2 == 0, 1).otherwise(SHARED)
-    return pairs.groupBy("a", "b").agg(F.sum(weight).alias("shared")).where(F.col("shared") >= SHARED).select("a", "b")
+    shared = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
+    return shared.where(F.col("shared") >= SHARED).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
@@ -222,8 +253,8 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     Documents link when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent``; a component is named by the smallest
     ``doc_id`` reachable by links.  Equal sets are joined once.  Sets that meet
-    under a key are first compared with the smallest set there, then with the next
-    one in a shuffled order; only those that are then still in different
+    under a key are first compared with the best connected one there, then with the
+    next one in a shuffled order; only those that are then still in different
     components are all compared with one another, so a large group of copies
     costs no more than its size.  Texts without words link with nothing.  ``doc_id`` may be of any type that can be ordered.
     """
@@ -232,15 +263,12 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     named = rows.where("set_id is not null")
     classes = named.groupBy("set_id").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest"))
     classes = stored(classes, "set-classes")
-    first = stored(rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi"), "distinct-sets")
-    entries = first.select(F.inline(F.arrays_zip("keys", "places")), "n", F.col("row").alias("node"))
-    entries = entries.withColumnsRenamed({"keys": "key", "places": "place"})
-    by_key = Window.partitionBy("key")
-    met = entries.withColumns({"head": F.min("node").over(by_key), "last": F.max("node").over(by_key)})
-    met = stored(met.where("head < last").drop("last"), "sets-that-meet")
+    distinct = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
+    first = stored(distinct.drop("keys", "places"), "distinct-sets")
+    entries = distinct.select(F.inline(F.arrays_zip("keys", "places")), "n", F.col("row").alias("node"))
+    met = stored(lists_of_sets(entries.withColumnsRenamed({"keys": "key", "places": "place"})), "sets-that-meet")
 
-    to_head = met.where("node <> head").select("key", F.col("head").alias("a"), F.col("node").alias("b"))
-    links = confirmed(sharing_enough(to_head), first, docs, join)
+    links = confirmed(sharing_enough(with_hubs(met)), first, docs, join)
     sketches = first.select(F.col("row").alias("node"), "sketch")
     mixed = mixed_lists(met, components(links)).join(sketches, "node")
     mixed = stored(mixed, "sets-in-mixed-lists")
@@ -282,43 +310,57 @@ def next_in_list(mixed: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near).select(a.alias("a"), b.alias("b")).distinct()
 
 
-def parts_that_may_link(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of components under a key, without those in which no two sets can be similar.
+def between_groups(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that meet under a key, lie in different components and may still be similar.
 
-    A bit that is set in all sketches of one and in none of the other differs
-    in every pair of their sets.
+    Each list is cut into blocks of about ``BLOCK`` sets, and blocks are compared
+    with one another, so only pairs that pass become rows.
     """
-    each = [F.col("sketch")[i] for i in range(SKETCH)]
-    parts = entries.groupBy("key", "component").agg(
-        F.array(*map(F.bit_and, each)).alias("every"), F.array(*map(F.bit_or, each)).alias("some"), F.max("n").alias("n")
-    )
-    others = parts.select("key", *[F.col(c).alias(f"other_{c}") for c in ("component", "every", "some", "n")])
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    member = F.struct("node", "component", "n", "place", "weight", "sketch")
+    blocks = entries.groupBy("key", block).agg(F.collect_list(member).alias("sets"))
+    others = blocks.withColumnsRenamed({"block": "other", "sets": "others"})
+    pairs = blocks.join(others, "key").where("block <= other").select("sets", "others", F.expr("block = other").alias("same"))
 
-    def differing(every: str, some: str) -> Column:
-        without = [F.col(every)[i].bitwiseAND(F.bitwise_not(F.col(some)[i])) for i in range(SKETCH)]
-        return reduce(add, map(F.bit_count, without))
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = members_of(batch.column(0)), members_of(batch.column(1))
+            same = batch.column(2).to_pylist()
+            found = [near_pairs(a, b, s, percent) for a, b, s in zip(left, right, same, strict=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "weight"])
 
-    bits = differing("every", "other_some") + differing("other_every", "some")
-    may_link = (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("other_n"))
-    pairs = parts.join(others, "key").where((F.col("component") < F.col("other_component")) & may_link)
-    return pairs.select("key", "component", F.col("other_component").alias("other"))
+    return pairs.mapInArrow(compare, "a long, b long, weight long")
 
 
-def between_groups(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet under a key, lie in different components and may still be similar.
+def members_of(blocks: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """For each block, the fields of its sets as arrays, the sketches as a matrix."""
+    *numbers, sketches = blocks.flatten().flatten()
+    columns = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in numbers]
+    columns.append(sketches.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, SKETCH))
+    ends = np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False))
+    for start, end in zip([0, *ends[:-1]], ends, strict=True):
+        yield [c[start:end] for c in columns]
+
+
+def near_pairs(left: list[np.ndarray], right: list[np.ndarray], same: bool, percent: int) -> tuple[np.ndarray, ...]:
+    """Nodes and weights of the pairs between two blocks of a list that may be similar.
 
     The sizes of two sets and the places of a shingle they share limit how much
     they have in common: no more than the shingles shared before, and what
     follows in either.  The first ``SHARED`` keys of similar sets pass.
     Their sketches tell most of the others apart.
     """
-    entries = entries.select("key", "component", "node", "n", "place", "sketch")
-    parts = parts_that_may_link(entries, percent)
-    a = entries.withColumnsRenamed({"node": "a", "n": "size", "place": "at", "sketch": "left"})
-    b = entries.withColumnsRenamed({"component": "other", "node": "b"})
-    most = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + SHARED - 1
-    alike = 100 * F.least("size", "n") >= percent * F.greatest("size", "n")
-    enough = (100 + percent) * most >= percent * (F.col("size") + F.col("n"))
-    near = few_differences(percent, "left", "sketch", F.col("size") + F.col("n"))
-    pairs = parts.join(a, ["key", "component"]).join(b, ["key", "other"])
-    return pairs.where(alike & enough & near).select("key", "a", "b")
+    node, component, n, place, weight, sketch = left
+    nodes, components_, sizes, places, _, sketches = right
+    total = n[:, None] + sizes
+    most = np.minimum((n - place)[:, None], sizes - places) + SHARED - 1
+    near = (component[:, None] != components_) & ((100 + percent) * most >= percent * total)
+    near &= 100 * np.minimum(n[:, None], sizes) >= percent * np.maximum(n[:, None], sizes)
+    if same:
+        near &= node[:, None] < nodes
+    i, j = near.nonzero()
+    bits = np.bitwise_count(sketch[i] ^ sketches[j]).sum(axis=1, dtype=np.int64)
+    alike = (100 + percent) * bits <= (100 - percent) * total[i, j]
+    i, j = i[alike], j[alike]
+    return np.minimum(node[i], nodes[j]), np.maximum(node[i], nodes[j]), weight[i]
