@@ -16,3 +16,8 @@ def bronze_rows(spark, batches, station=1):
             vals = [None if v is None else float(v) for v in r[1:]]
             rows.append((bid, i, station, r[0], *vals, "file:///in/x.csv", "sha", None, STAMP))
     return spark.createDataFrame(rows, BRONZE_SCHEMA)
+
+
+def plan_of(df):
+    """The optimised plan as text, the last step first."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
