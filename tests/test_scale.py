@@ -21,3 +21,17 @@ def test_small_bronze_files_share_tasks(spark, tmp_path):
     rows = decode_files(spark, str(tmp_path))
     assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert rows.where("source_row = 1").select("batch_id").distinct().count() == 700
+
+
+def test_ordered_bronze_is_stored_as_it_comes(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = bronze_rows(spark, {"1": [("2024-01-01", 1, 2, 3, 4)] * 3, "2": [("2024-01-02", 1, 2, 3, 4)]})
+    store = LayerStore(spark, str(tmp_path))
+    store.adopt_bronze(rows.mapInPandas(counted, BRONZE_SCHEMA), ordered=True)
+    assert computed.value == 4 and sorted(store.bronze().collect()) == sorted(rows.collect())
