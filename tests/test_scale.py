@@ -35,3 +35,7 @@ def test_ordered_bronze_is_stored_as_it_comes(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path))
     store.adopt_bronze(rows.mapInPandas(counted, BRONZE_SCHEMA), ordered=True)
     assert computed.value == 4 and sorted(store.bronze().collect()) == sorted(rows.collect())
+
+
+def test_each_model_reads_stored_rows(spark, data_root):
+    assert "Window" not in plan_of(layers.next_day_temp_tuned_model(spark, str(data_root / "sf0.001")))
