@@ -39,3 +39,10 @@ def test_ordered_bronze_is_stored_as_it_comes(spark, tmp_path):
 
 def test_each_model_reads_stored_rows(spark, data_root):
     assert "Window" not in plan_of(layers.next_day_temp_tuned_model(spark, str(data_root / "sf0.001")))
+
+
+def test_date_checks_shuffle_no_measures(spark):
+    silver = written_silver(bronze_rows(spark, {"1": [("2024-01-01", 1, 2, 3, 4)]})).localCheckpoint()
+    plan = plan_of(silver_report(silver))
+    below = plan[plan.rindex("Window") :].splitlines()[1]
+    assert "_faults" in below and "Project [station_id" in below
