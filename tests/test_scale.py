@@ -46,3 +46,13 @@ def test_date_checks_shuffle_no_measures(spark):
     plan = plan_of(silver_report(silver))
     below = plan[plan.rindex("Window") :].splitlines()[1]
     assert "_faults" in below and "Project [station_id" in below
+
+
+def test_sliding_windows_take_hourly_sums(spark):
+    at = [dt.datetime(2024, 1, 1, 5, 10), dt.datetime(2024, 1, 1, 5, 50), dt.datetime(2024, 1, 1, 7, 0)]
+    rows = [(i, 1, t, v) for i, (t, v) in enumerate(zip(at, [10.0, 20.0, -999.0], strict=True))]
+    found = telemetry.hourly_sliding(spark.createDataFrame(rows, "msg_id long, station_id long, observed_at timestamp_ntz, temp double"))
+    plan = plan_of(found)
+    assert "Aggregate" in plan[plan.rindex("Expand") :]
+    means = {r.window_start.isoformat()[5:13]: (r.mean_temp, r.readings) for r in found.collect()}
+    assert means == {f"01-01T{h:02}": (15.0, 2 if h < 2 else 3) for h in range(6)} | {"01-01T06": (None, 1), "01-01T07": (None, 1)}

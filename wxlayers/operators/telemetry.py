@@ -67,9 +67,17 @@ def daily_means(readings: DataFrame, distinct_readings: bool = True) -> DataFram
 
 
 def hourly_sliding(readings: DataFrame, length: str = "6 hours", slide: str = "1 hour") -> DataFrame:
-    """Mean in-range temperature per station over sliding windows starting on whole hours."""
-    g = readings.groupBy("station_id", F.window("observed_at", length, slide).alias("w")).agg(
-        F.avg(_valid("temp")).alias("mean_temp"), F.count_distinct("msg_id").alias("readings")
+    """Mean in-range temperature per station over sliding windows starting on whole hours.
+
+    ``readings`` has one row per ``msg_id``.  They are summed up once for each
+    ``slide``, and only these sums go into every window that holds them.
+    """
+    panes = readings.groupBy("station_id", F.window("observed_at", slide).alias("w")).agg(
+        F.sum(_valid("temp")).alias("total"), F.count(_valid("temp")).alias("valid"), F.count("msg_id").alias("readings")
+    )
+    panes = panes.select("station_id", F.col("w.start").alias("pane"), "total", "valid", "readings")
+    g = panes.groupBy("station_id", F.window("pane", length, slide).alias("w")).agg(
+        F.try_divide(F.sum("total"), F.sum("valid")).alias("mean_temp"), F.sum("readings").alias("readings")
     )
     return g.select(
         "station_id",
