@@ -56,3 +56,10 @@ def test_sliding_windows_take_hourly_sums(spark):
     assert "Aggregate" in plan[plan.rindex("Expand") :]
     means = {r.window_start.isoformat()[5:13]: (r.mean_temp, r.readings) for r in found.collect()}
     assert means == {f"01-01T{h:02}": (15.0, 2 if h < 2 else 3) for h in range(6)} | {"01-01T06": (None, 1), "01-01T07": (None, 1)}
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_grouped(spark):
+    rows = bronze_rows(spark, {"1": [("2024-01-01", 1, 2, 3, 4)] * 2})
+    found = profile.exact_duplicates(rows.unionAll(rows.where("source_row = 2")))
+    assert "RepartitionByExpression" in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [("1", 2, 2)]
