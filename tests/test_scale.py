@@ -63,3 +63,8 @@ def test_repeated_rows_are_dealt_out_before_they_are_grouped(spark):
     found = profile.exact_duplicates(rows.unionAll(rows.where("source_row = 2")))
     assert "RepartitionByExpression" in plan_of(found)
     assert [tuple(r) for r in found.collect()] == [("1", 2, 2)]
+
+
+def test_missing_days_are_added_after_the_last_window(spark):
+    plan = plan_of(written_silver(bronze_rows(spark, {"1": [("2024-01-01", 1, 2, 3, 4), ("2024-01-05", 1, 2, 3, 4)]})))
+    assert "Window" not in plan[: plan.index("Generate")]
