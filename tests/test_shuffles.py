@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import bronze_rows
 from wxlayers.operators.features import next_day_features
+from wxlayers.operators.history import written_silver
 from wxlayers.plans import pipeline
 from wxlayers.sources.layers import LayerStore
 
@@ -38,3 +39,7 @@ def test_stored_series_are_not_shuffled(spark, tmp_path, without_broadcasts):
     assert set(shuffled_by(next_day_features(silver))) <= {"unit", "_series_station_id"}
     other_session = LayerStore(spark.newSession(), str(tmp_path))
     assert sorted(other_session.table("silver").collect()) == sorted(silver.collect())
+
+
+def test_the_grid_shuffles_readings_once_by_day_and_once_by_series(spark, without_broadcasts):
+    assert sorted(shuffled_by(written_silver(made_up(spark)))) == ["station_id", "station_id", "station_id, ts"]
