@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bronze_rows
 from wxlayers.operators.features import next_day_features
 from wxlayers.operators.history import written_silver
+from wxlayers.operators.merging import side_by_side
 from wxlayers.plans import pipeline
 from wxlayers.sources.layers import LayerStore
 
@@ -43,3 +45,14 @@ def test_stored_series_are_not_shuffled(spark, tmp_path, without_broadcasts):
 
 def test_the_grid_shuffles_readings_once_by_day_and_once_by_series(spark, without_broadcasts):
     assert sorted(shuffled_by(written_silver(made_up(spark)))) == ["station_id", "station_id", "station_id, ts"]
+
+
+def test_versions_are_compared_where_their_series_lie(spark, without_broadcasts):
+    old, new = (
+        next_day_features(written_silver(made_up(spark, shift, days))).select("station_id", "date", F.struct("target").alias(name))
+        for name, shift, days in (("old", 0.0, 20), ("new", 1.0, 21))
+    )
+    both = side_by_side(old, new)
+    assert "station_id, date" not in shuffled_by(both)
+    found = [(r.date.day, r.old and r.old.target, r.new.target) for r in both.orderBy("date").collect()]
+    assert found == [(d, 11.0 + d if d < 20 else None, 12.0 + d) for d in range(8, 21)]

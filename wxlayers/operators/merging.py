@@ -34,3 +34,14 @@ def with_stand_ins(days: DataFrame, others: DataFrame) -> DataFrame:
     a, b = (df.select(*STATION_KEYS, "ts", F.struct(*MEASURES).alias(name)) for df, name in ((days, "a"), (others, "b")))
     measures = [F.coalesce(f"a.{m}", f"b.{m}").alias(m) for m in MEASURES]
     return a.join(b, [*STATION_KEYS, "ts"], "full_outer").select(*STATION_KEYS, "ts", *measures)
+
+
+def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per ``station_id`` and ``date`` of either table, with the struct ``old`` of one and ``new`` of the other, or NULL.
+
+    Both hold a day at most once.  Grouping, unlike a join, makes use of tables
+    that already lie together by station, as after a window over it.
+    """
+    left = old.withColumn("new", F.lit(None).cast(new.schema["new"].dataType))
+    right = new.withColumn("old", F.lit(None).cast(old.schema["old"].dataType))
+    return left.unionByName(right).groupBy("station_id", "date").agg(F.max("old").alias("old"), F.max("new").alias("new"))
