@@ -2,9 +2,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.samples import documents, odd_documents
 from wxlayers.llm import fertility, langid, pii, queries, toxicity, trees, urls
+from wxlayers.llm.texts import SLICE_CHARS
 
 PIECES = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
@@ -196,3 +198,11 @@ def test_trees_learn_a_rule_with_two_features():
     y = (x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)
     fitted = trees.fit_trees(x[:2000], y[:2000])
     assert np.mean((fitted.probability(x[2000:]) > 0.5) == y[2000:]) > 0.95
+
+
+def test_many_long_texts_are_redacted_a_slice_at_a_time():
+    # The addresses are made up for the test.
+    texts = [None, "", *["word " * 100_000 + f"ann{i}@mail.example" for i in range(12)]]
+    parts = list(pii.redact_batches([pa.array(texts)], trees.fit_trees(np.zeros((0, 1)), np.zeros(0)), np.inf))
+    assert max(len("".join(t or "" for t in p.to_pylist())) for p in parts) <= SLICE_CHARS
+    assert [t for p in parts for t in p.to_pylist()] == [None, "", *["word " * 100_000 + "[EMAIL]"] * 12]

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxlayers.llm.texts import measure_texts
+from wxlayers.llm.texts import measure_texts, slices
 from wxlayers.llm.trees import BoostedTrees, fit_trees
 
 #: The kinds that fixed patterns find.
@@ -257,12 +257,20 @@ def redacted(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[end:]])
 
 
+def redact_batches(texts: Iterable[pa.Array], trees: BoostedTrees, threshold: float) -> Iterator[pa.Array]:
+    """The texts with personal data replaced, a bounded slice at a time, so that few are held twice."""
+    for batch in texts:
+        for part in slices(pa.RecordBatch.from_arrays([batch], ["text"]), 0):
+            found = part.column(0).to_pylist()
+            yield pa.array([t and redacted(t, all_spans(t, trees, threshold)) for t in found], pa.string())
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced in ``text``; all other columns, and null texts, stay as they are."""
     trees, threshold = train(docs)
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redacted(t, all_spans(t, trees, threshold)), na_action="ignore")
+    @F.arrow_udf("string")
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return redact_batches(texts, trees, threshold)
 
     return docs.withColumn("text", clean("text"))

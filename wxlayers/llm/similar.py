@@ -14,7 +14,6 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -209,6 +208,13 @@ def sharing_enough(pairs: DataFrame) -> DataFrame:
     return shared.where(F.col("shared") >= SHARED).select("a", "b")
 
 
+def are_similar(left: pa.Scalar, right: pa.Scalar, percent: int) -> bool:
+    """Whether two stored sets of shingles have this Jaccard similarity; they are read in place, not copied."""
+    a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+    shared = len(a) + len(b) - len(np.union1d(a, b))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
     """Those distinct ``pairs`` (a, b) of rows whose sets are similar enough by the texts themselves."""
     of_a = rows.select(F.col("row").alias("a"), F.col("n").alias("size"), F.col("sketch").alias("left"))
@@ -231,14 +237,9 @@ def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) ->
     sets = measure_texts(texts, F.struct("row", "set_id").alias("of"), fields, whole)
     sets = sets.where("of.set_id = found_id").select("of.row", "shingles")
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            shared = len(a) + len(b) - len(np.union1d(a, b))
-            found.append(100 * shared >= join.percent * (len(a) + len(b) - shared))
-        return pd.Series(found, dtype=bool)
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([are_similar(a, b, join.percent) for a, b in zip(left, right, strict=True)], pa.bool_())
 
     with stored_meanwhile(sets, "shingles-of-sets") as sets:
         left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
