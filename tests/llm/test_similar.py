@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.samples import documents, odd_documents
 from wxlayers.llm.components import components
-from wxlayers.llm.similar import Join, near_pairs, parities, similar_groups
+from wxlayers.llm.similar import Join, near_pairs, packed_sets, parities, set_id, similar_groups
 
 
 def shingles(text):
@@ -118,3 +118,23 @@ def test_a_group_larger_than_a_block_keeps_its_links(spark):
     found = similar_groups(documents(spark, texts)).collect()
     got = sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found), key=str)
     assert got == expected_groups(rows)
+
+
+def test_only_texts_to_compare_are_shuffled(spark):
+    docs = documents(spark, [f"a b c d e f {i}" for i in range(2000)]).unionAll(odd_documents(spark).where("doc_id is null"))
+    join = Join()
+    wanted = [(join_id(join, r["text"]), r["doc_id"]) for r in docs.where("doc_id is null or doc_id % 500 = 3").collect()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many to broadcast
+    try:
+        found = packed_sets(docs, spark.createDataFrame(wanted, "set_id binary, doc_id long"), join)
+        ids = [bytes(r["set_id"]) for r in found.collect() if r["set_id"]]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {i for i, _ in wanted if i} <= set(ids) and len(ids) < 20
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def join_id(join, text):
+    return set_id(join.shingles(text or ""))

@@ -8,9 +8,10 @@ in that order, so few unrelated texts meet.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import add
 
 import numpy as np
@@ -36,6 +37,8 @@ COMPARISON = 20
 SKETCH = 8
 #: Sets of a list that are compared at a time with as many others.
 BLOCK = 128
+#: Bits of the map that tells which texts are compared.
+MAPPED = 1 << 25
 
 
 @dataclass
@@ -208,13 +211,41 @@ def sharing_enough(pairs: DataFrame) -> DataFrame:
     return shared.where(F.col("shared") >= SHARED).select("a", "b")
 
 
-def are_similar(left: pa.Scalar, right: pa.Scalar, percent: int) -> bool:
-    """Whether two stored sets of shingles have this Jaccard similarity; they are read in place, not copied."""
-    a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingles have this Jaccard similarity."""
     shared = len(a) + len(b) - len(np.union1d(a, b))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def marked(rows: DataFrame, wanted: DataFrame, place: Column) -> DataFrame:
+    """The ``rows`` whose ``place``, a number not below 0, is also that of a row in ``wanted``.
+
+    Bit maps tell them, which every task can hold, so the other rows are dropped
+    without a shuffle.
+    """
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    here = (bucket == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(maps), here, "left_semi")
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose value of ``column`` is in ``wanted`` too, and few others, by a map of fixed size."""
+    return marked(rows, wanted, F.pmod(F.xxhash64(column), F.lit(MAPPED)))
+
+
+def packed_sets(docs: DataFrame, wanted: DataFrame, join: Join) -> DataFrame:
+    """``set_id`` and compressed text, which takes less room than its shingles, of the documents in ``wanted``, and few others."""
+
+    def pack(texts: list[str]) -> list:
+        return [[set_id(join.shingles(t)) for t in texts], [zlib.compress(t.encode()) for t in texts]]
+
+    fields = T.StructType([T.StructField("set_id", T.BinaryType()), T.StructField("packed", T.BinaryType())])
+    texts = likely_among(docs.select("doc_id", "text"), wanted, "doc_id")
+    return likely_among(measure_texts(texts, F.col("doc_id"), fields, pack).drop("doc_id"), wanted, "set_id")
+
+
 def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
     """Those distinct ``pairs`` (a, b) of rows whose sets are similar enough by the texts themselves."""
     of_a = rows.select(F.col("row").alias("a"), F.col("n").alias("size"), F.col("sketch").alias("left"))
@@ -223,28 +254,22 @@ def confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, join: Join) ->
     pairs = pairs.join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
     pairs = stored(pairs, "pairs-of-sets")
     members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    # Stored, so that Spark knows its size and broadcasts it, if small, instead of shuffling every text.
-    wanted = stored(
-        rows.join(members, "row", "left_semi").select("row", "set_id", F.col("doc_id").alias("id")), "rows-to-compare"
-    )
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-    fields = T.StructType([T.StructField("found_id", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
-
-    def whole(found: list[str]) -> list:
-        sets = [join.shingles(t) for t in found]
-        return [[set_id(s) for s in sets], [s.tobytes() for s in sets]]
-
-    sets = measure_texts(texts, F.struct("row", "set_id").alias("of"), fields, whole)
-    sets = sets.where("of.set_id = found_id").select("of.row", "shingles")
+    wanted = stored(rows.join(members, "row", "left_semi").select("row", "set_id", "doc_id"), "sets-to-compare")
+    for side in ("a", "b"):
+        pairs = pairs.join(wanted.select(F.col("row").alias(side), F.col("set_id").alias(f"set_{side}")), side)
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([are_similar(a, b, join.percent) for a, b in zip(left, right, strict=True)], pa.bool_())
-
-    with stored_meanwhile(sets, "shingles-of-sets") as sets:
-        left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
-        found = pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+        # One set is often compared with many in turn.
+        unpacked = lru_cache(64)(lambda packed: join.shingles(zlib.decompress(packed).decode()))
+        both = zip(left, right, strict=True)
+        return pa.array([are_similar(unpacked(a.as_py()), unpacked(b.as_py()), join.percent) for a, b in both], pa.bool_())
+
+    with stored_meanwhile(packed_sets(docs, wanted, join), "texts-of-sets") as sets:
+        sets = sets.groupBy("set_id").agg(F.any_value("packed").alias("packed"))
+        left = sets.select(F.col("set_id").alias("set_a"), F.col("packed").alias("left"))
+        right = sets.select(F.col("set_id").alias("set_b"), F.col("packed").alias("right"))
+        found = pairs.join(left, "set_a").join(right, "set_b").where(similar("left", "right")).select("a", "b")
         return stored(found, "links-between-sets")
 
 
@@ -264,7 +289,7 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     named = rows.where("set_id is not null")
     classes = named.groupBy("set_id").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest"))
     classes = stored(classes, "set-classes")
-    distinct = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
+    distinct = marked(rows, classes.select(F.col("node").alias("row")), F.col("row"))
     first = stored(distinct.drop("keys", "places"), "distinct-sets")
     entries = distinct.select(F.inline(F.arrays_zip("keys", "places")), "n", F.col("row").alias("node"))
     met = stored(lists_of_sets(entries.withColumnsRenamed({"keys": "key", "places": "place"})), "sets-that-meet")
@@ -314,14 +339,16 @@ def next_in_list(mixed: DataFrame, percent: int) -> DataFrame:
 def between_groups(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet under a key, lie in different components and may still be similar.
 
-    Each list is cut into blocks of about ``BLOCK`` sets, and blocks are compared
-    with one another, so only pairs that pass become rows.
+    Each longer list is cut into blocks of about ``BLOCK`` sets, and blocks are
+    compared with one another, so only pairs that pass become rows.
     """
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    member = F.struct("node", "component", "n", "place", "weight", "sketch")
-    blocks = entries.groupBy("key", block).agg(F.collect_list(member).alias("sets"))
+    member = F.collect_list(F.struct("node", "component", "n", "place", "weight", "sketch")).alias("sets")
+    whole = entries.where(F.col("size") <= BLOCK).groupBy("key").agg(member)
+    blocks = entries.where(F.col("size") > BLOCK).groupBy("key", block).agg(member)
     others = blocks.withColumnsRenamed({"block": "other", "sets": "others"})
     pairs = blocks.join(others, "key").where("block <= other").select("sets", "others", F.expr("block = other").alias("same"))
+    pairs = pairs.unionAll(whole.select("sets", F.col("sets").alias("others"), F.lit(True).alias("same")))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
