@@ -19,8 +19,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose key is not among those ``dropped``."""
-    return docs.join(dropped, docs["key"] == dropped["dropped"], "left_anti").select("row.*")
+    """The rows whose key is not among those ``dropped``; only rows that may be are shuffled to find out."""
+    keys = dropped.withColumnRenamed("dropped", "key")
+    likely = similar.likely_among(docs, keys, "key")
+    kept = likely.join(dropped, likely["key"] == dropped["dropped"], "left_anti")
+    return similar.likely_among(docs, keys, "key", "left_anti").unionAll(kept).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

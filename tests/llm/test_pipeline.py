@@ -20,3 +20,17 @@ def test_stages_handle_odd_rows_and_keep_columns(spark, data_root, tmp_path):
 def test_the_pipeline_runs_on_stored_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     assert 100 < packed.where("piece = 0").count() <= 200
+
+
+def test_rows_that_surely_stay_are_not_shuffled(spark):
+    rows = spark.range(1000).selectExpr("struct(id, 'text' as text) as row", "struct(nullif(id, 7) as doc_id, id as at) as key")
+    dropped = rows.where("row.id in (7, 8)").selectExpr("key as dropped")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many to broadcast
+    try:
+        kept = corpus_pipeline._without(rows, dropped)
+        found, plan = sorted(r["id"] for r in kept.collect()), kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == [i for i in range(1000) if i not in (7, 8)]
+    assert "BroadcastHashJoin" in plan and "Union" in plan

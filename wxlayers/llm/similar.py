@@ -217,22 +217,22 @@ def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def marked(rows: DataFrame, wanted: DataFrame, place: Column) -> DataFrame:
+def marked(rows: DataFrame, wanted: DataFrame, place: Column, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose ``place``, a number not below 0, is also that of a row in ``wanted``.
 
     Bit maps tell them, which every task can hold, so the other rows are dropped
-    without a shuffle.
+    without a shuffle.  With ``how`` "left_anti" it is these others that stay.
     """
     bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     maps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     here = (bucket == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return rows.join(F.broadcast(maps), here, "left_semi")
+    return rows.join(F.broadcast(maps), here, how)
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+def likely_among(rows: DataFrame, wanted: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose value of ``column`` is in ``wanted`` too, and few others, by a map of fixed size."""
-    return marked(rows, wanted, F.pmod(F.xxhash64(column), F.lit(MAPPED)))
+    return marked(rows, wanted, F.pmod(F.xxhash64(column), F.lit(MAPPED)), how)
 
 
 def packed_sets(docs: DataFrame, wanted: DataFrame, join: Join) -> DataFrame:
